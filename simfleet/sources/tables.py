@@ -115,3 +115,10 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def with_frames(self, **frames: DataFrame) -> "Tables":
+        """A view of the same folder in which the given tables are replaced by frames."""
+        other = Tables(self.spark, self.data_dir)
+        other._cache.update(self._cache)
+        other._cache.update(frames)
+        return other
