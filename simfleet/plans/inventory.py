@@ -20,6 +20,7 @@ from ..functions.units import bytes_to_mb
 from ..operators.devices import devices, history_device_key, norm_status
 from ..operators.joins import fixed_dim, top1
 from ..sources.tables import Tables
+from .pools import SHARE_SQL
 from .usage import DEVICES_SQL, MB_SQL
 
 DEFAULT_AS_OF = "2024-12-15 12:00:00"
@@ -224,8 +225,7 @@ RATE_PLAN_SHARE_SQL = f"""
 WITH {DEVICES_SQL.strip()},
 a AS (SELECT rp.plan_mb FROM devices d LEFT JOIN rate_plan rp ON rp.id = d.customer_rate_plan_id WHERE d.is_active)
 SELECT plan_mb, COUNT(*) AS sim_count,
-       CAST(ROUND(CAST(COUNT(*) AS DECIMAL(38,0)) * 100 / (SELECT COUNT(*) FROM a), 2) AS DECIMAL(18,2))
-         AS share_percent
+       {SHARE_SQL.format(n='COUNT(*)', d='(SELECT COUNT(*) FROM a)')} AS share_percent
 FROM a GROUP BY plan_mb
 """
 
