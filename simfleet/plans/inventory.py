@@ -378,30 +378,42 @@ def run_approx_usage_quantiles_per_plan(spark: SparkSession, data_dir: str) -> D
 # ----------------------------------------------------------- sim_inventory_build
 
 def status_dates(history: DataFrame) -> DataFrame:
-    """First activation and last deactivation per device from the status history."""
-    h = history_device_key(history).where(F.col("date_of_change").isNotNull())
+    """First activation and last deactivation per device from keyed status history."""
+    h = history.where(F.col("date_of_change").isNotNull())
     s = norm_status(F.col("current_status"))
     return h.groupBy("family", "device_id").agg(
         F.min(F.when(s == "activated", F.col("date_of_change"))).alias("first_activated_date"),
         F.max(F.when(s == "deactivated", F.col("date_of_change"))).alias("last_deactivated_date"))
 
 
-def sim_inventory(t: Tables) -> DataFrame:
-    """The denormalized SIM inventory row of every device of both families."""
-    dev = devices(t.m2m_device, t.mobility_device,
-                  ["iccid", "service_provider_id", "sim_status", "customer_id", "customer_rate_plan_id",
-                   "carrier_cycle_usage", "is_active"])
+INVENTORY_DEVICE_COLUMNS = ["iccid", "service_provider_id", "sim_status", "customer_id", "customer_rate_plan_id",
+                            "carrier_cycle_usage", "is_active"]
+
+
+def inventory_rows(dev: DataFrame, t: Tables) -> DataFrame:
+    """Inventory rows of the devices in ``dev`` (``family``, ``device_id`` and the device columns).
+
+    Used for the full build and for incremental refreshes of changed devices;
+    the status-history dates are aggregated only for the devices present.
+    """
+    history = history_device_key(t.device_status_history).join(dev.select("family", "device_id"),
+                                                                ["family", "device_id"], "left_semi")
     out = (dev.join(_providers(t, F.col("display_name").alias("service_provider_name"), "integration_id"),
                     "service_provider_id", "left")
            .join(_customers(t, "customer_name"), "customer_id", "left")
            .join(_plans(t, "rate_plan_code", "plan_mb"), "customer_rate_plan_id", "left")
-           .join(status_dates(t.device_status_history), ["family", "device_id"], "left"))
+           .join(status_dates(history), ["family", "device_id"], "left"))
     return out.select("family", "device_id", "iccid", "service_provider_id", "service_provider_name",
                       "integration_id", "sim_status", "customer_id", "customer_name", "rate_plan_code", "plan_mb",
                       _usage_mb().alias("carrier_cycle_usage_mb"), "first_activated_date",
                       "last_deactivated_date", "is_active")
 
 
+def sim_inventory(t: Tables) -> DataFrame:
+    """The denormalized SIM inventory row of every device of both families."""
+    return inventory_rows(devices(t.m2m_device, t.mobility_device, INVENTORY_DEVICE_COLUMNS), t)
+
+
 def run_sim_inventory_build(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Build the inventory and commit it as a new version of table ``sim_inventory``."""
     from ..session import work_dir
