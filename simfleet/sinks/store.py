@@ -79,6 +79,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def _folders(self, name: str, v: int) -> list[str]:
+        text = read_text(self.spark, os.path.join(self._table(name), "_commits", f"{v:08d}")) or ""
+        return [line for line in text.splitlines() if line.strip()]
+
     def read(self, name: str, schema=None) -> DataFrame | None:
         v = self.current_version(name)
         if v is None:
@@ -88,20 +92,37 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(os.path.join(self._table(name), f"v{v:08d}"))
+        return reader.parquet(*self._folders(name, v))
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Write ``df`` as the next version and commit it."""
-        v = (self.current_version(name) or 0) + 1
+    def _commit(self, name: str, v: int, folders: Sequence[str]) -> int:
+        if not write_text(self.spark, os.path.join(self._table(name), "_commits", f"{v:08d}"), "\n".join(folders),
+                          overwrite=False):
+            raise RuntimeError(f"concurrent commit of {name} version {v}")
+        return v
+
+    def _write_folder(self, name: str, v: int, df: DataFrame, partition_by: Sequence[str]) -> str:
         path = os.path.join(self._table(name), f"v{v:08d}")
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if not write_text(self.spark, os.path.join(self._table(name), "_commits", f"{v:08d}"), path,
-                          overwrite=False):
-            raise RuntimeError(f"concurrent commit of {name} version {v}")
-        return v
+        return path
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Write ``df`` as the next version and commit it."""
+        v = (self.current_version(name) or 0) + 1
+        return self._commit(name, v, [self._write_folder(name, v, df, partition_by)])
+
+    def append(self, name: str, df: DataFrame) -> int:
+        """Commit a version made of the current data folders plus one new folder holding ``df``.
+
+        Nothing already written is rewritten, and readers see the new rows only
+        once the commit file exists.
+        """
+        cur = self.current_version(name)
+        v = (cur or 0) + 1
+        folders = self._folders(name, cur) if cur is not None else []
+        return self._commit(name, v, folders + [self._write_folder(name, v, df, ())])
 
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str],
                order: Sequence[str] = (), keep_columns_on_update: Sequence[str] = ()) -> int:
