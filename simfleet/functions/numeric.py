@@ -44,3 +44,14 @@ def round_ratio(num: Column, den: Column, scale: int) -> Column:
 def to_units(dec: Column, scale: int) -> Column:
     """A decimal with at most ``scale`` decimals as an integer count of ``10^-scale`` units."""
     return (dec * F.lit(10 ** scale).cast(INT)).cast(INT)
+
+
+def charge(base: Column, excess_mb: Column, rate: Column) -> Column:
+    """``base + excess_mb * rate`` rounded half up to 4 decimals, exactly.
+
+    Operands are narrowed (20 digits with 10 decimals for megabytes, 14 with 4
+    for the rate, 20 with 4 for the base) so the product keeps all 14
+    decimals and the sum stays within 38 digits; the only rounding is the last.
+    """
+    product = excess_mb.cast("decimal(20,10)") * rate.cast("decimal(14,4)")
+    return F.round(base.cast("decimal(20,4)") + product, 4).cast("decimal(38,4)")

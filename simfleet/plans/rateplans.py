@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import charge
 from ..functions.periods import parse_ts
 from ..functions.units import bytes_to_mb
 from ..operators.devices import devices, distinct_usage, family_of, device_of
@@ -32,9 +33,8 @@ def plan_cost(usage_mb: F.Column, plan_mb: F.Column, base: F.Column, overage: F.
     single rounding is exact.
     """
     excess = F.greatest(usage_mb.cast("decimal(24,10)") - plan_mb.cast("decimal(24,10)"),
-                        F.lit(0).cast("decimal(24,10)")).cast("decimal(24,10)")
-    cost = base.cast("decimal(20,4)") + excess * overage.cast("decimal(14,4)")
-    return F.round(cost, 4).cast("decimal(38,4)")
+                        F.lit(0).cast("decimal(24,10)"))
+    return charge(base, excess, overage)
 
 
 def best_fit(t: Tables) -> DataFrame:
