@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import charge
 from ..functions.periods import parse_ts
 from ..functions.units import bytes_to_mb
+from ..operators.asof import latest_before
 from ..operators.devices import devices, distinct_usage, family_of, device_of
 from ..operators.joins import fixed_dim, top1
 from ..sources.tables import Tables
@@ -238,10 +239,10 @@ def month_plan_view(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per device and usage month, the plan to bill.
 
     The current month uses the device's plan; earlier months use the newest
-    charge line created before the month ended. That as-of lookup interleaves
-    month-end markers with charge lines per device and carries the last plan
-    forward with a running ``last(..., ignorenulls)``; markers sort before
-    lines at the same instant so only strictly earlier lines count.
+    charge line created strictly before the month ended. Month-end markers
+    and charge lines are interleaved per device and each marker takes the
+    latest earlier line (``operators.asof``), without sorting a device's
+    whole history in one task.
     """
     now = parse_ts(as_of)
     rows = distinct_usage(t.device_usage, ["usage_date"]).where(F.col("usage_date").isNotNull())
@@ -260,9 +261,9 @@ def month_plan_view(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         .where(F.col("family").isNotNull()) \
         .join(months.select("family", "device_id").distinct(), ["family", "device_id"], "left_semi")
     events = markers.unionByName(charges)
-    w = Window.partitionBy("family", "device_id").orderBy("ts", "kind", "line_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = events.withColumn("historic", F.last("plan", ignorenulls=True).over(w)).where(F.col("kind") == 0)
+    carried = latest_before(events, ["family", "device_id"], "ts", "line_id", ["plan"], out="_before",
+                            candidate=F.col("kind") == 1) \
+        .where(F.col("kind") == 0).withColumn("historic", F.col("_before.plan"))
     current = F.trunc(F.lit(now.date().isoformat()).cast("date"), "month")
     plan = F.when(F.col("m") == current, F.col("customer_rate_plan_id")).otherwise(F.col("historic"))
     return carried.select("family", "device_id", F.year("m").alias("bill_year"), F.month("m").alias("bill_month"),

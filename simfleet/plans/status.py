@@ -1,19 +1,20 @@
 """Device status views: monthly end-of-month status, activation cards, status
 pie, corrected status history and history lookups by SIM.
 
-The corrected history is an as-of lookup done with a per-device window whose
-range frame ends one microsecond before the current row, so only strictly
-earlier changes qualify; no self join and no correlated subquery.
+The corrected history is an as-of lookup (``operators.asof``): per device, the
+latest strictly earlier change, found from day-block maxima and a same-day
+window, so a device with a very long history is not sorted in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import ts_ntz
+from ..operators.asof import latest_before
 from ..operators.devices import devices, history_device_key, norm_status
 from ..operators.joins import top1
 from ..operators.numbering import row_number_within
@@ -141,16 +142,11 @@ def status_history_report(t: Tables) -> DataFrame:
     dev = dev.join(cust, "customer_id", "left").select("family", "device_id", "customer_tenant")
     h = h.join(dev, ["family", "device_id"], "inner")
 
-    micros = F.unix_micros(F.col("date_of_change").cast("timestamp"))
-    cand = F.when(F.col("date_of_change").isNotNull(),
-                  F.struct(F.col("date_of_change").alias("d"), F.col("id").alias("i"),
-                           F.col("current_status").alias("s")))
-    earlier = (Window.unboundedPreceding, -1)
-    by_device = Window.partitionBy("family", "device_id").orderBy(micros).rangeBetween(*earlier)
-    by_tenant = Window.partitionBy("family", "device_id", "tenant_id").orderBy(micros).rangeBetween(*earlier)
-    h = h.withColumns({"_any": F.max(cand).over(by_device), "_same": F.max(cand).over(by_tenant)})
-    before = F.when(F.col("date_of_change").isNull(), F.lit(None)) \
-              .when(F.col("tenant_id").isNull(), F.col("_any.s")).otherwise(F.col("_same.s"))
+    h = latest_before(h, ["family", "device_id"], "date_of_change", "id", ["current_status"], out="_any")
+    h = latest_before(h, ["family", "device_id", "tenant_id"], "date_of_change", "id", ["current_status"],
+                      out="_same")
+    before = F.when(F.col("tenant_id").isNull(), F.col("_any.current_status")) \
+              .otherwise(F.col("_same.current_status"))
     prev = F.when(F.col("previous_status") == F.col("current_status"), before).otherwise(F.col("previous_status"))
     return h.select("id", "family", "device_id", "iccid", prev.alias("previous_status"), "current_status",
                     "date_of_change", F.coalesce("tenant_id", "customer_tenant").alias("tenant_id"))
