@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.zones import render_local
-from ..operators.devices import family_of, device_of
-from ..operators.joins import top1
+from ..operators.devices import device_of, devices, family_of
+from ..operators.joins import fixed_dim, top1
 from ..operators.numbering import row_number_within
 from ..sources.tables import Tables
 
@@ -435,3 +435,192 @@ def run_optimization_report_bundle(spark: SparkSession, data_dir: str, session_i
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
     return manifest.select(F.lit(session_id).cast("bigint").alias("session_id"), "report", "rows", "path")
+
+
+# ------------------------------------------------------------ optimization list views
+
+def _instance_base(t: Tables) -> DataFrame:
+    """Instance summary plus billing period, best-queue rate/overage totals and customer names."""
+    q = t.optimization_queue
+    periods = q.groupBy("instance_id").agg(F.min("billing_period_start_date").alias("billing_period_start_date"),
+                                           F.max("billing_period_end_date").alias("billing_period_end_date"))
+    best = best_queues(q).groupBy("instance_id").agg(
+        F.sum("total_rate_charge_amt").cast(MONEY).alias("total_rate_charge_amt"),
+        F.sum("total_overage_charge_amt").cast(MONEY).alias("total_overage_charge_amt"))
+    cust = t.tenant_customer.select(F.col("id").alias("customer_id"), "customer_name", "rev_customer_id")
+    inst = instance_summary(t).join(periods, "instance_id", "left").join(best, "instance_id", "left") \
+        .join(cust, "customer_id", "left")
+    days = F.coalesce(F.datediff(F.col("billing_period_end_date"), F.col("billing_period_start_date")), F.lit(0))
+    return inst.withColumns({
+        "billing_period_duration": days,
+        "run_status": F.when(F.col("finished"), "Finished").otherwise("Running"),
+        "total_charges": F.col("total_rate_charge_amt") + F.col("total_overage_charge_amt"),
+        "pushed_charges": F.when(F.col("session_id").isNotNull(), "true").otherwise("false"),
+    })
+
+
+def customer_optimization_list(t: Tables) -> DataFrame:
+    """Customer optimization runs with their charge totals (optimization type 1)."""
+    inst = _instance_base(t).where(F.col("optimization_type_id") == 1)
+    charges = customer_charges_count(t).select("instance_id", F.col("total_charge").alias("total_charge_amount"),
+                                               F.col("total_sms").alias("sms_charge_total"))
+    out = inst.join(charges, "instance_id", "left")
+    return out.select("instance_id", "session_id", "customer_id", "customer_name", "rev_customer_id",
+                      "service_provider_id", "billing_period_start_date", "billing_period_end_date",
+                      "billing_period_duration", "run_status", "run_start", "device_count",
+                      "total_rate_charge_amt", "total_overage_charge_amt", "total_charges", "total_charge_amount",
+                      "sms_charge_total", "pushed_charges")
+
+
+def run_customer_optimization_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_optimization_list(Tables(spark, data_dir))
+
+
+def carrier_optimization_list(t: Tables) -> DataFrame:
+    """Carrier optimization runs (type 0) with plan-change and charge counts and the session's button flags.
+
+    download: every instance of the session finished and it has charge lines;
+    info: the session has a positive best cost and at least one charge line per
+    device; upload: positive best cost and no more charge lines than instances.
+    """
+    inst = _instance_base(t).where(F.col("optimization_type_id") == 0)
+    lines = charge_lines(t)
+    devices_per_session = lines.select(
+        "session_id", family_of(F.col("m2m_device_id"), F.col("mobility_device_id")).alias("f"),
+        device_of(F.col("m2m_device_id"), F.col("mobility_device_id")).alias("d")) \
+        .where(F.col("f").isNotNull()).distinct().groupBy("session_id").agg(F.count(F.lit(1)).alias("s_devices"))
+    line_counts = lines.groupBy("session_id").agg(F.count(F.lit(1)).alias("s_lines"))
+    sess = session_summary(t).select("session_id", "instances", "finished_instances",
+                                     F.col("best_total_cost").alias("s_cost")) \
+        .join(line_counts, "session_id", "left").join(devices_per_session, "session_id", "left")
+    s_lines = F.coalesce(F.col("s_lines"), F.lit(0))
+    positive = F.coalesce(F.col("s_cost") > 0, F.lit(False))
+    flags = sess.select(
+        "session_id",
+        ((s_lines > 0) & (F.col("finished_instances") == F.col("instances"))).alias("download"),
+        (positive & (s_lines >= F.coalesce(F.col("s_devices"), F.lit(0)))).alias("info"),
+        (positive & (s_lines <= F.col("instances"))).alias("upload"))
+    changes = rate_plan_change_count(t)
+    charges = customer_charges_count(t).select(
+        "instance_id", F.col("lines").alias("charge_count"), F.col("total_overage").alias("overage_charge_amount"),
+        F.col("total_charge").alias("total_charge_amount"), F.col("unassigned_lines").alias("unassigned_device_count"),
+        F.col("total_sms").alias("sms_charge_total"))
+    cross = charges_over_base(t).select("instance_id", F.col("lines_over_base").alias("cross_opt_charge_count"),
+                                        F.col("excess_amount").alias("cross_opt_excess_amount"))
+    out = inst.join(flags, "session_id", "left").join(changes, "instance_id", "left") \
+        .join(charges, "instance_id", "left").join(cross, "instance_id", "left")
+    return out.select("instance_id", "session_id", "service_provider_id", "billing_period_start_date",
+                      "billing_period_end_date", "billing_period_duration", "run_status", "run_start", "run_end",
+                      "device_count", "best_total_cost", "total_rate_charge_amt", "total_overage_charge_amt",
+                      "total_charges", F.coalesce("download", F.lit(False)).alias("download"),
+                      F.coalesce("info", F.lit(False)).alias("info"), F.coalesce("upload", F.lit(False)).alias("upload"),
+                      "changed_devices", "unchanged_devices", "charge_count", "overage_charge_amount",
+                      "total_charge_amount", "unassigned_device_count", "sms_charge_total",
+                      "cross_opt_charge_count", "cross_opt_excess_amount", "pushed_charges")
+
+
+def run_carrier_optimization_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carrier_optimization_list(Tables(spark, data_dir))
+
+
+# ------------------------------------------------------------------ charge_line_detail
+
+def charge_line_detail(t: Tables) -> DataFrame:
+    """Charge lines with queue, plan, device and customer details.
+
+    A line's customer is matched by the line's own customer id OR by its
+    queue's customer id. An OR join condition would plan as a nested loop, so
+    it runs as two equi-joins whose union is de-duplicated per (line, customer).
+    """
+    q = t.optimization_queue.select(F.col("id").alias("queue_id"), "instance_id", "session_id",
+                                    F.col("customer_id").alias("queue_customer_id"),
+                                    "billing_period_start_date", "billing_period_end_date")
+    lines = t.optimization_charge.drop("rate_plan_code").join(q, "queue_id", "inner").withColumns({
+        "family": family_of(F.col("m2m_device_id"), F.col("mobility_device_id")),
+        "device_id": device_of(F.col("m2m_device_id"), F.col("mobility_device_id"))})
+    cust = t.tenant_customer.select(F.col("id").alias("_cid"), "customer_name", "rev_customer_id")
+    by_line = lines.join(cust, lines["customer_id"] == cust["_cid"], "inner")
+    by_queue = lines.join(cust, lines["queue_customer_id"] == cust["_cid"], "inner")
+    matched = by_line.unionByName(by_queue).dropDuplicates(["id", "_cid"])
+    plans = fixed_dim(t.rate_plan.select(F.col("id").alias("rate_plan_id"), "rate_plan_code", "base_rate", "plan_mb",
+                                         "overage_rate_cost"), "rate_plan")
+    dev = devices(t.m2m_device, t.mobility_device, ["iccid", "msisdn", "service_provider_id"]) \
+        .withColumnRenamed("iccid", "device_iccid")
+    out = matched.join(plans, "rate_plan_id", "left").join(dev, ["family", "device_id"], "left")
+    days = F.coalesce(F.datediff("billing_period_end_date", "billing_period_start_date"), F.lit(0))
+    return out.select("id", F.col("_cid").alias("matched_customer_id"), "customer_name", "rev_customer_id",
+                      "queue_id", "instance_id", "session_id", "family", "device_id",
+                      F.coalesce(F.trim("device_iccid"), F.trim("iccid")).alias("iccid"), "msisdn",
+                      "service_provider_id", "rate_plan_id", "rate_plan_code", "base_rate", "plan_mb",
+                      "overage_rate_cost", "charge_amount", "base_charge_amount", "overage_charge_amount",
+                      "sms_charge_amount", "is_processed", "has_errors", "error_message",
+                      "billing_period_start_date", "billing_period_end_date", days.alias("billing_period_duration"))
+
+
+def run_charge_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charge_line_detail(Tables(spark, data_dir))
+
+
+# -------------------------------------------------------------- push_charges_by_session
+
+def push_charges(t: Tables) -> DataFrame:
+    """Distinct SIM lines to push per session and instance, with the instance's charge total,
+    the SIM's error text and the number of distinct SIMs in the session."""
+    q = t.optimization_queue.select(F.col("id").alias("queue_id"), "instance_id", "session_id",
+                                    "service_provider_id", F.col("customer_id").alias("queue_customer_id"))
+    lines = t.optimization_charge.join(q, "queue_id", "inner").withColumn("iccid", F.trim("iccid"))
+    per_sim = lines.groupBy("session_id", "instance_id", "iccid").agg(
+        F.max("service_provider_id").alias("service_provider_id"),
+        F.max("queue_customer_id").alias("customer_id"),
+        F.max("error_message").alias("error_message"))
+    totals = customer_charges_count(t).select("instance_id", F.col("total_charge").alias("total_charge_amount"))
+    sims = lines.groupBy("session_id").agg(F.count_distinct("iccid").alias("session_sims"))
+    cust = t.tenant_customer.select(F.col("id").alias("customer_id"), "customer_name")
+    out = per_sim.join(totals, "instance_id", "left").join(sims, "session_id", "left").join(cust, "customer_id", "left")
+    return out.select("session_id", "instance_id", "iccid", "service_provider_id", "customer_id", "customer_name",
+                      "total_charge_amount", "error_message", "session_sims")
+
+
+def run_push_charges_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return push_charges(Tables(spark, data_dir))
+
+
+PUSH_CHARGES_BY_SESSION_SQL = """
+WITH l AS (
+  SELECT c.*, trim(c.iccid) AS sim, q.instance_id, q.session_id, q.service_provider_id AS sp,
+         q.customer_id AS qc
+  FROM optimization_charge c JOIN optimization_queue q ON q.id = c.queue_id
+), tot AS (SELECT instance_id, CAST(COALESCE(SUM(charge_amount), 0) AS DECIMAL(38,4)) AS t FROM l GROUP BY 1),
+s AS (SELECT session_id, COUNT(DISTINCT sim) AS n FROM l GROUP BY 1),
+p AS (SELECT session_id, instance_id, sim, MAX(sp) AS sp, MAX(qc) AS qc, MAX(error_message) AS e FROM l GROUP BY 1, 2, 3)
+SELECT p.session_id, p.instance_id, p.sim AS iccid, p.sp AS service_provider_id, p.qc AS customer_id,
+       c.customer_name, tot.t AS total_charge_amount, p.e AS error_message, s.n AS session_sims
+FROM p LEFT JOIN tot ON tot.instance_id = p.instance_id LEFT JOIN s ON s.session_id = p.session_id
+LEFT JOIN tenant_customer c ON c.id = p.qc
+"""
+
+CHARGE_LINE_DETAIL_SQL = """
+WITH l AS (
+  SELECT c.*, q.instance_id, q.session_id, q.customer_id AS qc, q.billing_period_start_date,
+         q.billing_period_end_date
+  FROM optimization_charge c JOIN optimization_queue q ON q.id = c.queue_id
+), d AS (
+  SELECT 'm2m' AS family, id AS device_id, iccid, msisdn, service_provider_id FROM m2m_device
+  UNION ALL SELECT 'mobility', id, iccid, msisdn, service_provider_id FROM mobility_device
+)
+SELECT DISTINCT l.id, t.id AS matched_customer_id, t.customer_name, t.rev_customer_id, l.queue_id, l.instance_id,
+       l.session_id,
+       CASE WHEN l.m2m_device_id IS NOT NULL THEN 'm2m' WHEN l.mobility_device_id IS NOT NULL THEN 'mobility' END
+         AS family,
+       COALESCE(l.m2m_device_id, l.mobility_device_id) AS device_id, COALESCE(trim(d.iccid), trim(l.iccid)) AS iccid,
+       d.msisdn, d.service_provider_id, l.rate_plan_id, rp.rate_plan_code, rp.base_rate, rp.plan_mb,
+       rp.overage_rate_cost, l.charge_amount, l.base_charge_amount, l.overage_charge_amount, l.sms_charge_amount,
+       l.is_processed, l.has_errors, l.error_message, l.billing_period_start_date, l.billing_period_end_date,
+       COALESCE(CAST(datediff('day', CAST(l.billing_period_start_date AS DATE), CAST(l.billing_period_end_date AS DATE))
+                AS INTEGER), 0) AS billing_period_duration
+FROM l JOIN tenant_customer t ON t.id = l.customer_id OR t.id = l.qc
+LEFT JOIN rate_plan rp ON rp.id = l.rate_plan_id
+LEFT JOIN d ON d.family = (CASE WHEN l.m2m_device_id IS NOT NULL THEN 'm2m' WHEN l.mobility_device_id IS NOT NULL
+                                THEN 'mobility' END)
+          AND d.device_id = COALESCE(l.m2m_device_id, l.mobility_device_id)
+"""
