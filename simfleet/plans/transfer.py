@@ -22,14 +22,14 @@ from ..functions.filters import condition, past_mark
 from ..functions.periods import parse_ts, ts_ntz
 from ..operators.devices import devices, device_of, family_of
 from ..operators.numbering import row_number_within
-from ..sinks.store import JobState, TableStore
+from ..sinks.store import DEFAULT_BUCKETS, JobState, TableStore
 from ..sources.tables import Tables
 
 
 def _store(spark: SparkSession, root: str | None, job: str) -> tuple[TableStore, JobState, str]:
     from ..session import work_dir
     root = root or work_dir(spark, job)
-    return TableStore(spark, root), JobState(spark, root), root
+    return TableStore(spark, root, buckets=DEFAULT_BUCKETS), JobState(spark, root), root
 
 
 def change_time(df: DataFrame) -> F.Column:

@@ -15,11 +15,15 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Bucket count of keyed tables that jobs keep merging into (stream state, landed
+# copies). Size it so one bucket is a comfortable single-task rewrite.
+DEFAULT_BUCKETS = 64
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -62,15 +66,35 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class TableStore:
-    """Named versioned tables under one root folder."""
+    """Named versioned tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A table may be bucketed by a hash of its key columns (``buckets``): each
+    bucket lives in its own folder, and a keyed merge rewrites only the
+    buckets its keys fall into, while the commit carries the other buckets'
+    folders over unchanged. Without buckets a merge rewrites the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
+        self.buckets = buckets
 
     def _table(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    # -- metadata and commits ---------------------------------------------------------
+    def _meta(self, name: str) -> dict:
+        text = read_text(self.spark, os.path.join(self._table(name), "_meta.json"))
+        return json.loads(text) if text else {}
+
+    def _ensure_meta(self, name: str, keys: Sequence[str], schema) -> dict:
+        meta = self._meta(name)
+        # Only a new table becomes bucketed; one first written whole stays whole.
+        if not meta and self.buckets and keys and not self.exists(name):
+            meta = {"keys": list(keys), "buckets": int(self.buckets), "schema": schema.json()}
+            write_text(self.spark, os.path.join(self._table(name), "_meta.json"), json.dumps(meta))
+        return meta
+
     def current_version(self, name: str) -> int | None:
         commits = [int(n) for n in list_names(self.spark, os.path.join(self._table(name), "_commits"))
                    if n.isdigit()]
@@ -79,27 +103,49 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def _folders(self, name: str, v: int) -> list[str]:
+    def _entries(self, name: str, v: int | None) -> list[tuple[int | None, str]]:
+        """``(bucket, folder)`` pairs of a committed version (bucket is None when unbucketed)."""
+        if v is None:
+            return []
         text = read_text(self.spark, os.path.join(self._table(name), "_commits", f"{v:08d}")) or ""
-        return [line for line in text.splitlines() if line.strip()]
+        out = []
+        for line in text.splitlines():
+            if not line.strip():
+                continue
+            if "\t" in line:
+                b, path = line.split("\t", 1)
+                out.append((int(b), path))
+            else:
+                out.append((None, line))
+        return out
+
+    def _commit(self, name: str, v: int, entries: Sequence[tuple[int | None, str]]) -> int:
+        text = "\n".join(path if b is None else f"{b}\t{path}" for b, path in entries)
+        if not write_text(self.spark, os.path.join(self._table(name), "_commits", f"{v:08d}"), text,
+                          overwrite=False):
+            raise RuntimeError(f"concurrent commit of {name} version {v}")
+        return v
 
-    def read(self, name: str, schema=None) -> DataFrame | None:
-        v = self.current_version(name)
-        if v is None:
-            if schema is None:
-                return None
+    # -- reading -------------------------------------------------------------------------
+    def _read_paths(self, paths: Sequence[str], schema) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*self._folders(name, v))
+        return reader.parquet(*paths)
 
-    def _commit(self, name: str, v: int, folders: Sequence[str]) -> int:
-        if not write_text(self.spark, os.path.join(self._table(name), "_commits", f"{v:08d}"), "\n".join(folders),
-                          overwrite=False):
-            raise RuntimeError(f"concurrent commit of {name} version {v}")
-        return v
+    def read(self, name: str, schema=None) -> DataFrame | None:
+        v = self.current_version(name)
+        meta = self._meta(name)
+        if schema is None and meta.get("schema"):
+            from pyspark.sql.types import StructType
+            schema = StructType.fromJson(json.loads(meta["schema"]))
+        if v is None:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self._read_paths([p for _, p in self._entries(name, v)], schema)
 
+    # -- writing -------------------------------------------------------------------------
     def _write_folder(self, name: str, v: int, df: DataFrame, partition_by: Sequence[str]) -> str:
         path = os.path.join(self._table(name), f"v{v:08d}")
         writer = df.write.mode("overwrite")
@@ -108,21 +154,60 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def _bucket_col(self, meta: dict):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in meta["keys"]]), F.lit(meta["buckets"]))
+
+    def _write_buckets(self, name: str, v: int, df: DataFrame, meta: dict) -> list[tuple[int, str]]:
+        path = self._write_folder(name, v, df.withColumn("bucket", self._bucket_col(meta)), ["bucket"])
+        leaves = [n for n in list_names(self.spark, path) if n.startswith("bucket=")]
+        return [(int(n.split("=", 1)[1]), os.path.join(path, n)) for n in leaves]
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as the next version and commit it."""
         v = (self.current_version(name) or 0) + 1
-        return self._commit(name, v, [self._write_folder(name, v, df, partition_by)])
+        meta = self._meta(name)
+        if meta.get("buckets") and not partition_by:
+            return self._commit(name, v, self._write_buckets(name, v, df, meta))
+        return self._commit(name, v, [(None, self._write_folder(name, v, df, partition_by))])
 
     def append(self, name: str, df: DataFrame) -> int:
-        """Commit a version made of the current data folders plus one new folder holding ``df``.
+        """Commit a version made of the current data folders plus new folders holding ``df``.
 
         Nothing already written is rewritten, and readers see the new rows only
         once the commit file exists.
         """
         cur = self.current_version(name)
         v = (cur or 0) + 1
-        folders = self._folders(name, cur) if cur is not None else []
-        return self._commit(name, v, folders + [self._write_folder(name, v, df, ())])
+        meta = self._meta(name)
+        new = self._write_buckets(name, v, df, meta) if meta.get("buckets") else \
+            [(None, self._write_folder(name, v, df, ()))]
+        return self._commit(name, v, self._entries(name, cur) + new)
+
+    def merge(self, name: str, updates: DataFrame, keys: Sequence[str],
+              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Commit ``combine(current rows, updates)`` as the next version.
+
+        On a bucketed table ``current rows`` are only those in the buckets the
+        update keys fall into (their number is at most the bucket count), and
+        only those buckets are rewritten; ``combine`` must keep every key in
+        its bucket (it sees and returns whole buckets).
+        """
+        schema = updates.schema
+        meta = self._ensure_meta(name, keys, schema)
+        cur = self.current_version(name)
+        entries = self._entries(name, cur)
+        if meta.get("buckets"):
+            touched = {r[0] for r in updates.select(self._bucket_col(meta)).distinct().collect()}
+            current = self._read_paths([p for b, p in entries if b in touched], schema)
+        else:
+            touched = None
+            current = self._read_paths([p for _, p in entries], schema)
+        merged = combine(current, updates)
+        v = (cur or 0) + 1
+        if touched is None:
+            return self._commit(name, v, [(None, self._write_folder(name, v, merged, ()))])
+        kept_entries = [(b, p) for b, p in entries if b not in touched]
+        return self._commit(name, v, kept_entries + self._write_buckets(name, v, merged, meta))
 
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str],
                order: Sequence[str] = (), keep_columns_on_update: Sequence[str] = ()) -> int:
@@ -133,21 +218,22 @@ class TableStore:
         ``keep_columns_on_update`` keep their stored value on update.
         """
         schema = updates.schema
-        current = self.read(name, schema)
-        latest = updates
         if order:
             w = Window.partitionBy(*keys).orderBy(*[F.col(o).desc() for o in order])
             latest = updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
         else:
             latest = updates.dropDuplicates(list(keys))
-        if keep_columns_on_update:
-            kept = current.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in keep_columns_on_update])
-            latest = latest.join(kept, list(keys), "left")
-            for c in keep_columns_on_update:
-                latest = latest.withColumn(c, F.coalesce(F.col(f"_old_{c}"), F.col(c))).drop(f"_old_{c}")
-            latest = latest.select(*schema.names)
-        untouched = current.join(latest.select(*keys), list(keys), "left_anti")
-        return self.write(name, untouched.unionByName(latest))
+
+        def combine(current: DataFrame, new: DataFrame) -> DataFrame:
+            if keep_columns_on_update:
+                kept = current.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in keep_columns_on_update])
+                new = new.join(kept, list(keys), "left")
+                for c in keep_columns_on_update:
+                    new = new.withColumn(c, F.coalesce(F.col(f"_old_{c}"), F.col(c))).drop(f"_old_{c}")
+                new = new.select(*schema.names)
+            return current.join(new.select(*keys), list(keys), "left_anti").unionByName(new.select(*schema.names))
+
+        return self.merge(name, latest, keys, combine)
 
 
 class JobState:

@@ -1,8 +1,9 @@
 """Streaming change-feed apply.
 
 Each micro-batch is parsed and summarized (see ``simfleet.operators.changes``)
-and merged into the stored per-key summaries with ``max``; the copy per index
-is derived from the merged state. Because the merge is idempotent and order
+and merged into the stored per-key summaries with ``max``, rewriting only the
+key buckets the batch touches; the copy per index is written from the merged
+state when a run has caught up. Because the merge is idempotent and order
 independent, a batch re-run after a failure, a re-delivered object, or any
 split of the objects into micro-batches leaves the same result, and the
 checkpoint lets a stopped query resume where it left off.
@@ -16,21 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.changes import merge
 from ..plans.change_feed import KEYS, feed_state, final_copy
-from ..sinks.store import TableStore
+from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from .sources import run_until_caught_up, stream_folder, stream_table
 
 
 def apply_batch(store: TableStore, batch: DataFrame) -> None:
-    summary = feed_state(batch)
-    current = store.read("feed_state")
-    merged = summary if current is None else merge(current, summary, KEYS)
-    store.write("feed_state", merged)
+    """Merge one micro-batch's summaries into the stored state (touched key buckets only)."""
+    store.merge("feed_state", feed_state(batch), KEYS, lambda current, new: merge(current, new, KEYS))
+
+
+def write_copy(store: TableStore) -> None:
+    """Write the copy per index from the current state."""
     store.write("copy", final_copy(store.read("feed_state")), partition_by=["index_name"])
 
 
 def start(spark: SparkSession, lines: DataFrame, root: str):
     """Start the apply query over a stream of ``cdc_lines`` rows; state and checkpoint live under ``root``."""
-    store = TableStore(spark, root)
+    store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
     return (lines.writeStream
             .foreachBatch(lambda df, _epoch: apply_batch(store, df))
             .option("checkpointLocation", os.path.join(root, "_checkpoint"))
@@ -59,4 +62,5 @@ def run_change_feed_stream_apply(spark: SparkSession, data_dir: str, root: str |
     lines = stream_folder(spark, source_folder, "cdc_lines", max_files) if source_folder \
         else stream_table(spark, data_dir, "cdc_lines", max_files)
     run_until_caught_up(start(spark, lines, root))
+    write_copy(TableStore(spark, root, buckets=DEFAULT_BUCKETS))
     return current_copy(spark, root)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import top1
 from ..plans.inventory import INVENTORY_DEVICE_COLUMNS, inventory_rows
-from ..sinks.store import TableStore
+from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from ..sources.tables import Tables
 from .sources import run_until_caught_up, stream_table
 
@@ -58,7 +58,7 @@ def run_derived_inventory_stream(spark: SparkSession, data_dir: str, root: str |
     """Run both change streams until caught up and return the maintained inventory."""
     from ..session import work_dir
     root = root or work_dir(spark, "derived_inventory_stream")
-    store = TableStore(spark, root)
+    store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
     t = Tables(spark, data_dir)
     q1 = (_device_changes(spark, data_dir, max_files).writeStream
           .foreachBatch(lambda df, _e: apply_device_batch(store, t, df))

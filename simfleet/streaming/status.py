@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.devices import history_device_key
-from ..sinks.store import TableStore
+from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from .sources import run_until_caught_up, stream_folder, stream_table
 
 KEYS = ["family", "device_id"]
@@ -31,7 +31,7 @@ def run_latest_status_stream(spark: SparkSession, data_dir: str, root: str | Non
                              source_folder: str | None = None, max_files: int | None = 1) -> DataFrame:
     from ..session import work_dir
     root = root or work_dir(spark, "latest_status_stream")
-    store = TableStore(spark, root)
+    store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
     stream = stream_folder(spark, source_folder, "device_status_history", max_files) if source_folder \
         else stream_table(spark, data_dir, "device_status_history", max_files)
     q = (latest_status_stream(stream).writeStream.outputMode("update")

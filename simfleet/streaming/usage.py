@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.devices import with_device_key
 from ..operators.running import first_crossing
-from ..sinks.store import TableStore
+from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from .sources import run_until_caught_up, stream_folder, stream_table
 
 LATENESS = "45 days"
@@ -53,7 +53,7 @@ def run_usage_window_stream(spark: SparkSession, data_dir: str, root: str | None
     """Stream usage into daily totals; updated windows are merged into a table keyed by device and day."""
     from ..session import work_dir
     root = root or work_dir(spark, "usage_window_stream")
-    store = TableStore(spark, root)
+    store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
     daily = daily_usage_stream(_usage_stream(spark, data_dir, source_folder, max_files))
     q = (daily.writeStream.outputMode("update")
          .foreachBatch(lambda df, _e: store.upsert("daily_usage", df, DAY_KEYS))
@@ -95,7 +95,7 @@ def alert_batch(spark: SparkSession, store_root: str, batch: DataFrame, threshol
             c = (F.col("bill_year") == y) & (F.col("bill_month") == m)
             cond = c if cond is None else cond | c
         landed = landed.where(cond)
-    TableStore(spark, store_root).upsert("alerts", alerts_for(landed, touched, threshold), ALERT_KEYS)
+    TableStore(spark, store_root, buckets=DEFAULT_BUCKETS).upsert("alerts", alerts_for(landed, touched, threshold), ALERT_KEYS)
 
 
 def run_usage_rule_alerts_stream(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -109,7 +109,7 @@ def run_usage_rule_alerts_stream(spark: SparkSession, data_dir: str, root: str |
          .option("checkpointLocation", os.path.join(root, "_checkpoint"))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    alerts = TableStore(spark, root).read("alerts")
+    alerts = TableStore(spark, root, buckets=DEFAULT_BUCKETS).read("alerts")
     if alerts is None:
         return spark.createDataFrame([], "family STRING, device_id BIGINT, bill_year INT, bill_month INT, "
                                          "crossed_at TIMESTAMP_NTZ, total_bytes BIGINT")

@@ -107,3 +107,22 @@ def test_filter_builder(spark):
     assert sorted(got) == [2, 3]
     got = [r["id"] for r in df.where(condition({"p": "Null"})).collect()]
     assert got == [1]
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from simfleet.sinks.store import TableStore
+    store = TableStore(spark, str(tmp_path), buckets=8)
+    base = spark.range(0, 2000).selectExpr("id", "id * 2 AS v")
+    store.upsert("t", base, ["id"])
+    first = dict(store._entries("t", store.current_version("t")))
+    assert len(first) == 8
+    store.upsert("t", spark.createDataFrame([(5, -1), (5000, 7)], "id BIGINT, v BIGINT"), ["id"])
+    second = dict(store._entries("t", store.current_version("t")))
+    unchanged = [b for b in first if first[b] == second.get(b)]
+    assert 6 <= len(unchanged) < 8
+    rows = {r["id"]: r["v"] for r in store.read("t").collect()}
+    assert len(rows) == 2001 and rows[5] == -1 and rows[5000] == 7 and rows[6] == 12
+    # a table first written whole stays whole when merged into later
+    store.write("w", base)
+    store.upsert("w", spark.createDataFrame([(1, 0)], "id BIGINT, v BIGINT"), ["id"])
+    assert store.read("w").count() == 2000
