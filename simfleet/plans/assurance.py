@@ -89,3 +89,63 @@ WITH d AS (
 )
 SELECT service_provider_id, day, message, COUNT(*) AS devices FROM m WHERE message IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def assurance_list(t: Tables, variance_only: bool = False) -> DataFrame:
+    """Each device with its carrier and billing flags and its billing account's group counts.
+
+    With ``variance_only`` only devices whose carrier and billing states differ.
+    """
+    d = _flags(t).select("family", "device_id", "account_number", "service_provider_id", "sim_status",
+                         "is_active", "carrier_active", "billing_active")
+    if variance_only:
+        d = d.where(F.col("carrier_active") != F.col("billing_active"))
+    g = assurance_group(t).select(F.col("account_number").alias("_acct"),
+                                  F.col("devices").alias("account_devices"),
+                                  F.col("billing_active").alias("account_billing_active"),
+                                  F.col("carrier_active").alias("account_carrier_active"),
+                                  F.col("variance").alias("account_variance"))
+    out = d.join(g, d["account_number"].eqNullSafe(g["_acct"]), "left").drop("_acct")
+    return out
+
+
+def run_revenue_assurance_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assurance_list(Tables(spark, data_dir))
+
+
+def run_revenue_assurance_variance_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assurance_list(Tables(spark, data_dir), variance_only=True)
+
+
+_LIST_SQL = """
+WITH d AS (
+  SELECT 'm2m' AS family, id AS device_id, account_number, service_provider_id, sim_status, is_active FROM m2m_device
+  UNION ALL
+  SELECT 'mobility', id, account_number, service_provider_id, sim_status, is_active FROM mobility_device
+), f AS (
+  SELECT *, COALESCE(lower(trim(sim_status)) = 'activated', false) AS carrier_active,
+         COALESCE(is_active, false) AS billing_active FROM d
+), g AS (
+  SELECT account_number, COUNT(*) AS n, COUNT(*) FILTER (WHERE billing_active) AS b,
+         COUNT(*) FILTER (WHERE carrier_active) AS c, COUNT(*) FILTER (WHERE billing_active <> carrier_active) AS v
+  FROM f GROUP BY 1
+)
+SELECT f.family, f.device_id, f.account_number, f.service_provider_id, f.sim_status, f.is_active, f.carrier_active,
+       f.billing_active, g.n AS account_devices, g.b AS account_billing_active, g.c AS account_carrier_active,
+       g.v AS account_variance
+FROM f LEFT JOIN g ON g.account_number IS NOT DISTINCT FROM f.account_number
+"""
+
+REVENUE_ASSURANCE_LIST_SQL = _LIST_SQL
+REVENUE_ASSURANCE_VARIANCE_LIST_SQL = _LIST_SQL + " WHERE f.carrier_active <> f.billing_active"
+
+
+def discrepancy_map(t: Tables) -> DataFrame:
+    """Per carrier, a map from discrepancy message to device count (for a stacked bar)."""
+    per = discrepancies(t).groupBy("service_provider_id", "message").agg(F.sum("devices").alias("devices"))
+    return per.groupBy("service_provider_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("message", "devices")))).alias("messages"))
+
+
+def run_revenue_assurance_discrepancy_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discrepancy_map(Tables(spark, data_dir))

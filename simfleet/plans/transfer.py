@@ -406,6 +406,7 @@ def run_usage_ingest_validate(spark: SparkSession, data_dir: str, root: str | No
     return store.read("device_usage")
 
 
+
 USAGE_INGEST_VALIDATE_SQL = """
 SELECT DISTINCT * FROM device_usage
 WHERE usage_date IS NOT NULL AND (m2m_device_id IS NOT NULL OR mobility_device_id IS NOT NULL)

@@ -158,7 +158,10 @@ class TableStore:
         return F.pmod(F.xxhash64(*[F.col(k) for k in meta["keys"]]), F.lit(meta["buckets"]))
 
     def _write_buckets(self, name: str, v: int, df: DataFrame, meta: dict) -> list[tuple[int, str]]:
-        path = self._write_folder(name, v, df.withColumn("bucket", self._bucket_col(meta)), ["bucket"])
+        # One file per bucket: rows are shuffled by bucket (at the session's shuffle
+        # parallelism, so one task may write several buckets) before the partitioned write.
+        keyed = df.withColumn("bucket", self._bucket_col(meta))
+        path = self._write_folder(name, v, keyed.repartition("bucket"), ["bucket"])
         leaves = [n for n in list_names(self.spark, path) if n.startswith("bucket=")]
         return [(int(n.split("=", 1)[1]), os.path.join(path, n)) for n in leaves]
 
@@ -196,7 +199,10 @@ class TableStore:
         meta = self._ensure_meta(name, keys, schema)
         cur = self.current_version(name)
         entries = self._entries(name, cur)
-        if meta.get("buckets"):
+        if meta.get("buckets") and not entries:
+            touched = set()
+            current = self.spark.createDataFrame([], schema)
+        elif meta.get("buckets"):
             touched = {r[0] for r in updates.select(self._bucket_col(meta)).distinct().collect()}
             current = self._read_paths([p for b, p in entries if b in touched], schema)
         else:

@@ -77,3 +77,16 @@ def with_new_keys(rows: DataFrame, after: int, order: Sequence[str]) -> DataFram
     numbered = row_number_within(rows.withColumn("_seq", F.monotonically_increasing_id()), [],
                                  [*order, "_seq"], "_n")
     return numbered.withColumn("id", F.col("_n") + F.lit(after)).drop("_n", "_seq")
+
+
+def split_upload(upload: DataFrame, targets: Mapping[str, tuple[Sequence[str], Sequence[str]]]) -> dict[str, DataFrame]:
+    """One upload feeding several tables: ``{target: (columns, dedupe_keys)}``.
+
+    Each target takes its columns; targets with ``dedupe_keys`` keep one row per
+    key (for example the customer rows repeated on every device line).
+    """
+    out = {}
+    for name, (columns, keys) in targets.items():
+        part = upload.select(*columns)
+        out[name] = part.dropDuplicates(list(keys)) if keys else part
+    return out
