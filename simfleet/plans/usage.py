@@ -282,22 +282,26 @@ def cycle_usage(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
     Every current period starts at most 62 days before ``as_of`` and ends at
     most 32 days after it, so the usage scan is narrowed to that window first
-    (pushed into the parquet reader) before the per-device range test.
+    (pushed into the parquet reader). Period bounds fall on whole hours, so a
+    record lies in a period exactly when its hour does: usage is reduced to one
+    row per device and hour (a map-side aggregate) before meeting the periods.
     """
     when = parse_ts(as_of)
     lo, hi = when - dt.timedelta(days=62), when + dt.timedelta(days=32)
     usage = t.device_usage.where((F.col("usage_date") >= ts_ntz(lo)) & (F.col("usage_date") < ts_ntz(hi)))
     rows = distinct_usage(usage, ["data_usage", "usage_date"])
+    hourly = rows.groupBy("family", "device_id", F.date_trunc("hour", "usage_date").cast("timestamp_ntz").alias("hour")) \
+        .agg(F.sum(F.coalesce("data_usage", F.lit(0))).alias("bytes"))
     dev = devices(t.m2m_device, t.mobility_device, ["customer_id", "service_provider_id"]) \
         .where(F.col("customer_id").isNotNull())
     dev = dev.join(customer_periods(t, as_of), "customer_id", "inner")
-    hit = rows.join(dev.select("family", "device_id", "start_date", "end_date"), ["family", "device_id"], "inner") \
-              .where((F.col("usage_date") >= F.col("start_date")) & (F.col("usage_date") < F.col("end_date")))
-    per_device = hit.groupBy("family", "device_id").agg(
-        F.sum(F.coalesce("data_usage", F.lit(0))).cast("bigint").alias("cycle_usage_bytes"))
+    hit = hourly.join(dev, ["family", "device_id"], "inner") \
+        .where((F.col("hour") >= F.col("start_date")) & (F.col("hour") < F.col("end_date")))
+    per_device = hit.groupBy("family", "device_id", "customer_id", "service_provider_id", "start_date", "end_date") \
+        .agg(F.sum("bytes").cast("bigint").alias("cycle_usage_bytes"))
     sp = fixed_dim(t.service_provider.select(F.col("id").alias("service_provider_id"), "integration_id"),
                    "service_provider")
-    out = per_device.join(dev, ["family", "device_id"], "inner").join(sp, "service_provider_id", "left")
+    out = per_device.join(sp, "service_provider_id", "left")
     return out.select("family", "device_id", "customer_id", "start_date", "end_date", "cycle_usage_bytes",
                       bytes_to_mb(F.col("cycle_usage_bytes"), F.col("integration_id")).alias("cycle_usage_mb"))
 
