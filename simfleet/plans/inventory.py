@@ -209,12 +209,14 @@ GROUP BY d.service_provider_id, d.account_number, d.customer_id, rp.plan_mb
 
 def rate_plan_share(t: Tables) -> DataFrame:
     """Active SIMs per plan size and each size's share of all active SIMs."""
-    dev = devices(t.m2m_device, t.mobility_device, ["customer_rate_plan_id", "is_active"]).where(F.col("is_active"))
-    dev = dev.join(_plans(t, "plan_mb"), "customer_rate_plan_id", "left")
+    active = devices(t.m2m_device, t.mobility_device, ["customer_rate_plan_id", "is_active"]).where(F.col("is_active"))
+    dev = active.join(_plans(t, "plan_mb"), "customer_rate_plan_id", "left")
     per_size = dev.groupBy("plan_mb").agg(F.count(F.lit(1)).alias("sim_count"))
-    total = dev.select(F.count(F.lit(1))).scalar()
-    return per_size.withColumn("share_percent",
-                               round_ratio(F.col("sim_count") * 100, total, 2).cast("decimal(18,2)"))
+    # The total is one scalar subquery kept in a column, so it is computed once.
+    total = active.select(F.count(F.lit(1))).scalar()
+    return per_size.withColumn("_total", total).select(
+        "plan_mb", "sim_count", round_ratio(F.col("sim_count") * 100, F.col("_total"), 2).cast("decimal(18,2)")
+        .alias("share_percent"))
 
 
 def run_rate_plan_share(spark: SparkSession, data_dir: str) -> DataFrame:

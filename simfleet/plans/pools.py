@@ -172,9 +172,10 @@ def pool_group_summary(t: Tables) -> DataFrame:
     per_pool = d.groupBy("pool_id").agg(
         F.count(F.lit(1)).alias("devices"), F.count_if(F.col("is_active")).alias("active_devices"),
         F.sum(F.coalesce("carrier_cycle_usage", F.lit(0))).cast("bigint").alias("data_usage_bytes"))
+    # The total is one scalar subquery kept in a column, so it is computed once.
     total = d.select(F.sum(F.coalesce("carrier_cycle_usage", F.lit(0)).cast("decimal(38,0)"))).scalar()
-    share = F.coalesce(round_ratio(F.col("data_usage_bytes") * 100, total, 2), F.lit(0)).cast("decimal(18,2)")
-    return per_pool.withColumn("share_percent", share)
+    share = F.coalesce(round_ratio(F.col("data_usage_bytes") * 100, F.col("_total"), 2), F.lit(0)).cast("decimal(18,2)")
+    return per_pool.withColumn("_total", total).withColumn("share_percent", share).drop("_total")
 
 
 def run_pool_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
