@@ -454,7 +454,7 @@ def rev_status(t: Tables) -> DataFrame:
     cur, prev = norm_status(F.col("current_status")), norm_status(F.col("previous_status"))
     dated = F.col("date_of_change").isNotNull()
     flags = h.groupBy("family", "device_id").agg(
-        F.max((cur == "unknown") & (prev == "c")).alias("a"),
+        F.max((cur == "unknown") & (prev == "c") & dated).alias("a"),
         F.max(F.when((cur == "c") & (prev != "c") & dated, F.col("date_of_change"))).alias("t_cancel"),
         F.max(F.when((cur == "unknown") & (prev != "c") & dated, F.col("date_of_change"))).alias("t_unknown"))
     dev = devices(t.m2m_device, t.mobility_device, ["sim_status"])
@@ -478,7 +478,7 @@ h AS (
 )
 SELECT d.family, d.device_id,
   CASE WHEN EXISTS (SELECT 1 FROM h WHERE h.family = d.family AND h.device_id = d.device_id
-                    AND h.cur = 'unknown' AND h.prev = 'c')
+                    AND h.cur = 'unknown' AND h.prev = 'c' AND h.date_of_change IS NOT NULL)
         AND COALESCE((SELECT MAX(date_of_change) FROM h WHERE h.family = d.family AND h.device_id = d.device_id
                       AND h.cur = 'unknown' AND h.prev <> 'c'), TIMESTAMP '1970-01-01')
             < (SELECT MAX(date_of_change) FROM h WHERE h.family = d.family AND h.device_id = d.device_id

@@ -55,3 +55,34 @@ def test_quantiles_within_rank_error(spark, small_dir, odd_dir, which):
             hi = n - vals[::-1].index(v)
             tol = max(1, int(0.01 * n))
             assert lo - tol <= target <= hi + tol, (plan, q, v, lo, hi, target)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rev_status_matches_brute_force(spark, small_dir, odd_dir, which):
+    import datetime as dt
+    d = small_dir if which == "small" else odd_dir
+    h = spark.read.parquet(f"{d}/device_status_history.parquet").collect()
+    devs = [("m2m", r["id"], r["sim_status"]) for r in spark.read.parquet(f"{d}/m2m_device.parquet").collect()] + \
+           [("mobility", r["id"], r["sim_status"]) for r in spark.read.parquet(f"{d}/mobility_device.parquet").collect()]
+    by_dev = {}
+    for r in h:
+        if r["device_id"] is not None:
+            by_dev.setdefault(("m2m", r["device_id"]), []).append(r)
+        elif r["mobility_device_id"] is not None:
+            by_dev.setdefault(("mobility", r["mobility_device_id"]), []).append(r)
+
+    def norm(s):
+        return s.strip().lower() if s is not None else None
+
+    want = {}
+    for fam, i, st in devs:
+        ok = [r for r in by_dev.get((fam, i), []) if r["previous_status"] is not None and r["date_of_change"] is not None]
+        a = any(norm(r["current_status"]) == "unknown" and norm(r["previous_status"]) == "c" for r in ok)
+        tc = max([r["date_of_change"] for r in ok
+                  if norm(r["current_status"]) == "c" and norm(r["previous_status"]) != "c"], default=None)
+        tu = max([r["date_of_change"] for r in ok
+                  if norm(r["current_status"]) == "unknown" and norm(r["previous_status"]) != "c"],
+                 default=dt.datetime(1970, 1, 1))
+        want[(fam, i)] = "C" if a and tc is not None and tu < tc else st
+    got = {(r["family"], r["device_id"]): r["rev_status"] for r in inv.run_rev_status_derivation(spark, d).collect()}
+    assert got == want
