@@ -1,12 +1,14 @@
 """Keeping the SIM inventory current from row changes, as row triggers did.
 
-Two streams feed the inventory table: new versions of device rows (both
-families) and new versions of customer rows. Each device micro-batch keeps
-the newest version per device, rebuilds those devices' inventory rows against
-fresh snapshots of carriers, customers, plans and status history (read inside
-the batch, as a trigger would see them), and merges them by device. Each
-customer micro-batch rewrites the customer columns of its devices' rows.
-Merges are keyed upserts, so replaying a batch changes nothing.
+Changes of four tables arrive as one stream of events: device rows (both
+families), customer rows, rate-plan rows and status-history rows. Each event
+is reduced to the key it touches (a device, a customer or a plan); a
+micro-batch maps customers and plans to their devices through the current
+device tables, rebuilds the inventory rows of all affected devices against
+fresh snapshots of devices, carriers, customers, plans and status history (as a
+trigger sees the tables at the time it fires), and merges them by device into
+the bucketed inventory table. One query with one checkpoint feeds the table,
+so merges never compete, and a replayed batch rebuilds the same rows.
 """
 
 from __future__ import annotations
@@ -16,58 +18,68 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import top1
+from ..operators.devices import devices, history_device_key
 from ..plans.inventory import INVENTORY_DEVICE_COLUMNS, inventory_rows
 from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from ..sources.tables import Tables
 from .sources import run_until_caught_up, stream_table
 
 KEYS = ["family", "device_id"]
+EVENT_COLUMNS = ["kind", "family", "device_id", "ref_id"]
 
 
-def _device_changes(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
-    cols = INVENTORY_DEVICE_COLUMNS + ["modified_date", "created_date"]
-    parts = []
-    for family, table in (("m2m", "m2m_device"), ("mobility", "mobility_device")):
-        s = stream_table(spark, data_dir, table, max_files)
-        parts.append(s.select(F.lit(family).alias("family"), F.col("id").alias("device_id"), *cols))
-    return parts[0].unionByName(parts[1])
+def change_events(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    """One stream of ``(kind, family, device_id, ref_id)`` events from the four changing tables."""
+    def keyed(name: str, kind: str, family, device_id, ref_id) -> DataFrame:
+        s = stream_table(spark, data_dir, name, max_files)
+        return s.select(F.lit(kind).alias("kind"), family.alias("family"), device_id.cast("bigint").alias("device_id"),
+                        ref_id.cast("bigint").alias("ref_id"))
 
+    none = F.lit(None)
+    parts = [
+        keyed("m2m_device", "device", F.lit("m2m"), F.col("id"), none),
+        keyed("mobility_device", "device", F.lit("mobility"), F.col("id"), none),
+        keyed("tenant_customer", "customer", none.cast("string"), none, F.col("id")),
+        keyed("rate_plan", "plan", none.cast("string"), none, F.col("id")),
+    ]
+    history = history_device_key(stream_table(spark, data_dir, "device_status_history", max_files))
+    parts.append(history.select(F.lit("status").alias("kind"), "family", F.col("device_id").cast("bigint"),
+                                F.lit(None).cast("bigint").alias("ref_id")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-def apply_device_batch(store: TableStore, t: Tables, batch: DataFrame) -> None:
-    version = F.coalesce("modified_date", "created_date")
-    newest = top1(batch.withColumn("_v", version), KEYS, [F.col("_v"), F.lit(0)],
-                  INVENTORY_DEVICE_COLUMNS, largest=True).drop("_o0", "_o1")
-    store.upsert("sim_inventory", inventory_rows(newest, t), KEYS)
 
+def affected_devices(events: DataFrame, current_devices: DataFrame) -> DataFrame:
+    """Device keys touched by a batch of events: direct ones, and those of changed customers or plans."""
+    direct = events.where(F.col("kind").isin("device", "status")).select(*KEYS)
+    by_customer = current_devices.join(
+        events.where(F.col("kind") == "customer").select(F.col("ref_id").alias("customer_id")),
+        "customer_id", "left_semi").select(*KEYS)
+    by_plan = current_devices.join(
+        events.where(F.col("kind") == "plan").select(F.col("ref_id").cast("int").alias("customer_rate_plan_id")),
+        "customer_rate_plan_id", "left_semi").select(*KEYS)
+    return direct.unionByName(by_customer).unionByName(by_plan).distinct()
 
-def apply_customer_batch(store: TableStore, batch: DataFrame) -> None:
-    inv = store.read("sim_inventory")
-    if inv is None:
-        return
-    newest = top1(batch.withColumn("_v", F.coalesce("modified_date", "created_date")), ["id"],
-                  [F.col("_v"), F.lit(0)], ["customer_name"], largest=True)
-    names = newest.select(F.col("id").alias("customer_id"), F.col("customer_name").alias("_name"))
-    touched = inv.join(names, "customer_id", "inner").withColumn("customer_name", F.col("_name")) \
-        .select(*inv.columns)
-    store.upsert("sim_inventory", touched, KEYS)
+
+def apply_batch(store: TableStore, data_dir: str, batch: DataFrame) -> None:
+    t = Tables(batch.sparkSession, data_dir)
+    current = devices(t.m2m_device, t.mobility_device, INVENTORY_DEVICE_COLUMNS)
+    touched = affected_devices(batch, current)
+    rows = inventory_rows(current.join(touched, KEYS, "left_semi"), t)
+    store.upsert("sim_inventory", rows, KEYS)
 
 
 def run_derived_inventory_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                                  max_files: int | None = 1) -> DataFrame:
-    """Run both change streams until caught up and return the maintained inventory."""
+    """Run the change stream until caught up and return the maintained inventory."""
     from ..session import work_dir
     root = root or work_dir(spark, "derived_inventory_stream")
     store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
-    t = Tables(spark, data_dir)
-    q1 = (_device_changes(spark, data_dir, max_files).writeStream
-          .foreachBatch(lambda df, _e: apply_device_batch(store, t, df))
-          .option("checkpointLocation", os.path.join(root, "_checkpoint_devices"))
-          .trigger(availableNow=True).start())
-    run_until_caught_up(q1)
-    q2 = (stream_table(spark, data_dir, "tenant_customer", max_files).writeStream
-          .foreachBatch(lambda df, _e: apply_customer_batch(store, df))
-          .option("checkpointLocation", os.path.join(root, "_checkpoint_customers"))
-          .trigger(availableNow=True).start())
-    run_until_caught_up(q2)
+    q = (change_events(spark, data_dir, max_files).writeStream
+         .foreachBatch(lambda df, _e: apply_batch(store, data_dir, df))
+         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+         .trigger(availableNow=True).start())
+    run_until_caught_up(q)
     return store.read("sim_inventory")

@@ -121,3 +121,36 @@ def test_usage_alerts_stream_matches_brute_force(spark, small_dir, tmp_path):
 def test_derived_inventory_stream_matches_build(spark, small_dir, tmp_path):
     out = sinv.run_derived_inventory_stream(spark, small_dir, root=str(tmp_path / "inv"))
     assert_same(out, inv.SIM_INVENTORY_BUILD_SQL, small_dir)
+
+
+def test_derived_inventory_follows_customer_and_plan_changes(spark, small_dir, tmp_path):
+    import pyarrow as pa
+    data = tmp_path / "data"
+    data.mkdir()
+    for f in os.listdir(small_dir):
+        shutil.copy(os.path.join(small_dir, f), data / f)
+    root = str(tmp_path / "inv")
+    sinv.run_derived_inventory_stream(spark, str(data), root=root)
+    cust = pq.read_table(data / "tenant_customer.parquet")
+    plans = pq.read_table(data / "rate_plan.parquet")
+    inv_rows = sinv.run_derived_inventory_stream(spark, str(data), root=root).collect()
+    some = next(r for r in inv_rows if r["customer_id"] is not None)
+    plan_code_row = next(r for r in inv_rows if r["rate_plan_code"] is not None)
+    # a customer renamed and a plan recoded, made up for the test
+    names = [("Renamed Customer" if i == some["customer_id"] else n)
+             for i, n in zip(cust.column("id").to_pylist(), cust.column("customer_name").to_pylist())]
+    cust = cust.set_column(cust.schema.get_field_index("customer_name"), "customer_name", pa.array(names))
+    codes = [("NEW-CODE" if c == plan_code_row["rate_plan_code"] else c) for c in plans.column("rate_plan_code").to_pylist()]
+    plans = plans.set_column(plans.schema.get_field_index("rate_plan_code"), "rate_plan_code", pa.array(codes))
+    pq.write_table(cust, data / "tenant_customer.parquet")
+    pq.write_table(plans, data / "rate_plan.parquet")
+    ids = pa.array([some["customer_id"]])
+    pq.write_table(cust.filter(pa.compute.is_in(cust.column("id"), ids)), data / "tenant_customer-update1.parquet")
+    changed_plan = [i for i, c in zip(plans.column("id").to_pylist(), codes) if c == "NEW-CODE"]
+    pq.write_table(plans.filter(pa.compute.is_in(plans.column("id"), pa.array(changed_plan))),
+                   data / "rate_plan-update1.parquet")
+    out = sinv.run_derived_inventory_stream(spark, str(data), root=root)
+    got = {(r["family"], r["device_id"]): r for r in out.collect()}
+    assert got[(some["family"], some["device_id"])]["customer_name"] == "Renamed Customer"
+    assert got[(plan_code_row["family"], plan_code_row["device_id"])]["rate_plan_code"] == "NEW-CODE"
+    assert len(got) == len(inv_rows)
