@@ -25,9 +25,11 @@ def first_crossing(rows: DataFrame, keys: Sequence[str], ts: str, row_id: str, v
     v = F.coalesce(F.col(value), F.lit(0)).cast("decimal(38,0)")
     r = rows.select(*keys, ts, row_id, v.alias("_v"), F.to_date(ts).alias("_day"))
     daily = r.groupBy(*keys, "_day").agg(F.sum("_v").alias("_d"))
+    # Only groups whose total exceeds the threshold can cross it; the ordered steps run on those alone.
+    totals = daily.groupBy(*keys).agg(F.sum("_d").alias("_total")).where(F.col("_total") > threshold)
+    daily = daily.join(totals.select(*keys), list(keys), "left_semi")
     w = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     daily = daily.withColumn("_cum", F.sum("_d").over(w))
-    totals = daily.groupBy(*keys).agg(F.sum("_d").alias("_total")).where(F.col("_total") > threshold)
     day = daily.where(F.col("_cum") > threshold).groupBy(*keys).agg(
         F.min(F.struct(F.col("_day"), (F.col("_cum") - F.col("_d")).alias("_prior"))).alias("_c")) \
         .select(*keys, F.col("_c._day").alias("_day"), F.col("_c._prior").alias("_prior"))
