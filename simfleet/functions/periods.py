@@ -22,6 +22,29 @@ def ts_ntz(value: str | dt.datetime | dt.date) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a naive time, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), c)
+
+
+def ntz_to_instant(c: Column) -> Column:
+    """The naive UTC time as an instant (``TIMESTAMP``), independent of the session zone."""
+    return F.timestamp_micros(ntz_micros(c))
+
+
+def instant_to_ntz(c: Column) -> Column:
+    """An instant as its naive UTC time, independent of the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
+def hour_of(c: Column) -> Column:
+    """A naive time truncated to its hour, kept naive."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def date_lit(value: str | dt.date) -> Column:
     if isinstance(value, dt.date):
         value = value.isoformat()

@@ -22,17 +22,18 @@ def zone_name(zone_text: Column) -> Column:
 
 
 def midnight_back(local: Column) -> Column:
-    """A time of exactly 00:00:00 moves back one second (end of the previous day)."""
-    exact_midnight = local == F.date_trunc("day", local)
+    """A naive time of exactly 00:00:00 moves back one second (end of the previous day)."""
+    exact_midnight = F.date_format(local, "HH:mm:ss.SSSSSS") == "00:00:00.000000"
     return F.when(exact_midnight, local - F.expr("INTERVAL 1 SECOND")).otherwise(local)
 
 
 def render_local(utc_ntz: Column, zone_text: Column, fmt: str = DISPLAY_FORMAT) -> tuple[Column, Column]:
     """``(zone, text)``: the resolved zone and the local time rendered with ``fmt``.
 
-    The naive UTC time is read as a UTC instant, shifted to the zone's wall
-    clock, and an exact local midnight is shown as 23:59:59 of the day before.
+    The naive UTC time is converted to the zone's wall clock (naive to naive,
+    so the session's own zone plays no part), and an exact local midnight is
+    shown as 23:59:59 of the day before.
     """
     zone = zone_name(zone_text)
-    local = F.from_utc_timestamp(utc_ntz.cast("timestamp"), zone)
+    local = F.convert_timezone(F.lit("UTC"), zone, utc_ntz)
     return zone, F.date_format(midnight_back(local), fmt)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.periods import ntz_micros
+
 
 def _greater(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.greatest(a, b))
@@ -38,7 +40,7 @@ def latest_before(df: DataFrame, keys: Sequence[str], ts: str, row_id: str, valu
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_day.withColumn("_prev_days", F.max("_day_max").over(earlier_days)).drop("_day_max")
 
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    micros = ntz_micros(F.col(ts))
     same_day = Window.partitionBy(*keys, "_day").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_same_day", F.max("_cand").over(same_day))
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.periods import ts_ntz
+from ..functions.periods import instant_to_ntz, ntz_to_instant, ts_ntz
 from ..operators.joins import top1
 from ..sources.tables import Tables
 
@@ -22,12 +22,12 @@ SESSION_GAP = "30 minutes"
 
 def sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """One row per user session: ``user_id, login, logout, last_request, requests``."""
-    e = events.select("user_id", F.col("ts").cast("timestamp").alias("t"))
+    e = events.select("user_id", ntz_to_instant(F.col("ts")).alias("t"))
     s = e.groupBy("user_id", F.session_window("t", gap).alias("w")).agg(
         F.min("t").alias("login"), F.max("t").alias("last_request"), F.count(F.lit(1)).alias("requests"))
-    return s.select("user_id", F.col("login").cast("timestamp_ntz").alias("login"),
-                    F.col("w.end").cast("timestamp_ntz").alias("logout"),
-                    F.col("last_request").cast("timestamp_ntz").alias("last_request"), "requests")
+    return s.select("user_id", instant_to_ntz(F.col("login")).alias("login"),
+                    instant_to_ntz(F.col("w.end")).alias("logout"),
+                    instant_to_ntz(F.col("last_request")).alias("last_request"), "requests")
 
 
 def live_sessions(events: DataFrame, start: str, end: str, gap: str = SESSION_GAP) -> DataFrame:

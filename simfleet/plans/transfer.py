@@ -125,7 +125,9 @@ def to_legacy(df: DataFrame, bool_cols: Sequence[str], time_cols: Sequence[str])
     for c in bool_cols:
         out = out.withColumn(c, F.col(c).cast("int"))
     for c in time_cols:
-        out = out.withColumn(c, F.date_format(F.date_trunc("millisecond", F.col(c)), LEGACY_TIME_FORMAT))
+        # Formatting the naive time directly keeps the wall clock; the pattern's
+        # three fraction digits cut (not round) to milliseconds.
+        out = out.withColumn(c, F.date_format(F.col(c), LEGACY_TIME_FORMAT))
     return out
 
 

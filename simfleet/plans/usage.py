@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.periods import current_billing_period, parse_ts, period_end_in_month, ts_ntz
+from ..functions.periods import current_billing_period, hour_of, parse_ts, period_end_in_month, ts_ntz
 from ..functions.units import bytes_to_mb
 from ..operators.devices import device_of, devices, distinct_usage, family_of
 from ..operators.joins import fixed_dim
@@ -290,7 +290,7 @@ def cycle_usage(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     lo, hi = when - dt.timedelta(days=62), when + dt.timedelta(days=32)
     usage = t.device_usage.where((F.col("usage_date") >= ts_ntz(lo)) & (F.col("usage_date") < ts_ntz(hi)))
     rows = distinct_usage(usage, ["data_usage", "usage_date"])
-    hourly = rows.groupBy("family", "device_id", F.date_trunc("hour", "usage_date").cast("timestamp_ntz").alias("hour")) \
+    hourly = rows.groupBy("family", "device_id", hour_of(F.col("usage_date")).alias("hour")) \
         .agg(F.sum(F.coalesce("data_usage", F.lit(0))).alias("bytes"))
     dev = devices(t.m2m_device, t.mobility_device, ["customer_id", "service_provider_id"]) \
         .where(F.col("customer_id").isNotNull())

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.periods import instant_to_ntz, ntz_to_instant
 from ..operators.devices import with_device_key
 from ..operators.running import first_crossing
 from ..sinks.store import DEFAULT_BUCKETS, TableStore
@@ -38,13 +39,13 @@ def daily_usage_stream(stream: DataFrame) -> DataFrame:
     seen; it bounds both the de-duplication state (ids) and the open daily
     windows, which are dropped from state once the watermark passes them.
     """
-    # Watermarks need an instant type; naive UTC times map to UTC instants (session zone is UTC).
-    rows = _attributed(stream).withColumn("event_time", F.col("usage_date").cast("timestamp"))
+    # Watermarks need an instant type: the naive UTC time becomes its UTC instant.
+    rows = _attributed(stream).withColumn("event_time", ntz_to_instant(F.col("usage_date")))
     rows = rows.withWatermark("event_time", LATENESS).dropDuplicates(["id", "event_time"])
     daily = rows.groupBy("family", "device_id", F.window("event_time", "1 day").alias("w")).agg(
         F.sum(F.coalesce("data_usage", F.lit(0))).cast("bigint").alias("data_usage_bytes"),
         F.count(F.lit(1)).alias("records"))
-    day = F.to_date(F.col("w.start").cast("timestamp_ntz"))
+    day = F.to_date(instant_to_ntz(F.col("w.start")))
     return daily.select("family", "device_id", day.alias("day"), "data_usage_bytes", "records")
 
 
