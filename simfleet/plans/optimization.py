@@ -624,3 +624,70 @@ LEFT JOIN d ON d.family = (CASE WHEN l.m2m_device_id IS NOT NULL THEN 'm2m' WHEN
                                 THEN 'mobility' END)
           AND d.device_id = COALESCE(l.m2m_device_id, l.mobility_device_id)
 """
+
+
+# ------------------------------------------------------------ session charge reports
+
+def customer_charge_ranking(t: Tables) -> DataFrame:
+    """Per session and customer: charge total, lines and error lines, ranked by total charge.
+
+    The rank is exact within each session (highest total first, ties by
+    customer id) without sorting a large session in one task.
+    """
+    lines = charge_lines(t).where(F.col("customer_id").isNotNull())
+    per = lines.groupBy("session_id", "customer_id").agg(
+        F.coalesce(F.sum("charge_amount").cast(MONEY), F.lit(0).cast(MONEY)).alias("total_charge"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("has_errors").eqNullSafe(True)).alias("error_lines"))
+    ranked = row_number_within(per, ["session_id"], ["total_charge", "customer_id"], "rank",
+                               descending=[True, False])
+    cust = t.tenant_customer.select(F.col("id").alias("customer_id"), "customer_name")
+    return ranked.join(cust, "customer_id", "left").select(
+        "session_id", "rank", "customer_id", "customer_name", "total_charge", "lines", "error_lines")
+
+
+def run_customer_charge_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_charge_ranking(Tables(spark, data_dir))
+
+
+CUSTOMER_CHARGE_RANKING_SQL = f"""
+WITH {_LINES_SQL.strip()},
+p AS (
+  SELECT session_id, customer_id, CAST(COALESCE(SUM(charge_amount), 0) AS DECIMAL(38,4)) AS total_charge,
+         COUNT(*) AS lines, COUNT(*) FILTER (WHERE has_errors IS TRUE) AS error_lines
+  FROM lines WHERE customer_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT p.session_id, row_number() OVER (PARTITION BY p.session_id ORDER BY p.total_charge DESC, p.customer_id) AS rank,
+       p.customer_id, c.customer_name, p.total_charge, p.lines, p.error_lines
+FROM p LEFT JOIN tenant_customer c ON c.id = p.customer_id
+"""
+
+
+def session_charge_summary(t: Tables) -> DataFrame:
+    """Per session: charge lines, distinct SIMs, charge totals, processed and failed lines."""
+    lines = charge_lines(t)
+    z = F.lit(0).cast(MONEY)
+    return lines.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(F.trim("iccid")).alias("sims"),
+        F.coalesce(F.sum("charge_amount").cast(MONEY), z).alias("total_charge"),
+        F.coalesce(F.sum("base_charge_amount").cast(MONEY), z).alias("total_base_charge"),
+        F.coalesce(F.sum("overage_charge_amount").cast(MONEY), z).alias("total_overage"),
+        F.count_if(F.col("is_processed").eqNullSafe(True)).alias("processed_lines"),
+        F.count_if(F.col("has_errors").eqNullSafe(True)).alias("error_lines"))
+
+
+def run_session_charge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_charge_summary(Tables(spark, data_dir))
+
+
+SESSION_CHARGE_SUMMARY_SQL = f"""
+WITH {_LINES_SQL.strip()}
+SELECT session_id, COUNT(*) AS lines, COUNT(DISTINCT trim(iccid)) AS sims,
+       CAST(COALESCE(SUM(charge_amount), 0) AS DECIMAL(38,4)) AS total_charge,
+       CAST(COALESCE(SUM(base_charge_amount), 0) AS DECIMAL(38,4)) AS total_base_charge,
+       CAST(COALESCE(SUM(overage_charge_amount), 0) AS DECIMAL(38,4)) AS total_overage,
+       COUNT(*) FILTER (WHERE is_processed IS TRUE) AS processed_lines,
+       COUNT(*) FILTER (WHERE has_errors IS TRUE) AS error_lines
+FROM lines GROUP BY session_id
+"""

@@ -8,6 +8,8 @@ from .conftest import assert_same
 CASES = [
     (opt.run_charge_line_detail, opt.CHARGE_LINE_DETAIL_SQL),
     (opt.run_push_charges_by_session, opt.PUSH_CHARGES_BY_SESSION_SQL),
+    (opt.run_customer_charge_ranking, opt.CUSTOMER_CHARGE_RANKING_SQL),
+    (opt.run_session_charge_summary, opt.SESSION_CHARGE_SUMMARY_SQL),
 ]
 
 
