@@ -16,16 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 1 << 16
+DEFAULT_BLOCK_BITS = 16
 
 
 def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
-                      descending: Sequence[bool] | None = None, block: int = DEFAULT_BLOCK) -> DataFrame:
+                      descending: Sequence[bool] | None = None, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
     """Add ``name`` = position of the row within ``keys`` ordered by ``order``.
 
     The last ``order`` column must be integral and make the order unique within
     a group (an id). ``descending`` flags each ``order`` column (default all
     ascending); nulls in ordering columns sort first ascending, last descending.
+    Each block spans ``2^block_bits`` values of the last ordering column.
     """
     descending = list(descending or [False] * len(order))
     sort_cols: list[Column] = []
@@ -33,7 +34,9 @@ def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         sort_cols.append(F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first())
     last = F.col(order[-1]).cast("long")
     signed_last = -last if descending[-1] else last
-    blk = F.floor(signed_last / F.lit(block)).alias("_blk")
+    # Blocks of 2^block_bits consecutive key values; the arithmetic shift is an
+    # exact floor division for every long, negative ones included.
+    blk = F.shiftright(signed_last, block_bits).alias("_blk")
     prefix = list(order[:-1])
     prefix_sort = sort_cols[:-1]
     blk_sort = [F.col("_blk").asc()]

@@ -15,6 +15,7 @@ import datetime as dt
 import os
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -390,21 +391,36 @@ def run_usage_upsert_dedup(spark: SparkSession, data_dir: str, root: str | None
 USAGE_UPSERT_DEDUP_SQL = "SELECT DISTINCT * FROM device_usage"
 
 
-def usage_validation(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantine)``: valid records once per id; the rest with a reason."""
+def checked_usage(usage: DataFrame) -> DataFrame:
+    """Usage records once per id with ``reason`` (null when valid, else why it is quarantined)."""
     has_device = F.col("m2m_device_id").isNotNull() | F.col("mobility_device_id").isNotNull()
     reason = (F.when(~has_device, "no_device").when(F.col("usage_date").isNull(), "no_usage_date")
               .when(F.col("data_usage") < 0, "negative_usage"))
-    checked = usage.dropDuplicates(["id"]).withColumn("reason", reason)
+    return usage.dropDuplicates(["id"]).withColumn("reason", reason)
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
 
+def usage_validation(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)``: valid records once per id; the rest with a reason."""
+    return split_checked(checked_usage(usage))
+
+
 def run_usage_ingest_validate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land valid usage by id and quarantine the rest; replays change neither table."""
     store, _, _ = _store(spark, root, "usage_ingest_validate")
-    valid, bad = usage_validation(Tables(spark, data_dir).device_usage)
-    store.upsert("usage_quarantine", bad, ["id"])
-    store.upsert("device_usage", valid, ["id"])
+    usage = Tables(spark, data_dir).device_usage
+    # Both outputs come from one de-duplicated pass, kept (memory, then disk) for the second write;
+    # a lost block is recomputed from the source.
+    checked = checked_usage(usage).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, bad = split_checked(checked)
+        store.upsert("usage_quarantine", bad, ["id"])
+        store.upsert("device_usage", valid, ["id"])
+    finally:
+        checked.unpersist()
     return store.read("device_usage")
 
 
