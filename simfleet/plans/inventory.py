@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
@@ -328,17 +328,14 @@ def paged_devices(t: Tables, page: int = 2, size: int = 50) -> DataFrame:
                           F.col("device_id").desc())
     top = ordered.limit((page + 1) * size).offset(page * size)
     total = dev.select(F.count(F.lit(1))).scalar()
-    numbered = top.withColumn("row_no", F.lit(page * size) + F.row_number().over(
-        _page_window()))
+    # The window sees only the page's rows (at most ``size``).
+    page_order = Window.orderBy(F.col("created_date").desc_nulls_last(), F.col("family").asc(),
+                                F.col("device_id").desc())
+    numbered = top.withColumn("row_no", F.lit(page * size) + F.row_number().over(page_order))
     return numbered.select(F.col("row_no").cast("bigint"), "family", "device_id", "iccid",
                            total.alias("total"))
 
 
-def _page_window():
-    from pyspark.sql import Window
-    return Window.orderBy(F.col("created_date").desc_nulls_last(), F.col("family").asc(), F.col("device_id").desc())
-
-
 def run_paged_device_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return paged_devices(Tables(spark, data_dir))
 

@@ -9,7 +9,7 @@ Byte sums are kept as ``decimal(38,0)`` so pool totals never overflow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio, to_units
@@ -141,7 +141,7 @@ def top_pools(t: Tables, n: int = 12) -> DataFrame:
                                                        F.col("pool_allocation_mb")))
     order = [F.col("usage_percent").desc(), F.col("customer_rate_pool_id").asc(), F.col("service_provider_id").asc()]
     top = pools.orderBy(*order).limit(n)
-    from pyspark.sql import Window
+    # The window sees only the n rows of the top-k.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "customer_rate_pool_id", "service_provider_id", "usage_percent")
 

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.changes import merge
-from ..plans.change_feed import KEYS, feed_state, final_copy
+from ..plans.change_feed import COPY_COLUMNS, KEYS, feed_state, final_copy
 from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from .sources import run_until_caught_up, stream_folder, stream_table
 
@@ -42,16 +42,11 @@ def start(spark: SparkSession, lines: DataFrame, root: str):
 
 
 def current_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The written copy per index, columns in copy order."""
     copy = TableStore(spark, root).read("copy")
     if copy is None:
         raise RuntimeError("the change feed has not been applied yet")
-    return copy.select("index_name", *[c for c in copy.columns if c != "index_name"]) \
-               .select(*final_copy_columns())
-
-
-def final_copy_columns() -> list[str]:
-    from ..plans.change_feed import COPY_COLUMNS
-    return COPY_COLUMNS
+    return copy.select(*COPY_COLUMNS)
 
 
 def run_change_feed_stream_apply(spark: SparkSession, data_dir: str, root: str | None = None,
