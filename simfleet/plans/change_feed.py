@@ -16,6 +16,7 @@ from ..sources.tables import Tables
 KEYS = ["index_name", "id"]
 POSITION = ["object_key", "line_no"]
 COPY_COLUMNS = ["index_name", "id", *PAYLOAD]
+COPY_SCHEMA = "index_name STRING, " + ", ".join(f"{n} {t.upper()}" for n, t in TYPED_FIELDS)
 
 
 def run_change_feed_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.changes import merge
-from ..plans.change_feed import COPY_COLUMNS, KEYS, feed_state, final_copy
+from ..plans.change_feed import COPY_COLUMNS, COPY_SCHEMA, KEYS, feed_state, final_copy
 from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from .sources import run_until_caught_up, stream_folder, stream_table
 
@@ -27,8 +27,10 @@ def apply_batch(store: TableStore, batch: DataFrame) -> None:
 
 
 def write_copy(store: TableStore) -> None:
-    """Write the copy per index from the current state."""
-    store.write("copy", final_copy(store.read("feed_state")), partition_by=["index_name"])
+    """Write the copy per index from the current state (empty before any change arrived)."""
+    state = store.read("feed_state")
+    copy = store.spark.createDataFrame([], COPY_SCHEMA) if state is None else final_copy(state)
+    store.write("copy", copy, partition_by=["index_name"])
 
 
 def start(spark: SparkSession, lines: DataFrame, root: str):
@@ -43,7 +45,7 @@ def start(spark: SparkSession, lines: DataFrame, root: str):
 
 def current_copy(spark: SparkSession, root: str) -> DataFrame:
     """The written copy per index, columns in copy order."""
-    copy = TableStore(spark, root).read("copy")
+    copy = TableStore(spark, root).read("copy", COPY_SCHEMA)
     if copy is None:
         raise RuntimeError("the change feed has not been applied yet")
     return copy.select(*COPY_COLUMNS)
