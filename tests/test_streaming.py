@@ -154,3 +154,32 @@ def test_derived_inventory_follows_customer_and_plan_changes(spark, small_dir, t
     assert got[(some["family"], some["device_id"])]["customer_name"] == "Renamed Customer"
     assert got[(plan_code_row["family"], plan_code_row["device_id"])]["rate_plan_code"] == "NEW-CODE"
     assert len(got) == len(inv_rows)
+
+
+def test_incremental_copy_stream_keeps_newest(spark, odd_dir, tmp_path):
+    from simfleet.streaming import copy as scopy
+    import pyarrow as pa
+    data = tmp_path / "data"
+    data.mkdir()
+    shutil.copy(os.path.join(odd_dir, "m2m_device.parquet"), data / "m2m_device.parquet")
+    root = str(tmp_path / "copy")
+    first = scopy.run_incremental_copy_stream(spark, str(data), root=root)
+    n = first.count()
+    table = pq.read_table(data / "m2m_device.parquet")
+    row = table.slice(0, 1)
+    # an older version of one row arrives late, made up for the test
+    old = row.set_column(row.schema.get_field_index("iccid"), "iccid", pa.array(["OLDER"]))
+    old = old.set_column(old.schema.get_field_index("modified_date"), "modified_date",
+                         pa.array([None], type=row.schema.field("modified_date").type))
+    old = old.set_column(old.schema.get_field_index("created_date"), "created_date",
+                         pa.array([dt_min()], type=row.schema.field("created_date").type))
+    pq.write_table(old, data / "m2m_device-late.parquet")
+    out = scopy.run_incremental_copy_stream(spark, str(data), root=root)
+    assert out.count() == n
+    key = row.column("id")[0].as_py()
+    assert out.where(f"id = {key}").collect()[0]["iccid"] != "OLDER"
+
+
+def dt_min():
+    import datetime as dt
+    return dt.datetime(1990, 1, 1)
