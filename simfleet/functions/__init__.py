@@ -1,0 +1 @@
+"""Column expressions: megabyte rule, billing periods, time zones, exact decimals, filters, rules, text."""

@@ -1,0 +1 @@
+"""Writing results: versioned parquet tables with atomic commits and keyed merges, job marks, CSV."""
