@@ -56,17 +56,20 @@ def with_device_key(df: DataFrame, m2m_col: str, mobility_col: str) -> DataFrame
     })
 
 
-def distinct_usage(usage: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def distinct_usage(usage: DataFrame, columns: Sequence[str] = (), unique: bool = False) -> DataFrame:
     """Usage records once per id, with ``family`` and ``device_id``.
 
     Re-delivered records are whole-row copies with the same id, so keeping one
     row per id over the needed columns is exact. The de-duplication shuffles by
     id, which spreads evenly even when one device sends a large share of the
-    records. Rows attributed to neither family are dropped.
+    records; ``unique=True`` (input already one row per id) skips it. Rows
+    attributed to neither family are dropped.
     """
     needed = ["id", "m2m_device_id", "mobility_device_id", *[c for c in columns if c not in
                                                              ("id", "m2m_device_id", "mobility_device_id")]]
-    rows = usage.select(*needed).dropDuplicates(["id"])
+    rows = usage.select(*needed)
+    if not unique:
+        rows = rows.dropDuplicates(["id"])
     rows = with_device_key(rows, "m2m_device_id", "mobility_device_id")
     return rows.where(F.col("family").isNotNull())
 

@@ -245,7 +245,7 @@ def month_plan_view(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     whole history in one task.
     """
     now = parse_ts(as_of)
-    rows = distinct_usage(t.device_usage, ["usage_date"]).where(F.col("usage_date").isNotNull())
+    rows = distinct_usage(t.device_usage, ["usage_date"], t.usage_unique).where(F.col("usage_date").isNotNull())
     months = rows.select("family", "device_id", F.trunc(F.to_date("usage_date"), "month").alias("m")).distinct()
     dev = devices(t.m2m_device, t.mobility_device, ["customer_rate_plan_id"])
     months = months.join(dev, ["family", "device_id"], "inner")

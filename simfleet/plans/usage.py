@@ -57,7 +57,7 @@ def _device_integration(t: Tables) -> DataFrame:
 
 def usage_megabytes(t: Tables) -> DataFrame:
     """Each usage record's bytes in megabytes by its device's carrier rule."""
-    rows = distinct_usage(t.device_usage, ["data_usage"])
+    rows = distinct_usage(t.device_usage, ["data_usage"], t.usage_unique)
     lookup = _device_integration(t).select("family", "device_id", "integration_id")
     out = rows.join(lookup, ["family", "device_id"], "left")
     return out.select("id", "family", "device_id", "data_usage",
@@ -83,7 +83,7 @@ WHERE u.family IS NOT NULL
 
 def usage_trend_by_month(t: Tables) -> DataFrame:
     """Per billing account and month: total bytes, devices with usage, average."""
-    rows = distinct_usage(t.device_usage, ["data_usage", "usage_date"]).where(F.col("usage_date").isNotNull())
+    rows = distinct_usage(t.device_usage, ["data_usage", "usage_date"], t.usage_unique).where(F.col("usage_date").isNotNull())
     per_device = (rows.groupBy("family", "device_id",
                                F.year("usage_date").alias("bill_year"),
                                F.month("usage_date").alias("bill_month"))
@@ -120,7 +120,7 @@ GROUP BY 1, 2, 3
 
 def monthly_history(t: Tables) -> DataFrame:
     """One history row per device and calendar month of usage."""
-    rows = distinct_usage(t.device_usage, ["data_usage", "sms_usage", "usage_date"]) \
+    rows = distinct_usage(t.device_usage, ["data_usage", "sms_usage", "usage_date"], t.usage_unique) \
         .where(F.col("usage_date").isNotNull())
     return (rows.groupBy("family", "device_id",
                          F.year("usage_date").alias("bill_year"),
@@ -197,9 +197,9 @@ def usage_by_line(t: Tables, month: str = "2024-11") -> DataFrame:
     year, mon = (int(x) for x in month.split("-")[:2])
     start = dt.datetime(year, mon, 1)
     end = dt.datetime(year + (mon == 12), mon % 12 + 1, 1)
-    rows = (distinct_usage(t.device_usage.where((F.col("usage_date") >= ts_ntz(start))
-                                                & (F.col("usage_date") < ts_ntz(end))),
-                           ["data_usage"]))
+    rows = distinct_usage(t.device_usage.where((F.col("usage_date") >= ts_ntz(start))
+                                               & (F.col("usage_date") < ts_ntz(end))),
+                          ["data_usage"], t.usage_unique)
     per_device = rows.groupBy("family", "device_id").agg(
         F.sum(F.coalesce("data_usage", F.lit(0))).cast("bigint").alias("usage_bytes"))
     dev = _device_lines(t)
@@ -289,7 +289,7 @@ def cycle_usage(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     when = parse_ts(as_of)
     lo, hi = when - dt.timedelta(days=62), when + dt.timedelta(days=32)
     usage = t.device_usage.where((F.col("usage_date") >= ts_ntz(lo)) & (F.col("usage_date") < ts_ntz(hi)))
-    rows = distinct_usage(usage, ["data_usage", "usage_date"])
+    rows = distinct_usage(usage, ["data_usage", "usage_date"], t.usage_unique)
     hourly = rows.groupBy("family", "device_id", hour_of(F.col("usage_date")).alias("hour")) \
         .agg(F.sum(F.coalesce("data_usage", F.lit(0))).alias("bytes"))
     dev = devices(t.m2m_device, t.mobility_device, ["customer_id", "service_provider_id"]) \

@@ -99,11 +99,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, d).m2m_device``."""
+    """Lazy access to the tables of one data folder: ``Tables(spark, d).m2m_device``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``usage_unique=True`` declares that ``device_usage`` already holds one row
+    per id (for example the table landed by the usage landing jobs), so views
+    skip their de-duplication shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, usage_unique: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.usage_unique = usage_unique
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -118,7 +124,7 @@ class Tables:
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A view of the same folder in which the given tables are replaced by frames."""
-        other = Tables(self.spark, self.data_dir)
+        other = Tables(self.spark, self.data_dir, self.usage_unique)
         other._cache.update(self._cache)
         other._cache.update(frames)
         return other

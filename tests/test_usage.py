@@ -82,3 +82,19 @@ def test_usage_scan_prunes_columns(spark, small_dir):
 
 def test_ts_literal_is_ntz(spark):
     assert dict(spark.range(1).select(ts_ntz("2024-01-01 00:00:00").alias("t")).dtypes)["t"] == "timestamp_ntz"
+
+
+def test_unique_usage_skips_the_id_shuffle(spark, small_dir, tmp_path):
+    deduped = spark.read.parquet(f"{small_dir}/device_usage.parquet").distinct()
+    land = tmp_path / "landed"
+    land.mkdir()
+    import os
+    for f in os.listdir(small_dir):
+        if f != "device_usage.parquet":
+            os.symlink(os.path.join(small_dir, f), land / f)
+    deduped.write.parquet(str(land / "device_usage.parquet"))
+    t = Tables(spark, str(land), usage_unique=True)
+    fast = usage.usage_trend_by_month(t)
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" not in plan
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, usage.usage_trend_by_month(Tables(spark, small_dir)).collect()))
