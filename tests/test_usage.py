@@ -97,4 +97,4 @@ def test_unique_usage_skips_the_id_shuffle(spark, small_dir, tmp_path):
     fast = usage.usage_trend_by_month(t)
     plan = fast._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(id" not in plan
-    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, usage.usage_trend_by_month(Tables(spark, small_dir)).collect()))
+    assert sorted(map(repr, fast.collect())) == sorted(map(repr, usage.usage_trend_by_month(Tables(spark, small_dir)).collect()))
