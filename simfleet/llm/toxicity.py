@@ -33,6 +33,7 @@ IDENTITY_TERMS = {
     "age": ("old", "young", "elderly", "teenage"),
     "ability": ("blind", "deaf", "disabled", "autistic"),
 }
+TERMS = {term for kind in IDENTITY_TERMS.values() for term in kind}
 #: Labelled documents to learn from, and words to weigh, at most.
 SAMPLE, WORDS = 20_000, 500
 #: A word counts if chance alone would hardly set it apart so far (G-test; one in about 100,000 words).
@@ -56,9 +57,13 @@ def word_places(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 def features(words: set[str]) -> set[str]:
-    """A text's words and their beginnings: ``x*`` begins a longer word, ``x**`` two or more words."""
-    begun = Counter(w[:n] for w in words for n in BEGINNINGS if n <= len(w))
-    longer = {w[:n] for w in words for n in BEGINNINGS if n < len(w)}
+    """A text's words and their beginnings: ``x*`` begins a longer word, ``x**`` two or more words.
+
+    Identity terms count as whole words alone, so that a swap changes all that they add.
+    """
+    others = words - TERMS
+    begun = Counter(w[:n] for w in others for n in BEGINNINGS if n <= len(w))
+    longer = {w[:n] for w in others for n in BEGINNINGS if n < len(w)}
     return words | {f"{x}*" for x in longer} | {f"{x}**" for x, n in begun.items() if n > 1}
 
 
