@@ -119,11 +119,14 @@ def apply_moves(state: DataFrame, moves: DataFrame) -> DataFrame:
     return s.select(*POOL, "plan_id", "plan_mb", "base_rate", n.cast("bigint").alias("n"))
 
 
-def optimize_mix(pools: DataFrame, state: DataFrame, max_rounds: int = 200) -> tuple[DataFrame, int]:
-    """Improve every pool's mix until no single move helps; returns the final state and rounds run."""
+def optimize_mix(pools: DataFrame, state: DataFrame) -> tuple[DataFrame, int]:
+    """Improve every pool's mix until no single move helps; returns the final state and rounds run.
+
+    Each round lowers a cost, so the rounds end.
+    """
     state = state.checkpoint()
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         moves = best_moves(pools, state).checkpoint()
         if moves.isEmpty():
             break
@@ -144,13 +147,13 @@ def place_devices(members: DataFrame, state: DataFrame) -> DataFrame:
     return placed.select("family", "device_id", *POOL, "plan_id", "usage_mb")
 
 
-def optimize_pools(t: Tables, max_rounds: int = 200) -> DataFrame:
+def optimize_pools(t: Tables) -> DataFrame:
     members = pool_members(t)
     plans = candidate_plans(t)
     pools, state = initial_state(members, plans)
     pools = pools.checkpoint()
     start = pool_totals(pools, state).select(*POOL, F.col("cost").alias("start_cost"))
-    final, rounds = optimize_mix(pools, state, max_rounds)
+    final, rounds = optimize_mix(pools, state)
     end = pool_totals(pools, final).select(*POOL, F.col("cost").alias("pool_cost"))
     placed = place_devices(members, final).select("family", "device_id", "plan_id")
     # Every pooled device appears; pools whose carrier has no pooling plan get no plan and no cost.

@@ -85,7 +85,9 @@ def incremental_copy(spark: SparkSession, source: DataFrame, table: str, store:
         mark = {"id": mark_id, "time": t.isoformat(sep=" ") if t else None}
     else:
         store.upsert(table, selected, ["id"])
-        mark = new
+        # An edit to an old row must not move the mark back.
+        old = {"id": mark_id, "time": t.isoformat(sep=" ") if t else None}
+        mark = {k: max((v for v in (old[k], new[k]) if v is not None), default=None) for k in old}
     after = {"status": "done", "mark": mark, "rule": rule}
     state.save(job, after)
     return store.read(table, source.schema), after
@@ -134,7 +136,9 @@ def to_legacy(df: DataFrame, bool_cols: Sequence[str], time_cols: Sequence[str])
 
 def reverse_sync(spark: SparkSession, customers: DataFrame, store: TableStore, state: JobState,
                  mark: str = "2024-06-01 00:00:00") -> DataFrame:
-    """Merge customers edited after ``mark`` into the legacy copy by id (update or insert)."""
+    """Merge customers edited after the saved mark, at first ``mark``, into the legacy copy by id."""
+    mark = state.load("legacy_customer_sync").get("mark", mark)
+
     def legacy(df: DataFrame) -> DataFrame:
         return to_legacy(df, ["is_active"], ["created_date", "modified_date"])
 
@@ -365,7 +369,7 @@ def run_predicate_update(spark: SparkSession, data_dir: str, root: str | None =
     """Deactivate the m2m devices meeting the rule, write the new table version, report changes."""
     store, _, _ = _store(spark, root, "predicate_update")
     src = Tables(spark, data_dir).m2m_device
-    updated = predicate_update(src, {"is_active": False}, **DEFAULT_RULE, stamp=dt.datetime.now().replace(microsecond=0))
+    updated = predicate_update(src, {"is_active": False}, **DEFAULT_RULE, stamp=dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None))
     store.write("m2m_device", updated.drop("_changed"))
     return updated.select("id", "is_active", F.col("_changed").alias("changed"))
 

@@ -29,7 +29,7 @@ def bulk_load(spark: SparkSession, upload_path: str, store: TableStore, table: s
               now: dt.datetime | None = None) -> DataFrame:
     """Append the upload to ``table`` and return the appended rows."""
     target = store.read(table)
-    now = now or dt.datetime.now().replace(microsecond=0)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     rows = conform(read_upload(spark, upload_path), target.schema, defaults, user, now)
     top = target.agg(F.max("id")).collect()[0][0] or 0
     keyed = with_new_keys(rows, int(top), ["created_date"]).select(*target.columns)

@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +34,30 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> bool:
-    """Create a small text file; with ``overwrite=False`` fail (False) if it exists."""
+    """Create a small text file; with ``overwrite=False`` fail (False) if it exists.
+
+    The text is written under another name and renamed, so a reader finds all of
+    it or no file.
+    """
     fs, p = _fs(spark, path)
     if not overwrite and fs.exists(p):
         return False
-    out = fs.create(p, overwrite)
+    jvm = spark.sparkContext._jvm
+    part = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(part, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if overwrite else rename.NONE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(part), fs.makeQualified(p), how)
+    except Py4JJavaError:
+        fs.delete(part, False)
+        if overwrite or not fs.exists(p):
+            raise
+        return False
     return True
 
 

@@ -59,8 +59,8 @@ def coerce(c: Column, dtype: str) -> Column:
 
 
 def index_of(object_key: Column) -> Column:
-    """Index name: the third ``/``-separated part of the object key."""
-    return F.split(object_key, "/").getItem(2)
+    """Index name: the third ``/``-separated part of the object key, null in a shorter key."""
+    return F.get(F.split(object_key, "/"), F.lit(2))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``ok`` is false for lines that cannot be applied: unknown op letter or
     index, blank line, or an id that does not parse.
     """
-    raw = F.from_csv(F.col("line"), _RAW_SCHEMA, {"mode": "PERMISSIVE", "nullValue": "\u0000"})
+    raw = F.from_csv(F.col("line"), _RAW_SCHEMA, {"mode": "PERMISSIVE", "nullValue": "\u0000", "escape": '"'})
     df = lines.select("object_key", "line_no", "line", index_of(F.col("object_key")).alias("index_name"),
                       raw.alias("r"))
     typed = {name: F.lit(None).cast(dtype) for name, dtype in TYPED_FIELDS}

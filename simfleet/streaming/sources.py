@@ -12,11 +12,11 @@ from ..sources.tables import SCHEMAS
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``data_dir`` (``<name>.parquet`` or ``<name>/`` parts)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` of ``data_dir``: each ``<name>*.parquet``, a file or a folder of files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir}/{name}*.parquet")
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -9,13 +9,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.periods import instant_to_ntz, ntz_to_instant
 from ..operators.devices import with_device_key
 from ..operators.running import first_crossing
 from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from .sources import run_until_caught_up, stream_folder, stream_table
 
-LATENESS = "45 days"
 DAY_KEYS = ["family", "device_id", "day"]
 
 
@@ -32,36 +30,46 @@ def _attributed(stream: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ usage_window_stream
 
-def daily_usage_stream(stream: DataFrame) -> DataFrame:
-    """Per device and UTC day of ``usage_date``: bytes and record count, re-deliveries removed.
+def land_usage(spark: SparkSession, store_root: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append a batch to the landed usage; returns its rows and all landed records of its months.
 
-    The watermark accepts records up to 45 days behind the newest usage time
-    seen; it bounds both the de-duplication state (ids) and the open daily
-    windows, which are dropped from state once the watermark passes them.
+    A replayed batch only adds whole-row copies, which readers remove.
     """
-    # Watermarks need an instant type: the naive UTC time becomes its UTC instant.
-    rows = _attributed(stream).withColumn("event_time", ntz_to_instant(F.col("usage_date")))
-    rows = rows.withWatermark("event_time", LATENESS).dropDuplicates(["id", "event_time"])
-    daily = rows.groupBy("family", "device_id", F.window("event_time", "1 day").alias("w")).agg(
-        F.sum(F.coalesce("data_usage", F.lit(0))).cast("bigint").alias("data_usage_bytes"),
-        F.count(F.lit(1)).alias("records"))
-    day = F.to_date(instant_to_ntz(F.col("w.start")))
-    return daily.select("family", "device_id", day.alias("day"), "data_usage_bytes", "records")
+    rows = _attributed(batch).withColumns({"bill_year": F.year("usage_date"), "bill_month": F.month("usage_date")})
+    landed_path = os.path.join(store_root, "landed_usage")
+    rows.write.mode("append").partitionBy("bill_year", "bill_month").parquet(landed_path)
+    months = [(r["bill_year"], r["bill_month"]) for r in rows.select("bill_year", "bill_month").distinct().collect()]
+    cond = F.lit(False)
+    for y, m in months:
+        cond = cond | (F.col("bill_year") == y) & (F.col("bill_month") == m)
+    return rows, spark.read.schema(rows.schema).parquet(landed_path).where(cond)
+
+
+def daily_batch(spark: SparkSession, store_root: str, batch: DataFrame) -> None:
+    """Land a batch, then total the device-days that it touches from all their records.
+
+    So a record counts however late it comes, and in whatever order files arrive.
+    """
+    rows, landed = land_usage(spark, store_root, batch)
+    day = F.to_date("usage_date").alias("day")
+    touched = rows.select("family", "device_id", day).distinct()
+    daily = (landed.withColumn("day", F.to_date("usage_date")).join(touched, DAY_KEYS, "left_semi").distinct()
+             .groupBy(*DAY_KEYS).agg(F.sum(F.coalesce("data_usage", F.lit(0))).cast("bigint").alias("data_usage_bytes"),
+                                     F.count(F.lit(1)).alias("records")))
+    TableStore(spark, store_root, buckets=DEFAULT_BUCKETS).upsert("daily_usage", daily, DAY_KEYS)
 
 
 def run_usage_window_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                            source_folder: str | None = None, max_files: int | None = 1) -> DataFrame:
-    """Stream usage into daily totals; updated windows are merged into a table keyed by device and day."""
+                            source_folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream usage into totals per device and UTC day, re-deliveries removed."""
     from ..session import work_dir
     root = root or work_dir(spark, "usage_window_stream")
-    store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
-    daily = daily_usage_stream(_usage_stream(spark, data_dir, source_folder, max_files))
-    q = (daily.writeStream.outputMode("update")
-         .foreachBatch(lambda df, _e: store.upsert("daily_usage", df, DAY_KEYS))
+    q = (_usage_stream(spark, data_dir, source_folder, max_files).writeStream
+         .foreachBatch(lambda df, _e: daily_batch(spark, root, df))
          .option("checkpointLocation", os.path.join(root, "_checkpoint"))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    return store.read("daily_usage")
+    return TableStore(spark, root, buckets=DEFAULT_BUCKETS).read("daily_usage")
 
 
 # ------------------------------------------------------- usage_rule_alerts_stream
@@ -84,18 +92,8 @@ def alert_batch(spark: SparkSession, store_root: str, batch: DataFrame, threshol
     failure is harmless. Recomputing touched months from all their landed
     records keeps the crossing exact when records arrive late or out of order.
     """
-    rows = _attributed(batch).withColumns({"bill_year": F.year("usage_date"), "bill_month": F.month("usage_date")})
-    landed_path = os.path.join(store_root, "landed_usage")
-    rows.write.mode("append").partitionBy("bill_year", "bill_month").parquet(landed_path)
+    rows, landed = land_usage(spark, store_root, batch)
     touched = rows.select(*ALERT_KEYS).distinct()
-    months = [(r["bill_year"], r["bill_month"]) for r in rows.select("bill_year", "bill_month").distinct().collect()]
-    landed = spark.read.schema(rows.schema).parquet(landed_path)
-    if months:
-        cond = None
-        for y, m in months:
-            c = (F.col("bill_year") == y) & (F.col("bill_month") == m)
-            cond = c if cond is None else cond | c
-        landed = landed.where(cond)
     TableStore(spark, store_root, buckets=DEFAULT_BUCKETS).upsert("alerts", alerts_for(landed, touched, threshold), ALERT_KEYS)
 
 

@@ -128,7 +128,7 @@ def test_derived_inventory_follows_customer_and_plan_changes(spark, small_dir, t
     data = tmp_path / "data"
     data.mkdir()
     for f in os.listdir(small_dir):
-        shutil.copy(os.path.join(small_dir, f), data / f)
+        shutil.copyfile(os.path.join(small_dir, f), data / f)
     root = str(tmp_path / "inv")
     sinv.run_derived_inventory_stream(spark, str(data), root=root)
     cust = pq.read_table(data / "tenant_customer.parquet")
@@ -161,7 +161,7 @@ def test_incremental_copy_stream_keeps_newest(spark, odd_dir, tmp_path):
     import pyarrow as pa
     data = tmp_path / "data"
     data.mkdir()
-    shutil.copy(os.path.join(odd_dir, "m2m_device.parquet"), data / "m2m_device.parquet")
+    shutil.copyfile(os.path.join(odd_dir, "m2m_device.parquet"), data / "m2m_device.parquet")
     root = str(tmp_path / "copy")
     first = scopy.run_incremental_copy_stream(spark, str(data), root=root)
     n = first.count()
@@ -183,3 +183,15 @@ def test_incremental_copy_stream_keeps_newest(spark, odd_dir, tmp_path):
 def dt_min():
     import datetime as dt
     return dt.datetime(1990, 1, 1)
+
+
+def test_usage_stream_reads_folders_in_any_order_without_loss(spark, small_dir, tmp_path):
+    table = pq.read_table(os.path.join(small_dir, "device_usage.parquet"))
+    folder = tmp_path / "data" / "device_usage.parquet"
+    folder.mkdir(parents=True)
+    step = table.num_rows // 5 + 1
+    for part in (3, 0, 4, 2, 1):
+        pq.write_table(table.slice(part * step, step), folder / f"part-{part}.parquet")
+    split = sus.run_usage_window_stream(spark, str(tmp_path / "data"), root=str(tmp_path / "a"), max_files=2)
+    whole = sus.run_usage_window_stream(spark, small_dir, root=str(tmp_path / "b"))
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
