@@ -161,9 +161,10 @@ def link_pool(pool: DataFrame, links: DataFrame | None, labels: DataFrame | None
         now = pool.where((F.col("number") > done) & (F.col("number") <= upto))
         now = labelled(labelled(now, "a", labels, "in_a"), "b", labels, "in_b").where("in_a <> in_b")
         found = staged(confirmed(now.select("a", "b"), texts, words_each, percent), "near-links")
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
         done, upto = upto, upto * 8 if upto > 1 else 9
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = components(links)
     return links, labels
 
 
