@@ -8,8 +8,9 @@
    others. Pairs whose estimated similarity is near the threshold or above are
    confirmed on the full sets, the likeliest of each class first, and linked.
 4. Where a bucket still holds more than one component, every class outside its
-   main component is compared with all others, in blocks. So no pair of a bucket
-   is left out, and a large group of copies costs no more than its rows.
+   main component is compared with all others, in blocks, on a sketch of 1024
+   registers. So no pair of a bucket is left out, and a large group of copies
+   costs no more than its rows.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ REGISTERS, BAND = 128, 4
 COLLISIONS = 1.8e-4
 #: How far an estimate may lie under the threshold: four standard deviations at a similarity of 0.8.
 SLACK = 0.14
+#: Registers of the sketch that decides which pairs of large buckets are worth a look at their texts.
+FINE = 1024
 #: Classes that are compared with one another in one step.
 BLOCK = 512
 #: The registers from which an empty one takes its value: the first in its row that isn't empty.
@@ -71,26 +74,43 @@ def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
     return out
 
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """The registers of a sorted, non-empty set of hashes."""
-    smallest = np.zeros(REGISTERS, dtype=np.uint64)
-    used = np.zeros(REGISTERS, dtype=bool)
-    register = (hashes % np.uint64(REGISTERS)).astype(np.int64)[::-1]
-    smallest[register] = (hashes // np.uint64(REGISTERS))[::-1]  # the last, and so the smallest, stays
-    used[register] = True
-    if not used.all():
-        smallest = smallest[LENDERS[np.arange(REGISTERS), used[LENDERS].argmax(axis=1)]]
+def fill(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` registers of a sorted set of hashes; 0 marks an empty one."""
+    filled = np.zeros(size, dtype=np.uint16)
     # A float's exponent counts the leading zeros, and its next ten bits follow them.
-    return ((smallest.astype(np.float64) + 1).view(np.uint64) >> np.uint64(42)).astype(np.uint16)
+    value = (((hashes // np.uint64(size)).astype(np.float64) + 1).view(np.uint64) >> np.uint64(42)).astype(np.uint16)
+    filled[(hashes % np.uint64(size)).astype(np.int64)[::-1]] = value[::-1]  # the last, and so the smallest, stays
+    return filled
+
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """The registers of a sorted, non-empty set of hashes, empty ones filled from others."""
+    filled = fill(hashes, REGISTERS)
+    used = filled > 0
+    return filled if used.all() else filled[LENDERS[np.arange(REGISTERS), used[LENDERS].argmax(axis=1)]]
 
-def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated Jaccard similarity from registers (last axis), without chance collisions."""
-    return ((a == b).mean(axis=-1) - COLLISIONS) / (1 - COLLISIONS)
 
+def similarity(same: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity from the equality of registers (last axis), without chance collisions."""
+    return (same.mean(axis=-1) - COLLISIONS) / (1 - COLLISIONS)
 
-def registers(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
+
+def may_reach(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated similarity from fine registers, and whether the true one may be ``threshold`` or more.
+
+    The room for error is four standard deviations of a draw without return: the
+    registers in use, out of as many shingles as usually fill so many. One
+    register more allows for sets of a few shingles.
+    """
+    used = ((a > 0) | (b > 0)).sum(axis=-1)
+    near = (((a == b) & (a > 0)).sum(axis=-1) / used - COLLISIONS) / (1 - COLLISIONS)
+    shingles = -FINE * np.log1p(-np.minimum(used, FINE - 0.5) / FINE)
+    room = 4 * np.sqrt(threshold * (1 - threshold) / used * (1 - used / np.maximum(shingles, used))) + 1 / used
+    return near, near >= threshold - room
+
+
+def registers(column: pa.Array, size: int = REGISTERS) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, size)
 
 
 def signatures(docs: DataFrame, words_each: int) -> DataFrame:
@@ -113,7 +133,7 @@ def estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = similarity(registers(batch.column("sketch_a")), registers(batch.column("sketch_b")))
+            near = similarity(registers(batch.column("sketch_a")) == registers(batch.column("sketch_b")))
             keep = pa.array(near >= least)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a").filter(keep), batch.column("b").filter(keep), pa.array(near).filter(keep)], names=["a", "b", "near"])
@@ -148,38 +168,58 @@ def labelled(rows: DataFrame, node: str, labels: DataFrame | None, name: str) ->
     return rows.join(of, node, "left").withColumn(name, F.coalesce("_label", node)).drop("_label")
 
 
-def link_pool(pool: DataFrame, links: DataFrame | None, labels: DataFrame | None, texts: DataFrame, words_each: int, percent: int):
-    """Confirm pairs until each either is a link or joins nothing new; returns all links and their components.
+def joined(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``labels`` after more ``links`` (a, b) between their components."""
+    ends = labelled(labelled(links, "a", labels, "in_a"), "b", labels, "in_b")
+    moved = components(ends.select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
+    if labels is None:
+        return moved
+    known = labelled(labels.withColumnRenamed("component", "was"), "was", moved, "component").select("node", "component")
+    return staged(known.unionByName(moved.join(labels, "node", "left_anti")), "near-labels")
 
-    Of each class the likeliest pair goes first, then eight times as many each
-    time; pairs within a component need no look.
+
+def link_pool(pool: DataFrame, labels: DataFrame | None, texts: DataFrame, words_each: int, percent: int) -> DataFrame | None:
+    """Components after every pair of ``pool`` (a, b, near) either is a link or would join nothing new.
+
+    The likeliest pair of each class goes first; of the others, only those
+    between components need a look.
     """
     number = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("near"), "a"))
-    pool, done, upto = staged(pool.withColumn("number", number), "near-pool"), 0, 1
-    most = pool.agg(F.max("number")).first()[0] or 0
-    while done < most:
-        now = pool.where((F.col("number") > done) & (F.col("number") <= upto))
-        now = labelled(labelled(now, "a", labels, "in_a"), "b", labels, "in_b").where("in_a <> in_b")
+    pool = staged(pool.withColumn("first", number == 1), "near-pool")
+    for turn in (F.col("first"), ~F.col("first")):
+        now = labelled(labelled(pool.where(turn), "a", labels, "in_a"), "b", labels, "in_b").where("in_a <> in_b")
         found = staged(confirmed(now.select("a", "b"), texts, words_each, percent), "near-links")
-        done, upto = upto, upto * 8 if upto > 1 else 9
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = components(links)
-    return links, labels
+            labels = joined(labels, found)
+    return labels
+
+
+def fine_sketches(texts: DataFrame, words_each: int) -> DataFrame:
+    """(class, fine) with the fine registers of each text."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fine = [fill(s, FINE).tobytes() for s in shingle_sets(batch.column("text"), words_each)]
+            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(fine, pa.binary())], names=["class", "fine"])
+
+    return texts.select("class", "text").mapInArrow(sign, "class BIGINT, fine BINARY")
 
 
-def remaining_pairs(rows: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+def remaining_pairs(rows: DataFrame, classes: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
     """(a, b, near) of likely pairs between components, from buckets that hold several.
 
-    ``rows`` has key, class and component. ``b`` lies outside the component that
-    most of the bucket's classes are in.
+    ``rows`` has key, band, class and component. ``b`` lies outside the component
+    that most of the bucket's classes are in. Each pair comes once, from the
+    first band that its classes share.
     """
     sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
     mains = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("parts"))
     mains = mains.where("parts > 1 AND all > 2").select(
         "key", F.col("main.component").alias("main"), F.ceil((F.col("all") - F.col("main.n")) / BLOCK).alias("minor_blocks"),
         F.ceil(F.col("main.n") / BLOCK).alias("main_blocks"))
-    rows = rows.join(mains, "key").withColumn("minor", F.col("component") != F.col("main"))
+    rows = staged(rows.join(mains, "key").withColumn("minor", F.col("component") != F.col("main")), "near-rest")
+    fine = fine_sketches(texts.join(rows.select("class").distinct(), "class", "left_semi"), words_each)
+    sketches = staged(fine.join(classes, "class"), "near-fine")
     block = F.when(F.col("minor"), F.pmod(F.xxhash64("class"), "minor_blocks")).otherwise(
         F.col("minor_blocks") + F.pmod(F.xxhash64("class"), "main_blocks"))
     rows = rows.withColumn("block", block)
@@ -187,7 +227,7 @@ def remaining_pairs(rows: DataFrame, classes: DataFrame, least: float) -> DataFr
     others = F.when(F.col("minor"), F.sequence(F.lit(0), F.col("minor_blocks") + F.col("main_blocks") - 1)).otherwise(
         F.sequence(F.lit(0), F.col("minor_blocks") - 1))
     units = rows.withColumn("other", F.explode(others)).select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit"), "class", "component", "minor")
+        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit"), "band", "class", "component", "minor")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -197,29 +237,32 @@ def remaining_pairs(rows: DataFrame, classes: DataFrame, least: float) -> DataFr
             unit = rows.column("unit").to_numpy()
             cuts = np.flatnonzero(np.diff(unit)) + 1
             if len(cuts):
-                yield from compare_units(rows.slice(0, cuts[-1]), np.concatenate([[0], cuts]), least)
+                yield from compare_units(rows.slice(0, cuts[-1]), np.concatenate([[0], cuts]), percent / 100)
                 held = rows.slice(cuts[-1]).to_batches()
         if held:
             rows = pa.Table.from_batches(held)
-            yield from compare_units(rows, np.array([0, rows.num_rows]), least)
+            yield from compare_units(rows, np.array([0, rows.num_rows]), percent / 100)
 
-    found = (units.join(classes.select("class", "sketch"), "class").repartition("unit").sortWithinPartitions("unit")
-             .mapInArrow(compare, "a BIGINT, b BIGINT, near DOUBLE"))
-    return found.groupBy("a", "b").agg(F.max("near").alias("near"))
+    return (units.join(sketches, "class").repartition("unit").sortWithinPartitions("unit")
+            .mapInArrow(compare, "a BIGINT, b BIGINT, near DOUBLE"))
 
 
-def compare_units(rows: pa.Table, cuts: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
+def compare_units(rows: pa.Table, cuts: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
     """Likely pairs between components within each run of rows."""
     rows = rows.combine_chunks()
-    known = registers(rows.column("sketch"))
-    ids, parts, minor = (rows.column(c).to_numpy() for c in ("class", "component", "minor"))
+    known, fine = registers(rows.column("sketch")), registers(rows.column("fine"), FINE)
+    ids, parts, minor, band = (rows.column(c).to_numpy() for c in ("class", "component", "minor", "band"))
     a, b, near = [], [], []
     for s, e in zip(cuts, cuts[1:]):
         for i in np.flatnonzero(minor[s:e]) + s:
-            score = similarity(known[i], known[s:e])
-            for j in np.flatnonzero((score >= least) & (parts[s:e] != parts[i]) & ~(minor[s:e] & (ids[s:e] > ids[i]))):
-                a.append(ids[s + j]), b.append(ids[i]), near.append(score[j])
-    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(near, pa.float64())], names=["a", "b", "near"])
+            other = np.flatnonzero((parts[s:e] != parts[i]) & ~(minor[s:e] & (ids[s:e] > ids[i]))) + s
+            same = known[other] == known[i]
+            first_band = same.reshape(-1, REGISTERS // BAND, BAND).all(axis=2).argmax(axis=1)
+            other = other[(similarity(same) >= threshold - SLACK) & (first_band == band[i])]
+            score, likely = may_reach(fine[other], fine[i], threshold)
+            a.append(ids[other[likely]]), b.append(np.full(likely.sum(), ids[i])), near.append(score[likely])
+    columns = [np.concatenate([np.empty(0, kind), *found]) for kind, found in ((np.int64, a), (np.int64, b), (np.float64, near))]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "near"])
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -238,18 +281,18 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
 
     width = 2 * BAND
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(REGISTERS // BAND)])
-    rows = classes.select("class", F.explode(bands).alias("key"))
+    rows = classes.select("class", F.posexplode(bands).alias("band", "key"))
     # The class that comes first after a scramble by the bucket's key: another one in each band.
     scrambled = F.col("class").bitwiseXOR(F.xxhash64("key"))
     buckets = rows.groupBy("key").agg(F.count("*").alias("n"), F.min(scrambled).alias("first")).where("n > 1")
-    rows = staged(rows.join(buckets, "key").select("key", "class", F.col("first").bitwiseXOR(F.xxhash64("key")).alias("leader")), "near-buckets")
+    rows = staged(rows.join(buckets, "key").select("key", "band", "class", F.col("first").bitwiseXOR(F.xxhash64("key")).alias("leader")), "near-buckets")
 
     texts = staged(docs.join(rows.select("class").distinct(), docs["doc_id"] == F.col("class")).select("class", "text").dropDuplicates(["class"]), "near-texts")
     least = percent / 100 - SLACK
     pairs = rows.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
-    links, labels = link_pool(estimated(pairs, classes, least), None, None, texts, words_each, percent)
-    rest = remaining_pairs(labelled(rows, "class", labels, "component"), classes, least)
-    links, labels = link_pool(rest, links, labels, texts, words_each, percent)
+    labels = link_pool(estimated(pairs, classes, least), None, texts, words_each, percent)
+    rest = remaining_pairs(labelled(rows, "class", labels, "component"), classes, texts, words_each, percent)
+    labels = link_pool(rest, labels, texts, words_each, percent)
 
     found = signed.join(labelled(sets, "class", labels, "component"), "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
