@@ -1,7 +1,8 @@
 """Licence scan: known licence sentences, and rules over their order.
 
-A text's sentences are brought to a plain form and looked up in a table of
-known licence sentences. The identifiers found, in text order, are matched
+A text is brought to a plain form in which sentence ends and line ends are
+marked, and searched for known licence sentences that begin and end at such
+marks. The identifiers found, in text order, are matched
 against rules; the rules that need most sentences come first and use theirs up,
 so a whole licence text isn't also reported as its parts.
 """
@@ -30,9 +31,16 @@ SENTENCES = {
     "apache-name": ("Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License");', "SPDX-License-Identifier: Apache-2.0"),
     "apache-use": ("you may not use this file except in compliance with the License.",),
     "apache-copy": ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "You may obtain a copy of the License at"),
-    "gpl3-name": ("This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"),
-    "gpl2-name": ("This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only"),
-    "gpl-later": ("either version 3 of the License, or (at your option) any later version.",),
+    "gpl3-name": ("This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only",
+                  "SPDX-License-Identifier: GPL-3.0"),
+    "gpl2-name": ("This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only",
+                  "SPDX-License-Identifier: GPL-2.0",
+                  "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    "gpl-later": ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                  "(at your option) any later version.", "either version 3 of the License, or (at your option) any later version.", "SPDX-License-Identifier: GPL-3.0-or-later",
+                  "SPDX-License-Identifier: GPL-3.0+"),
+    "gpl2-later": ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or "
+                   "(at your option) any later version.", "SPDX-License-Identifier: GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0+"),
     "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
@@ -51,6 +59,8 @@ RULES = (
     ("GPL-3.0-or-later", ("gpl3-name", "gpl-later")),
     ("GPL-3.0-or-later", ("gpl-later",)),
     ("GPL-3.0", ("gpl3-name",)),
+    ("GPL-2.0-or-later", ("gpl2-name", "gpl2-later")),
+    ("GPL-2.0-or-later", ("gpl2-later",)),
     ("GPL-2.0", ("gpl2-name",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
@@ -58,20 +68,41 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
     ("all-rights-reserved", ("reserved",)),
 )
-#: Every known sentence has one of these, so a text without them needs no look at its sentences.
-SIGNS = r"(?i)licen[cs]e|copyright|rights reserved|redistributi|any later version|public domain"
+#: Every known sentence has one of these, so a text without them needs no closer look.
+SIGNS = r"(?i)licen[cs]e|copyright|rights\W+reserved|redistributi|any\W+later\W+version|public\W+domain"
+#: Ends that only sentences with such an end of their own go across, and those that any sentence may go across.
+FULL_STOP, BREAK = r"(?<=[.!?])\s+|\n\s*\n", r"(?<=[:;])\s+|\n"
+#: What joins the licences of one SPDX tag.
+SPDX_JOIN = r"\s(?:OR|AND|WITH)\s(?<=SPDX-License-Identifier:[^\n]{1,200})"
 
 
 def plain(sentence: str) -> str:
-    """Lower case, with one space for anything but letters and digits."""
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    """Lower case, with one space for anything but letters and digits; a version's plus sign in words."""
+    return re.sub(r"[^a-z0-9]+", " ", re.sub(r"(?<=\d)\+", " or later", sentence.lower())).strip()
 
 
-def sentence_ids(text: Column, boundary: str) -> Column:
+def marked(text: Column) -> Column:
+    """The plain form with F for each full stop and B for each break; all other letters are small."""
+    text = F.lower(F.regexp_replace(text, SPDX_JOIN, "\nSPDX-License-Identifier: "))
+    for pattern, mark in ((r"(?<=\d)\+", " or later"), (FULL_STOP, " F "), (BREAK, " B "), ("[^a-z0-9FB]+", " ")):
+        text = F.regexp_replace(text, pattern, mark)
+    return F.concat(F.lit("B "), F.trim(text), F.lit(" B"))
+
+
+def sentence_pattern(sentence: str) -> str:
+    """Matches the marked form of a sentence, wherever its lines are broken."""
+    parts = [plain(part).replace(" ", "(?: B)*+ ") for part in re.split(FULL_STOP, sentence)]
+    return "(?: [FB])*+ ".join(p for p in parts if p)
+
+
+def sentence_ids(text: Column) -> Column:
     """The identifiers of known sentences, in text order."""
-    known = F.create_map(*[F.lit(x) for k, sentences in SENTENCES.items() for s in dict.fromkeys(map(plain, sentences)) for x in (s, k)])
-    sentences = F.filter(F.split(text, boundary), lambda s: s.rlike(SIGNS))
-    return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))), lambda k: k.isNotNull())
+    known = {plain(s): (k, s) for k, sentences in SENTENCES.items() for s in sentences}
+    ids = F.create_map(*[F.lit(x) for p, (k, _) in known.items() for x in (p, k)])
+    # Where one sentence begins with another, the longer one is tried first.
+    patterns = "|".join(sentence_pattern(known[p][1]) for p in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(marked(text), F.lit(f"[FB] ({patterns})(?= [FB])"), F.lit(1))
+    return F.transform(found, lambda s: F.try_element_at(ids, F.regexp_replace(s, " [FB]", "")))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -80,13 +111,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     ``licences`` has the names of all rules that match, in the rules' order, each
     once; ``sentences`` the identifiers found, in text order. Both are empty for a
     null text and one without a known sentence. Sentences may be wrapped over
-    lines or stand on lines of their own, whichever finds more.
+    lines or stand on lines of their own, also both in one text.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    ends = r"(?<=[.;:!?])\s+"
-    found = docs.select("doc_id", F.when(text.rlike(SIGNS), F.array(sentence_ids(text, rf"{ends}|\n\s*\n"), sentence_ids(text, rf"{ends}|\n+"))).alias("both"))
-    wrapped, lined = F.col("both")[0], F.col("both")[1]
-    found = found.select("doc_id", F.when(F.size(lined) > F.size(wrapped), lined).otherwise(wrapped).alias("sentences"))
+    found = docs.select("doc_id", F.when(text.rlike(SIGNS), sentence_ids(text)).alias("sentences"))
     found = found.withColumn("sentences", F.coalesce("sentences", F.array().cast("array<string>")))
     rest, names = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")), []
     for name, sequence in RULES:

@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -210,6 +211,23 @@ def test_licences_by_sentence_rules(spark):
     assert all(re.search(licences.SIGNS, s) for k in licences.SENTENCES.values() for s in k if "MIT License" in s or "Licen" in s)
 
 
+def test_every_licence_sentence_is_found_where_it_usually_stands(spark):
+    listed = [(k, s) for k, sentences in licences.SENTENCES.items() for s in sentences]
+    wrapped = ["/*\n * This program is free software: " + textwrap.fill(s, 60).replace("\n", "\n * ") + "\n */\nint x;" for _, s in listed]
+    texts = [f"# {s}\nimport os\n" for _, s in listed] + wrapped
+    found = [r["sentences"] for r in licences.scan_licences(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [[k] for k, _ in listed] * 2
+
+
+def test_licences_of_source_files(spark):
+    gpl = ("This program is free software%s you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation%s either version %d of the License, or\n(at your option) any later version.\n")
+    texts = ["// SPDX-License-Identifier: Apache-2.0\n", "/* SPDX-License-Identifier: (GPL-2.0+ OR MIT) */", gpl % (":", ",", 3), gpl % (";", ";", 2),
+             "# This isn't under the MIT License at all"]
+    found = [r["licences"] for r in licences.scan_licences(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [["Apache-2.0"], ["MIT", "GPL-2.0-or-later"], ["GPL-3.0-or-later"], ["GPL-2.0-or-later"], []]
+
+
 def test_shared_runs_share_a_fingerprint(spark, odd_texts):
     run = " ".join(f"r{i}" for i in range(fingerprints.GRAM + fingerprints.WINDOW - 1))
     texts = [*odd_texts, prose(8, 40) + " " + run + " " + prose(9, 30), run, prose(10, 3) + " " + run]
