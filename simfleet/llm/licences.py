@@ -27,8 +27,12 @@ SENTENCES = {
     "bsd-source": ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",),
     "bsd-binary": ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
                    "materials provided with the distribution.",),
-    "bsd-name": ("Licensed under the BSD License.", "SPDX-License-Identifier: BSD-3-Clause"),
-    "apache-name": ("Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License");', "SPDX-License-Identifier: Apache-2.0"),
+    "bsd-endorse": ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior "
+                    "written permission.",),
+    "bsd-name": ("Licensed under the BSD License.", "BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"),
+    "bsd2-name": ("BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
+    "apache-name": ("Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License");', "Apache License Version 2.0, January 2004",
+                    'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License");', "SPDX-License-Identifier: Apache-2.0"),
     "apache-use": ("you may not use this file except in compliance with the License.",),
     "apache-copy": ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "You may obtain a copy of the License at"),
     "gpl3-name": ("This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only",
@@ -41,6 +45,26 @@ SENTENCES = {
                   "SPDX-License-Identifier: GPL-3.0+"),
     "gpl2-later": ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or "
                    "(at your option) any later version.", "SPDX-License-Identifier: GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0+"),
+    "gpl3-text": ("GNU General Public License Version 3, 29 June 2007",),
+    "gpl2-text": ("GNU General Public License Version 2, June 1991",),
+    "lgpl3-later": ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                    "License, or (at your option) any later version.", "SPDX-License-Identifier: LGPL-3.0-or-later", "SPDX-License-Identifier: LGPL-3.0+"),
+    "lgpl3-name": ("GNU Lesser General Public License Version 3, 29 June 2007", "Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-only",
+                   "SPDX-License-Identifier: LGPL-3.0"),
+    "lgpl21-later": ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                     "License, or (at your option) any later version.", "SPDX-License-Identifier: LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-2.1+"),
+    "lgpl21-name": ("GNU Lesser General Public License Version 2.1, February 1999", "Licensed under the GNU Lesser General Public License, version 2.1.",
+                    "SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1"),
+    "agpl3-later": ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                    "License, or (at your option) any later version.", "SPDX-License-Identifier: AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0+"),
+    "agpl3-name": ("GNU Affero General Public License Version 3, 19 November 2007", "Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-only",
+                   "SPDX-License-Identifier: AGPL-3.0"),
+    "mpl2": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0", "Licensed under the Mozilla Public License, version 2.0.",
+             "SPDX-License-Identifier: MPL-2.0"),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission "
+            "notice appear in all copies.", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright "
+            "notice and this permission notice appear in all copies.", "ISC License", "Licensed under the ISC License.", "SPDX-License-Identifier: ISC"),
+    "unlicense": ("This is free and unencumbered software released into the public domain.", "Licensed under the Unlicense.", "SPDX-License-Identifier: Unlicense"),
     "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
@@ -49,19 +73,38 @@ SENTENCES = {
 }
 #: Licences by the sentences that must follow one another, the most demanding first.
 RULES = (
+    ("BSD-3-Clause", ("bsd-name", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-name", "apache-use", "apache-copy")),
     ("MIT", ("mit-name", "mit-grant", "mit-notice")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-name",)),
     ("BSD-3-Clause", ("bsd-name",)),
+    ("BSD-2-Clause", ("bsd2-name",)),
     ("Apache-2.0", ("apache-name",)),
+    # A whole licence text ends with the notice to put into files, which isn't a statement of its own.
+    ("GPL-3.0", ("gpl3-text", "gpl-later")),
+    ("GPL-2.0", ("gpl2-text", "gpl2-later")),
+    ("GPL-3.0", ("gpl3-text",)),
+    ("GPL-2.0", ("gpl2-text",)),
     ("GPL-3.0-or-later", ("gpl3-name", "gpl-later")),
     ("GPL-3.0-or-later", ("gpl-later",)),
     ("GPL-3.0", ("gpl3-name",)),
     ("GPL-2.0-or-later", ("gpl2-name", "gpl2-later")),
     ("GPL-2.0-or-later", ("gpl2-later",)),
     ("GPL-2.0", ("gpl2-name",)),
+    ("AGPL-3.0", ("agpl3-name", "agpl3-later")),
+    ("AGPL-3.0-or-later", ("agpl3-later",)),
+    ("AGPL-3.0", ("agpl3-name",)),
+    ("LGPL-2.1", ("lgpl21-name", "lgpl21-later")),
+    ("LGPL-2.1-or-later", ("lgpl21-later",)),
+    ("LGPL-2.1", ("lgpl21-name",)),
+    ("LGPL-3.0-or-later", ("lgpl3-later",)),
+    ("LGPL-3.0", ("lgpl3-name",)),
+    ("MPL-2.0", ("mpl2",)),
+    ("ISC", ("isc",)),
+    ("Unlicense", ("unlicense",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-4.0", ("cc-by",)),
@@ -69,12 +112,15 @@ RULES = (
     ("all-rights-reserved", ("reserved",)),
 )
 #: Every known sentence has one of these, so a text without them needs no closer look.
-SIGNS = r"(?i)licen[cs]e|copyright|rights\W+reserved|redistributi|any\W+later\W+version|public\W+domain"
+SIGNS = r"(?i)licen[cs]e|copyright|rights\W+reserved|redistributi|any\W+later\W+version|public\W+domain|prior\W+written"
 #: Ends that only sentences with such an end of their own go across, and those that any sentence may go across.
 FULL_STOP, BREAK = r"(?<=[.!?])\s+|\n\s*\n", r"(?<=[:;])\s+|\n"
 #: What joins the licences of one SPDX tag.
 SPDX_JOIN = r"\s(?:OR|AND|WITH)\s(?<=SPDX-License-Identifier:[^\n]{1,200})"
 
+#: Who may not be named, in the marked form: each licensor puts its own name there.
+HOLDER = r"(neither (?:B )?the (?:B )?name (?:B )?of )(?:(?!nor )[a-z0-9FB]+ ){1,30}(?=nor )"
+
 
 def plain(sentence: str) -> str:
     """Lower case, with one space for anything but letters and digits; a version's plus sign in words."""
@@ -84,7 +130,7 @@ def plain(sentence: str) -> str:
 def marked(text: Column) -> Column:
     """The plain form with F for each full stop and B for each break; all other letters are small."""
     text = F.lower(F.regexp_replace(text, SPDX_JOIN, "\nSPDX-License-Identifier: "))
-    for pattern, mark in ((r"(?<=\d)\+", " or later"), (FULL_STOP, " F "), (BREAK, " B "), ("[^a-z0-9FB]+", " ")):
+    for pattern, mark in ((r"(?<=\d)\+", " or later"), (FULL_STOP, " F "), (BREAK, " B "), ("[^a-z0-9FB]+", " "), (HOLDER, "$1the copyright holder ")):
         text = F.regexp_replace(text, pattern, mark)
     return F.concat(F.lit("B "), F.trim(text), F.lit(" B"))
 
@@ -116,12 +162,13 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select("doc_id", F.when(text.rlike(SIGNS), sentence_ids(text)).alias("sentences"))
     found = found.withColumn("sentences", F.coalesce("sentences", F.array().cast("array<string>")))
-    rest, names = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")), []
-    for name, sequence in RULES:
-        rule = F.lit(f" {'  '.join(sequence)} ")
-        names.append(F.when(F.contains(rest, rule), F.lit(name)))
-        rest = F.replace(rest, rule, F.lit("|"))
-    licences = F.when(F.size("sentences") > 0, F.array_distinct(F.array_compact(F.array(*names)))).otherwise(F.array().cast("array<string>"))
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(sequence)} ").alias("steps")) for name, sequence in RULES])
+    # Each rule takes its sentences out of the text before the next one looks, and puts its name in front of a line.
+    start = F.concat(F.lit("\n "), F.array_join("sentences", "  "), F.lit(" "))
+    done = F.aggregate(rules, start, lambda rest, rule: F.when(F.contains(rest, rule["steps"]), F.concat(
+        F.substring_index(rest, "\n", 1), rule["name"], F.lit(",\n"), F.replace(F.substring_index(rest, "\n", -1), rule["steps"], F.lit("|")))).otherwise(rest))
+    names = F.filter(F.split(F.substring_index(done, "\n", 1), ","), lambda name: name != "")
+    licences = F.when(F.size("sentences") > 0, F.array_distinct(names)).otherwise(F.array().cast("array<string>"))
     return found.select("doc_id", licences.alias("licences"), "sentences")
 
 

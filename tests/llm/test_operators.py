@@ -228,6 +228,18 @@ def test_licences_of_source_files(spark):
     assert found == [["Apache-2.0"], ["MIT", "GPL-2.0-or-later"], ["GPL-3.0-or-later"], ["GPL-2.0-or-later"], []]
 
 
+def test_licence_texts_by_all_their_conditions(spark):
+    two = "\n".join(f"{i}. {textwrap.fill(licences.SENTENCES[k][0], 70)}" for i, k in enumerate(("bsd-source", "bsd-binary"), 1))
+    two = f"Copyright (c) 2020, Example Inc.\n{licences.SENTENCES['bsd-grant'][0]}\n\n{two}\n"
+    three = (two + "3. Neither the name of Example Inc. nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+             "   this software without specific prior written permission.\n")
+    isc = "\n".join(textwrap.wrap(licences.SENTENCES["isc"][0], 60))
+    texts = [two, three, "BSD 3-Clause License\n\n" + three, "Licensed under CC BY 4.0\n" + isc, isc + "\nLicensed under CC BY 4.0\n",
+             *(f"SPDX-License-Identifier: {x}" for x in ("LGPL-2.1-only", "AGPL-3.0-or-later", "MPL-2.0", "Unlicense"))]
+    found = [r["licences"] for r in licences.scan_licences(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"], ["ISC", "CC-BY-4.0"], ["ISC", "CC-BY-4.0"], ["LGPL-2.1"], ["AGPL-3.0-or-later"], ["MPL-2.0"], ["Unlicense"]]
+
+
 def test_shared_runs_share_a_fingerprint(spark, odd_texts):
     run = " ".join(f"r{i}" for i in range(fingerprints.GRAM + fingerprints.WINDOW - 1))
     texts = [*odd_texts, prose(8, 40) + " " + run + " " + prose(9, 30), run, prose(10, 3) + " " + run]
