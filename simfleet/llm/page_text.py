@@ -19,8 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from simfleet.llm.shared import read_table, staged
 
-#: Elements without text of the article, their contents included.
-UNREAD = "script|style|noscript|template|svg|iframe|object|textarea|select|head|math|canvas|audio|video"
+#: Elements without text of the article, their contents included; those of the first kind hold no tags.
+RAW = "script|style|iframe|textarea"
+UNREAD = {"head", "title", "noscript", "template", "svg", "math", "object", "select", "canvas", "audio", "video"}
+#: What can stand in a head; anything else ends it, with or without an end tag.
+HEAD_TAGS = {"base", "link", "meta", "title", "noscript", "template"}
+#: Elements that end an open drawing or formula, as they can't stand in one.
+NOT_DRAWN = set("blockquote body center dd div dl dt h1 h2 h3 h4 h5 h6 hr img li ol p pre table ul".split())
 #: Elements, roles and names of things that aren't the article.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "fieldset", "header"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu", "menubar", "toolbar"}
@@ -36,7 +41,7 @@ EMPTY = set("area base br col embed hr input link meta param source track".split
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 
 #: A branch below this importance is removed, if so many pages of the host have it.
@@ -60,15 +65,47 @@ class Page:
         self.children: dict[str, list[str]] = {}
         self.blocks: list[tuple[str, str, str, bool]] = []
         self.text: list[str] = []
+        # Open elements from an unread one on.
+        self.unread: list[str] = []
         for token in TOKEN.finditer(source):
             if token[3]:
-                self.tag(token[3].lower(), bool(token[2]), token[4])
+                tag, ends = token[3].lower(), bool(token[2])
+                if not self.skips(tag, ends, token[4].endswith("/")):
+                    self.tag(tag, ends, token[4])
             elif token[1] is None and (token[0][0] != "<" or token[0] == "<"):
-                self.text.append(token[0])
+                if self.unread == ["head"] and not token[0].isspace():
+                    self.unread = []
+                if not self.unread:
+                    self.text.append(token[0])
         self.end_block()
         if any(b[3] for b in self.blocks):
             self.blocks = [b for b in self.blocks if b[3]]
 
+    def skips(self, tag: str, ends: bool, closed: bool) -> bool:
+        """Whether a tag belongs to an unread element. One without an end tag ends with the element around it, or at what can't stand in it."""
+        unread = self.unread
+        if not unread:
+            if tag not in UNREAD:
+                return False
+            if not ends and not (closed and tag in ("svg", "math")):
+                self.unread = [tag]
+            return True
+        if ends:
+            if tag in unread:
+                del unread[len(unread) - 1 - unread[::-1].index(tag):]
+                return True
+            if tag not in INLINE and any(e[0] == tag for e in self.open):
+                self.unread = []
+                return False
+            return True
+        if (unread[0] == "head" and (tag == "body" or tag not in HEAD_TAGS and not {"noscript", "template"} & set(unread))
+                or unread[0] in ("svg", "math") and tag in NOT_DRAWN and "foreignobject" not in unread):
+            self.unread = []
+            return self.skips(tag, ends, closed)
+        if tag not in EMPTY and not closed:
+            unread.append(tag)
+        return True
+
     def end_block(self) -> None:
         if self.text:
             text = " ".join(html.unescape("".join(self.text)).split())

@@ -211,6 +211,18 @@ def test_licences_by_sentence_rules(spark):
     assert all(re.search(licences.SIGNS, s) for k in licences.SENTENCES.values() for s in k if "MIT License" in s or "Licen" in s)
 
 
+@pytest.mark.parametrize("source", [
+    "<html><head><title>t</title><meta charset=utf-8><body><p>One</p><p>Two</p>",
+    "<head><title>t</title><p>One</p><p>Two</p>",
+    "<head><title>t</title></head><article><p>One <svg/></p><p>Two</p></article>",
+    "<article><p>One<math /></p><p>Two</p></article><svg><path d=''/><text>x</text></svg>",
+    "<article><p>One</p><svg><path d=''><p>Two</p></article>",
+    "<article><p>One</p><div><video src=v></div><p>Two <svg><g><text>x</text></g></svg></p></article>",
+])
+def test_page_goes_on_after_an_unread_element_without_end_tag(source):
+    assert [text for _, _, text, *_ in page_text.Page(source).blocks] == ["One", "Two"]
+
+
 def test_every_licence_sentence_is_found_where_it_usually_stands(spark):
     listed = [(k, s) for k, sentences in licences.SENTENCES.items() for s in sentences]
     wrapped = ["/*\n * This program is free software: " + textwrap.fill(s, 60).replace("\n", "\n * ") + "\n */\nint x;" for _, s in listed]
