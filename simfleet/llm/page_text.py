@@ -5,11 +5,13 @@ tags, classes and ids are one node of the site's tree. A node that shows the
 same texts on page after page says little, and neither does a container whose
 children never vary. Branches of low importance are removed from each page, and
 so are elements that name themselves as something other than the article.
+Headings, bylines and paragraphs of an article stay, however often they recur.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 
@@ -35,6 +37,9 @@ ASIDE_NAMES = re.compile(
     r"sponsor\w*|subscribe|toolbar|topbar|widget)(?=$|[\s_-])", re.I)
 #: Elements that hold the article where a page has them.
 ARTICLE_TAGS = {"article", "main"}
+#: Elements and names of an article's own text.
+PROSE_TAGS = set("address article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 header hgroup li p pre summary td th".split())
+PROSE_NAMES = re.compile(r"(?:^|[\s_-])(?:authors?|byline|dateline|headline|(?:sub)?title|(?:sub)?heading)(?=$|[\s_.-])", re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr input link meta param source track".split())
 #: Elements that end an open one of their own kind; a new block ends an open paragraph.
@@ -44,18 +49,21 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 
-#: A branch below this importance is removed, if so many pages of the host have it.
-LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 4
-#: How much less the children of a container count with each further layout it has.
-DECAY = 0.9
+#: A branch that varies less than so many texts, each as often, is removed, if so many pages of the host have it.
+LEAST_TEXTS, LEAST_PAGES = 2, 4
 
-BLOCKS = "blocks ARRAY<STRUCT<node: BIGINT, parent: BIGINT, text: STRING>>, layouts ARRAY<STRUCT<node: BIGINT, layout: BIGINT>>"
+BLOCKS = "blocks ARRAY<STRUCT<node: BIGINT, parent: BIGINT, text: STRING, prose: BOOLEAN>>, layouts ARRAY<STRUCT<node: BIGINT, layout: BIGINT>>"
 
 
 def path_id(path: str) -> int:
     return xxhash.xxh64_intdigest(path) - (1 << 63)
 
 
+def is_prose(path: str) -> bool:
+    tag, _, names = path.rpartition("/")[2].partition(".")
+    return tag in PROSE_TAGS or bool(PROSE_NAMES.search(names.replace(".", " ")))
+
+
 class Page:
     """Blocks of text of one page, outside elements that name themselves as something else."""
 
@@ -141,13 +149,13 @@ class Page:
 
     def row(self) -> tuple[list[dict], list[dict]]:
         parents = {parent for _, parent, _, _ in self.blocks}
-        return ([{"node": path_id(path), "parent": path_id(parent), "text": text} for path, parent, text, _ in self.blocks],
+        return ([{"node": path_id(path), "parent": path_id(parent), "text": text, "prose": article and is_prose(path)} for path, parent, text, article in self.blocks],
                 [{"node": path_id(p), "layout": path_id(" ".join(self.children.get(p, [])))} for p in sorted(parents)])
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
     """(page_id, url, host, blocks, layouts) of each page."""
-    node = pa.list_(pa.struct([("node", pa.int64()), ("parent", pa.int64()), ("text", pa.string())]))
+    node = pa.list_(pa.struct([("node", pa.int64()), ("parent", pa.int64()), ("text", pa.string()), ("prose", pa.bool_())]))
     layout = pa.list_(pa.struct([("node", pa.int64()), ("layout", pa.int64())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,25 +175,23 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 def unimportant_nodes(blocks: DataFrame) -> DataFrame:
     """(host, nodes): the nodes of low importance of each host's style tree.
 
-    The importance of a node with text is 1 less the mean entropy of its texts
-    over the pages: 0 if every page has the same ones. That of a container is the
-    entropy of its layouts, and the mean of its children where it has few layouts.
+    The importance of a node with text is the entropy of its texts over the
+    pages: 0 if every page has the same one, log n for n texts on as many pages
+    each, however many these are. That of a container is the entropy of its
+    layouts, or that of its most important child if this is more.
     """
-    # Where n of m pages have a text or layout, each as often, its entropy to the base m is log n / log m.
-    log_pages = F.log("pages")
+    entropy = (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("importance")
     texts = blocks.select("host", F.explode(F.array_distinct(F.transform(
         "blocks", lambda b: F.struct(b["node"], b["parent"], F.xxhash64(b["text"]).alias("text"))))).alias("b")).select("host", "b.*")
     texts = texts.groupBy("host", "node", "parent", "text").agg(F.count("*").alias("n"))
     pages = blocks.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: b["node"]))).alias("node")).groupBy("host", "node").agg(F.count("*").alias("pages"))
-    leaves = (texts.groupBy("host", "node", "parent").agg(F.avg(F.log("n")).alias("spread")).join(pages, ["host", "node"])
-              .where(F.col("pages") >= LEAST_PAGES).withColumn("importance", 1 - F.col("spread") / log_pages))
+    leaves = texts.groupBy("host", "node", "parent").agg(entropy).join(pages.where(F.col("pages") >= LEAST_PAGES), ["host", "node"])
     layouts = blocks.select("host", F.explode("layouts").alias("b")).select("host", "b.*").groupBy("host", "node", "layout").agg(F.count("*").alias("n"))
-    layouts = (layouts.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.count("*").alias("layouts"), F.sum(F.col("n") * F.log("n")).alias("logs"))
-               .where(F.col("pages") >= LEAST_PAGES).withColumn("entropy", (log_pages - F.col("logs") / F.col("pages")) / log_pages))
-    inside = leaves.groupBy("host", F.col("parent").alias("node")).agg(F.avg("importance").alias("inside"))
-    few = F.pow(F.lit(DECAY), "layouts")
-    containers = layouts.join(inside, ["host", "node"]).withColumn("importance", (1 - few) * F.col("entropy") + few * F.col("inside"))
-    low = leaves.select("host", "node", "importance").unionByName(containers.select("host", "node", "importance")).where(F.col("importance") < LEAST_IMPORTANCE)
+    layouts = layouts.groupBy("host", "node").agg(entropy, F.sum("n").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    inside = leaves.groupBy("host", F.col("parent").alias("node")).agg(F.max("importance").alias("inside"))
+    containers = layouts.join(inside, ["host", "node"]).withColumn("importance", F.greatest("importance", "inside"))
+    # A little less than the limit, which sums of logarithms may miss by their last digits.
+    low = leaves.select("host", "node", "importance").unionByName(containers.select("host", "node", "importance")).where(F.col("importance") < math.log(LEAST_TEXTS) - 1e-9)
     return low.groupBy("host").agg(F.collect_set("node").alias("nodes"))
 
 
@@ -200,7 +206,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     blocks = staged(page_blocks(pages), "page-blocks")
     low = unimportant_nodes(blocks)
     joined = blocks.join(low, "host", "left")
-    important = F.filter("blocks", lambda b: ~(F.array_contains("nodes", b["node"]) | F.array_contains("nodes", b["parent"])))
+    important = F.filter("blocks", lambda b: b["prose"] | ~(F.array_contains("nodes", b["node"]) | F.array_contains("nodes", b["parent"])))
     kept = F.when(F.col("nodes").isNull() | (F.size(important) == 0), F.col("blocks")).otherwise(important)
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))

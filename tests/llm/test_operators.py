@@ -211,6 +211,15 @@ def test_licences_by_sentence_rules(spark):
     assert all(re.search(licences.SIGNS, s) for k in licences.SENTENCES.values() for s in k if "MIT License" in s or "Licen" in s)
 
 
+def test_page_text_keeps_what_recurs_in_articles(spark):
+    # Pages made up for the test. The second host has no article element and ten sections, whose names recur.
+    recipe = """<main><div>Call us today</div><h1>Dish %d</h1><div class="byline">By Ann</div><h2>Ingredients</h2><p>Part %d</p><h2>Method</h2><p>Stir.</p></main>"""
+    rows = [(i, f"https://a.example/{i}", recipe % (i, i)) for i in range(6)]
+    rows += [(i, f"https://b.example/{i}", f"<div><h4>Section {i % 10}</h4><h5>Our site</h5><p>Text {i}</p></div>") for i in range(100, 2600)]
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")).collect()}
+    assert found == {i: f"Dish {i}\nBy Ann\nIngredients\nPart {i}\nMethod\nStir." if i < 100 else f"Section {i % 10}\nText {i}" for i, _, _ in rows}
+
+
 @pytest.mark.parametrize("source", [
     "<html><head><title>t</title><meta charset=utf-8><body><p>One</p><p>Two</p>",
     "<head><title>t</title><p>One</p><p>Two</p>",
