@@ -20,12 +20,12 @@ from simfleet.llm.shared import WORD, read_table, staged
 WINDOW = 8
 #: Thresholds tried for each feature, rules, and conditions of a rule, at most.
 THRESHOLDS, RULES, CONDITIONS = 24, 12, 4
-#: A rule is kept if this share of what it rejects is bad, and if that is so many and this share of all bad documents.
-LEAST_PRECISION, LEAST_COVER, LEAST_SHARE = 0.9, 3, 0.05
+#: A rule is kept if this share of what it rejects is bad, also of the documents that prune, and if that is so many, however many bad ones there are.
+LEAST_PRECISION, LEAST_COVER, LEAST_PRUNING = 0.9, 6, 2
 #: Of conditions that gain nearly as much as the best, the one that rejects least is taken, so that a trace of something isn't enough.
 NEARLY = 0.95
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_in_a_row")
 
 
 def let(value: Column, body) -> Column:
@@ -39,7 +39,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     n_words, word_chars (code points in words), n_symbols (of #*$%&|<>),
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words
     (words in 8-word windows found twice or more), n_capitals (A-Z) and n_marks
-    (! and ?). A null text has none. Write the result before filtering on it, or
+    (! and ?), n_in_a_row (words that equal the one before). A null text has none. Write the result before filtering on it, or
     the filter repeats the counting.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -53,6 +53,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "n_marks": F.regexp_count(text, F.lit("[!?]")).cast("bigint"),
     })
     words = F.col("_hashes")
+    docs = docs.withColumn("n_in_a_row", F.size(F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, i - 1)))).cast("bigint"))
     docs = docs.withColumn("n_words", F.size(words).cast("bigint")).withColumn("_windows", F.when(
         F.size(words) >= WINDOW, F.transform(F.slice(words, 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(0))),
                                              lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))).otherwise(F.array().cast("array<bigint>")))
@@ -83,6 +84,7 @@ def rule_features() -> dict[str, Column]:
         "capitals per character": per("n_capitals", "word_chars"),
         "repeated words per word": per("n_repeat_words", "n_words"),
         "repeated lines per word": per("n_dup_lines", "n_words"),
+        "words in a row per word": per("n_in_a_row", "n_words"),
     }
 
 
@@ -131,21 +133,24 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     rows = staged(labelled.where("quality IS NOT NULL").select(
         *COUNTS, (F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64(*COUNTS), F.lit(3)) > 0).alias("grows")), "quality-labels")
     marks = [i / THRESHOLDS for i in range(THRESHOLDS)]
-    cuts = rows.agg(*[F.percentile_approx(F.when(F.col("bad") == bad, c), marks, 10_000) for c in rule_features().values() for bad in (True, False)]).first()
-    values = {n: sorted({x for part in (cuts[2 * i], cuts[2 * i + 1]) for x in part or ()}) for i, n in enumerate(names)}
-    thresholds = {n: [(a + b) / 2 for a, b in zip(v, v[1:])] for n, v in values.items()}
-    all_bad = rows.where("bad").count()
-    # Each feature's number of thresholds below its value.
-    place = [number_below(thresholds[n], c) for n, c in rule_features().items()]
 
     rules: list[Rule] = []
+    # Features and directions whose rules didn't hold on what the rules so far leave.
+    failed: set[tuple[str, bool]] = set()
     while len(rules) < RULES:
         left = rows.where(verdict(rules))
+        if not failed:
+            # Thresholds of what is left, in which a rare kind has a larger share.
+            cuts = left.agg(*[F.percentile_approx(F.when(F.col("bad") == bad, c), marks, 10_000) for c in rule_features().values() for bad in (True, False)]).first()
+            values = {n: sorted({x for part in (cuts[2 * i], cuts[2 * i + 1]) for x in part or ()}) for i, n in enumerate(names)}
+            thresholds = {n: [(a + b) / 2 for a, b in zip(v, v[1:])] for n, v in values.items()}
+            # Each feature's number of thresholds below its value.
+            place = [number_below(thresholds[n], c) for n, c in rule_features().items()]
         rule: Rule = ()
         while len(rule) < CONDITIONS:
             counts = (left.where(matches(rule) & F.col("grows")).select("bad", F.posexplode(F.array(*place)).alias("feature", "place"))
                       .groupBy("feature", "place", "bad").count().collect())
-            best = best_condition([(names[r["feature"]], r["place"], r["bad"], r["count"]) for r in counts], thresholds)
+            best = best_condition([(names[r["feature"]], r["place"], r["bad"], r["count"]) for r in counts], thresholds, set() if rule else failed)
             if best is None:
                 break
             rule += (best,)
@@ -157,25 +162,30 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
         worth = []
         for i, t in enumerate(tries):
             bad, bad_grown, good, good_grown = sums[4 * i: 4 * i + 4]
-            if bad + bad_grown >= max(LEAST_COVER, LEAST_SHARE * all_bad) and bad + bad_grown >= LEAST_PRECISION * (bad + bad_grown + good + good_grown) and bad >= LEAST_PRECISION * (bad + good):
+            if bad + bad_grown >= LEAST_COVER and bad >= LEAST_PRUNING and bad + bad_grown >= LEAST_PRECISION * (bad + bad_grown + good + good_grown) and bad >= LEAST_PRECISION * (bad + good):
                 worth.append((bad - good, -i, t))
-        if not worth:
-            break
-        rules.append(max(worth, key=lambda x: x[:2])[2])
+        if worth:
+            rules.append(max(worth, key=lambda x: x[:2])[2])
+            failed = set()
+        else:
+            failed.add((rule[0].feature, rule[0].above))
     return rules
 
 
-def best_condition(counts: list[tuple[str, int, bool, int]], thresholds: dict[str, list[float]]) -> Condition | None:
-    """The condition that gains most information on bad rows, or None if none does."""
+def best_condition(counts: list[tuple[str, int, bool, int]], thresholds: dict[str, list[float]], without: set[tuple[str, bool]]) -> Condition | None:
+    """The condition that gains most information on bad rows, or None if none does; features and directions in ``without`` are left out."""
     bad = sum(n for f, _, b, n in counts if b and f == counts[0][0]) if counts else 0
     good = sum(n for f, _, b, n in counts if not b and f == counts[0][0]) if counts else 0
     if not bad or not good:
         return None
     found = []
     for feature, values in thresholds.items():
+        own = [(place, b, n) for f, place, b, n in counts if f == feature]
         for i, t in enumerate(values):
             for above in (True, False):
-                held = [(b, n) for f, place, b, n in counts if f == feature and (place > i) == above]
+                if (feature, above) in without:
+                    continue
+                held = [(b, n) for place, b, n in own if (place > i) == above]
                 p, q = sum(n for b, n in held if b), sum(n for b, n in held if not b)
                 if p:
                     found.append((p * (math.log2(p / (p + q)) - math.log2(bad / (bad + good))), -p - q, feature, above, t))

@@ -167,6 +167,19 @@ def test_rules_find_what_sets_bad_texts_apart(spark):
     assert quality.judge(frame(spark, texts[:8]), labels.where("false"))[1] == []
 
 
+def test_rules_find_a_rare_kind_of_bad_texts(spark):
+    # Made-up texts: a third is bad by its signs, one in fifty by words that stutter.
+    def text(i):
+        words = prose(i, 60).split()
+        return " | ".join(words) if i % 3 == 0 else " ".join(w for w in words[:20] for _ in range(3)) if i % 50 == 1 else " ".join(words)
+
+    bad = {i for i in range(1200) if i % 3 == 0 or i % 50 == 1}
+    labels = spark.createDataFrame([(i, int(i not in bad)) for i in range(1200)], "doc_id BIGINT, quality INT")
+    rows, _ = quality.judge(frame(spark, [text(i) for i in range(1200)], 0), labels)
+    rejected = {r["doc_id"] for r in rows.where("NOT kept").collect()}
+    assert {i for i in bad if i % 3} <= rejected <= bad
+
+
 def test_language_of_held_out_texts(spark):
     # Two made-up languages of different families, and one relative.
     kinds = {"en": "the of and with", "de": "der und nicht mit", "fr": "le et dans avec"}
