@@ -8,7 +8,7 @@ read from ``data_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from simfleet.llm import mixing, near_duplicates, packing, quality, toxicity
 from simfleet.llm.shared import read_table, staged, tokenizer_file
@@ -27,9 +27,14 @@ def civil_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, on shingles of five words."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id").select(*docs.columns)
+    """Keep one document of each group of near duplicates, on shingles of five words.
+
+    Documents are told apart by id and text together, so different texts with one
+    id, or without any, are all kept.
+    """
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+    kept = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).dropDuplicates(["_key"]).join(kept, "_key").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

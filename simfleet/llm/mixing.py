@@ -20,6 +20,8 @@ from simfleet.llm.shared import WORD, read_table, staged
 BLOCK_ROWS = 20_000
 #: Documents that share the words of one.
 PARTNERS = 64
+#: Stands for a null doc_id while blocks are rounded, as pandas would turn the ids beside a null into floats.
+NO_ID = -(1 << 63)
 
 
 def word_count(text: str | Column) -> Column:
@@ -107,7 +109,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, se
     units = staged(units, "mix-units")
 
     # Level by level: blocks of like size within a source, then ever fewer blocks.
-    open_ = units.where("mass > 0").select("doc_id", "source", "size", "mass", F.round(F.log2("size") * 4).cast("int").alias("scale"))
+    open_ = units.where("mass > 0").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "source", "size", "mass", F.round(F.log2("size") * 4).cast("int").alias("scale"))
     blocks, level, closed = units.count() // BLOCK_ROWS + 1, 0, []
     while True:
         last = blocks == 1
@@ -129,7 +131,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, se
     for part in closed:
         drawn = drawn.unionByName(part)
     extra = drawn.select("doc_id", F.col("source").alias("of"), F.col("size").alias("words"), F.col("mass").cast("bigint").alias("extra"))
-    same = (units["doc_id"] == extra["doc_id"]) & (units["size"] == extra["words"]) & units["source"].eqNullSafe(extra["of"])
+    same = (F.coalesce(units["doc_id"], F.lit(NO_ID)) == extra["doc_id"]) & (units["size"] == extra["words"]) & units["source"].eqNullSafe(extra["of"])
     return (units.join(extra, same, "left")
             .select(units["doc_id"], "source", "size", "source_size", "target", "rows",
                     (F.col("whole") + F.coalesce("extra", F.lit(0))).alias("copies")))
@@ -139,7 +141,7 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
     taken = mix(docs, **settings).where("copies > 0").select(
         F.col("doc_id").alias("taken_id"), F.col("source").alias("of"), F.col("size").alias("words"), "copies")
-    same = (F.col("doc_id") == F.col("taken_id")) & (word_count("text") == F.col("words")) & F.col("source").eqNullSafe(F.col("of"))
+    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (word_count("text") == F.col("words")) & F.col("source").eqNullSafe(F.col("of"))
     return (docs.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns]))
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from simfleet.llm import fingerprints, language, licences, mixing, near_duplicates, packing, page_text, quality, token_files, toxicity
 
 WORDS = "time house river stone light water green north table paper cloud field glass music plant".split()
@@ -216,6 +217,15 @@ def test_page_text_leaves_out_what_the_site_repeats(spark):
     assert (found[9], found[10], found[11]) == (("", 0), ("", 0), ("plain text", 10))
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [prose(i, 40) for i in range(6)]
+    rows = [(7, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (8, texts[4]), (9, texts[4]), (2**62 + 1, texts[5])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id BIGINT, text STRING, source STRING")
+    assert sorted(r["text"] for r in corpus_pipeline.different_documents(spark, docs, "").collect()) == sorted(texts)
+    # One source, so each document is taken once.
+    assert sorted(r["text"] for r in mixing.take_mix(docs.where("doc_id IS NULL OR doc_id > 7")).collect()) == sorted([*texts[2:], texts[4]])
+
+
 def test_licences_by_sentence_rules(spark):
     mit = " ".join(s for k in ("mit-grant", "mit-notice") for s in licences.SENTENCES[k])
     texts = ["Intro.\nReleased under the MIT License.\nMore.", mit.replace(" of ", "\nof "), "No license here", None, "", "All rights reserved. Licensed under CC BY-NC 4.0."]
