@@ -24,9 +24,21 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     What follows starts from the files, so neither a second use nor a lost
     executor repeats the work before them.
     """
-    path = os.path.join(work_dir(df.sparkSession, job), "rows")
+    return staged_in(df, job)[0]
+
+
+def staged_in(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """As ``staged``, with the folder that was made for it."""
+    folder = work_dir(df.sparkSession, job)
+    path = os.path.join(folder, "rows")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``staged_in`` has made, once nothing reads it any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def tokenizer_file(name: str) -> str:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from simfleet.llm.shared import read_table, staged, tokenizer_file
+from simfleet.llm.shared import read_table, remove_folder, staged_in, tokenizer_file
 from simfleet.llm.tokens import encoder
 from simfleet.session import work_dir
 
@@ -26,6 +26,7 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.ui
 #: The bits of four bytes that a value of so many bytes uses.
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
 
+PACKED_SCHEMA = "doc_id BIGINT, n_tokens BIGINT, controls BINARY, data BINARY"
 FILE_SCHEMA = "doc_id BIGINT, shard INT, start_in_shard BIGINT, n_tokens BIGINT, controls BINARY, data BINARY"
 
 
@@ -49,6 +50,19 @@ def unpack(controls: bytes, data: bytes, n: int) -> np.ndarray:
     return words[starts] & MASKS[sizes]
 
 
+def _packed(doc_ids: pa.Array, values: list[np.ndarray]) -> pa.RecordBatch:
+    """Documents with their values packed."""
+    packed = [pack(v) for v in values]
+    return pa.RecordBatch.from_arrays(
+        [doc_ids, pa.array([len(v) for v in values], pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
+        names=["doc_id", "n_tokens", "controls", "data"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The values of each document of a batch."""
+    return [unpack(c.as_py(), d.as_py(), n.as_py()) for c, d, n in zip(batch.column("controls"), batch.column("data"), batch.column("n_tokens"))]
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1) -> None:
     """Write all texts of ``docs`` (doc_id, text) as token files under ``folder``.
 
@@ -61,49 +75,52 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, at = encoder(tokenizer).encode(batch.column("text"), end_id)
-            small = ids.astype("<u4")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([small[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())],
-                names=["doc_id", "ids"])
+            yield _packed(batch.column("doc_id"), [ids[a:b] for a, b in zip(at, at[1:])])
 
-    ids = staged(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-                 .mapInArrow(tokenize, "doc_id BIGINT, ids BINARY"), "token-ids")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    ids, ids_folder = staged_in(texts.mapInArrow(tokenize, PACKED_SCHEMA), "token-ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                found = np.bincount(np.frombuffer(value.as_py(), dtype="<u4"), minlength=len(counts))
-                found[: len(counts)] += counts
-                counts = found
+            found = np.bincount(np.concatenate([np.zeros(0, np.uint32), *_unpacked(batch)]), minlength=len(counts))
+            found[: len(counts)] += counts
+            counts = found
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], names=["id", "n"])
 
     # One row for each id of the vocabulary at most.
-    ranked = [r["id"] for r in ids.select("ids").mapInArrow(count, "id BIGINT, n BIGINT").groupBy("id")
+    ranked = [r["id"] for r in ids.mapInArrow(count, "id BIGINT, n BIGINT").groupBy("id")
               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").select("id").collect()]
     spark.createDataFrame([(i, r) for r, i in enumerate(ranked)], "id BIGINT, rank BIGINT").coalesce(1) \
         .write.parquet(os.path.join(folder, "vocabulary"))
     ranks = np.zeros(max(ranked, default=0) + 1, dtype=np.uint32)
     ranks[np.array(ranked, dtype=np.int64)] = np.arange(len(ranked))
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed(batch.column("doc_id"), [ranks[v] for v in _unpacked(batch)])
+
+    # Ranges are drawn from the rows, so these are written out first: finding the ranges must not code them again.
+    coded, coded_folder = staged_in(ids.mapInArrow(rank, PACKED_SCHEMA), "token-ranks")
+    remove_folder(spark, ids_folder)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            values = [np.frombuffer(v.as_py(), dtype="<u4") for v in batch.column("ids")]
-            packed = [pack(ranks[v]) for v in values]
-            sizes = np.array([len(v) for v in values], dtype=np.int64)
+            sizes = batch.column("n_tokens").to_numpy()
             ends = start + np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.full(len(values), shard, np.int32)), pa.array(ends - sizes),
-                 pa.array(sizes), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
+                [batch.column("doc_id"), pa.array(np.full(len(sizes), shard, np.int32)), pa.array(ends - sizes),
+                 *(batch.column(c) for c in ("n_tokens", "controls", "data"))],
                 names=["doc_id", "shard", "start_in_shard", "n_tokens", "controls", "data"])
             start = int(ends[-1]) if len(ends) else start
 
     # The hash spreads a doc_id that many rows share.
-    spread = F.xxhash64("ids")
-    (ids.repartitionByRange("doc_id", spread).sortWithinPartitions("doc_id", spread)
-     .mapInArrow(code, FILE_SCHEMA).write.parquet(os.path.join(folder, "shards")))
+    spread = F.xxhash64("data")
+    (coded.repartitionByRange("doc_id", spread).sortWithinPartitions("doc_id", spread)
+     .mapInArrow(place, FILE_SCHEMA).write.parquet(os.path.join(folder, "shards")))
+    remove_folder(spark, coded_folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +136,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):  # ids take more room than their coding
                 part = batch.slice(k, 1000)
-                found = [ids[unpack(c.as_py(), d.as_py(), n.as_py())].tobytes()
-                         for c, d, n in zip(part.column("controls"), part.column("data"), part.column("n_tokens"))]
+                found = [ids[v].tobytes() for v in _unpacked(part)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("shard"), part.column("start_in_shard"), part.column("n_tokens"),
                      pa.array(found, pa.binary())],
