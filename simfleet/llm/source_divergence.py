@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from simfleet.llm.shared import read_table, staged
@@ -25,7 +26,7 @@ FIRST_BYTES = np.array([0] + [2**64 - 2**(64 - 8 * n) for n in range(1, 9)], dty
 #: Bytes of text counted at once; a longer document is counted whole.
 CHUNK = 8 << 20
 #: Cells of the matrix of sources by terms that one group compares.
-CELLS = 1 << 20
+CELLS = 1 << 16
 
 COUNTS = "lang STRING, source STRING, term STRING, n BIGINT, docs BIGINT"
 
@@ -105,7 +106,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
             codes = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
             order = np.argsort(codes, kind="stable")
             texts, codes = batch.column("text").take(pa.array(order)), codes[order]
-            ends = np.cumsum(np.asarray(pa.compute.binary_length(texts), dtype=np.int64))
+            ends = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64))
             cuts = np.flatnonzero(np.diff(ends // CHUNK)) + 1
 
             def rows(group: np.ndarray, terms: pa.Array, n: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
@@ -133,10 +134,10 @@ DIFFERENCE = "(p - q) * (p - q) div (p + q)"
 def compare_sources(cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The differences of all pairs of a language's sources, summed over some of its terms."""
     rows = pa.Table.from_batches(list(batches))
-    named = rows.filter(pa.compute.is_null(rows["term"]))
+    named = rows.filter(pc.is_null(rows["term"]))
     sources = named["source"].to_pylist()
     place = {s: i for i, s in enumerate(sources)}
-    terms = rows.filter(pa.compute.is_valid(rows["term"]))
+    terms = rows.filter(pc.is_valid(rows["term"]))
     of = terms["term"].combine_chunks().dictionary_encode()
     shares = np.repeat(named["p"].to_numpy()[:, None], len(of.dictionary), axis=1)
     shares[[place[s] for s in terms["source"].to_pylist()], of.indices.to_numpy()] = terms["p"].to_numpy()
