@@ -1,58 +1,45 @@
 """Exact 1-based row numbers within groups, without one task per group.
 
 ``row_number() OVER (PARTITION BY g ORDER BY k)`` sorts each group in a single
-task; a group holding a large share of the rows becomes a straggler. Here the
-integral ordering key is cut into fixed-size blocks: rows are numbered inside
-``(group, block)`` (bounded by the block size), block sizes are counted, and a
-running sum over the much smaller block-count table gives each block's offset.
-Every step is partitioned by ``(group, block)`` or works on block counts, so a
-hot group is spread across tasks and the numbers stay exact.
+task, so a group that holds a third of all rows is a straggler. Here all rows are
+dealt to tasks by ranges of the whole ordering, groups first: ranges hold like
+numbers of rows, and a large group simply spans several. A row's number is its
+place among the rows of its group in its range, plus the group's rows in earlier
+ranges. Only those counts, one per group and range, are ordered again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_BITS = 16
+from ..session import staged
+
+# ``monotonically_increasing_id`` holds the task in the bits above these, the row's place below.
+_PLACE_BITS = 33
 
 
 def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
-                      descending: Sequence[bool] | None = None, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+                      descending: Sequence[bool] | None = None) -> DataFrame:
     """Add ``name`` = position of the row within ``keys`` ordered by ``order``.
 
-    The last ``order`` column must be integral and make the order unique within
-    a group (an id). ``descending`` flags each ``order`` column (default all
-    ascending); nulls in ordering columns sort first ascending, last descending.
-    Each block spans ``2^block_bits`` values of the last ordering column.
+    ``descending`` flags each ``order`` column (default all ascending); nulls in
+    ordering columns sort first ascending, last descending, and null keys form a
+    group. Rows that are equal in keys and order are numbered in any order. The
+    ordered rows are written once, since ranges drawn twice could differ.
     """
-    descending = list(descending or [False] * len(order))
-    sort_cols: list[Column] = []
-    for c, desc in zip(order, descending):
-        sort_cols.append(F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first())
-    last = F.col(order[-1]).cast("long")
-    signed_last = -last if descending[-1] else last
-    # Blocks of 2^block_bits consecutive key values; the arithmetic shift is an
-    # exact floor division for every long, negative ones included.
-    blk = F.shiftright(signed_last, block_bits).alias("_blk")
-    prefix = list(order[:-1])
-    prefix_sort = sort_cols[:-1]
-    blk_sort = [F.col("_blk").asc()]
-
-    with_blk = df.withColumn("_blk", blk)
-    local_w = Window.partitionBy(*keys, *prefix, "_blk").orderBy(sort_cols[-1])
-    numbered = with_blk.withColumn("_local", F.row_number().over(local_w))
-
-    counts = with_blk.groupBy(*keys, *prefix, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    offset_w = Window.partitionBy(*keys).orderBy(*prefix_sort, *blk_sort) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.withColumn("_off", F.sum("_n").over(offset_w) - F.col("_n")).drop("_n")
-
-    # Null-safe equality: null group or prefix values are ordinary values here.
-    join_cols = [*keys, *prefix, "_blk"]
-    offsets = offsets.select(*[F.col(c).alias(f"_r_{c}") for c in join_cols], "_off")
-    cond = [numbered[c].eqNullSafe(offsets[f"_r_{c}"]) for c in join_cols]
-    joined = numbered.join(offsets, cond, "inner").drop(*[f"_r_{c}" for c in join_cols])
-    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_blk", "_local", "_off")
+    descending = descending or [False] * len(order)
+    by = [*(F.col(k).asc() for k in keys),
+          *(F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in zip(order, descending))]
+    ordered = df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id())
+    ordered = staged(ordered.withColumn("_range", F.shiftright("_at", _PLACE_BITS)), "row_numbers")
+
+    runs = ordered.groupBy(*keys, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*(F.col(k).alias(f"_r_{k}") for k in keys), F.col("_range").alias("_r_range"),
+                       (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    same = [ordered["_range"] == runs["_r_range"], *(ordered[k].eqNullSafe(runs[f"_r_{k}"]) for k in keys)]
+    return (ordered.join(runs, same).withColumn(name, F.col("_at") + F.col("_shift"))
+            .drop("_at", "_range", "_r_range", "_shift", *(f"_r_{k}" for k in keys)))

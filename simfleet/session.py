@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution with skew
 # handling, and no web UI.
@@ -70,3 +70,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later steps start from the files: they see one fixed result however often
+    they read it, and a lost executor does not repeat the work before them.
+    """
+    path = os.path.join(work_dir(df.sparkSession, job), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

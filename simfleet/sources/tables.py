@@ -80,10 +80,32 @@ SCHEMAS: dict[str, str] = {
         "id BIGINT, created_date TIMESTAMP_NTZ, email_type STRING, email_status STRING, "
         "partner_name STRING, template_name STRING, recipient_count INT, error_message STRING"
     ),
+    "carrier_rate_plan": (
+        "id INT, service_provider_id INT, rate_plan_code STRING, rate_plan_short_name STRING, "
+        "friendly_name STRING, device_type STRING, plan_mb DECIMAL(25,10), base_rate DECIMAL(25,10), "
+        "overage_rate_cost DECIMAL(25,10), data_per_overage_charge DECIMAL(25,10), "
+        "allows_sim_pooling BOOLEAN, is_retired BOOLEAN, modified_by STRING, created_date TIMESTAMP_NTZ, "
+        "modified_date TIMESTAMP_NTZ"
+    ),
+    "mobility_device_usage_aggregate": (
+        "id BIGINT, service_provider_id INT, foundation_account_number STRING, billing_account_number STRING, "
+        "data_group_id STRING, pool_id STRING, data_usage BIGINT, data_total BIGINT, is_active BOOLEAN, "
+        "created_date TIMESTAMP_NTZ"
+    ),
+    "rev_customer": (
+        "id BIGINT, rev_customer_id STRING, customer_name STRING, parent_customer_id BIGINT, "
+        "agent_name STRING, agent_is_active BOOLEAN, status STRING, is_active BOOLEAN, created_date TIMESTAMP_NTZ"
+    ),
+    "rev_service": (
+        "id BIGINT, rev_customer_id BIGINT, m2m_device_id BIGINT, mobility_device_id BIGINT, "
+        "activated_date TIMESTAMP_NTZ, disconnected_date TIMESTAMP_NTZ, is_active BOOLEAN, "
+        "created_date TIMESTAMP_NTZ, products ARRAY<STRUCT<id: BIGINT, product_id: INT, description: STRING, "
+        "package_id: INT, rate: DECIMAL(25,4), cost: DECIMAL(25,4), quantity: INT, status: STRING, is_active: BOOLEAN>>"
+    ),
 }
 
 # Tables whose size does not grow with the fleet: safe to broadcast.
-FIXED_SIZE_TABLES = {"service_provider": 10_000, "rate_plan": 100_000}
+FIXED_SIZE_TABLES = {"service_provider": 10_000, "rate_plan": 100_000, "carrier_rate_plan": 100_000}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -34,7 +34,7 @@ def test_row_numbers_exact_with_hot_group(spark):
     # one hot group with many rows spanning several blocks, plus small groups
     rows = [(1, i * 7) for i in range(5000)] + [(g, i) for g in range(2, 40) for i in range(3)]
     df = spark.createDataFrame(rows, "g INT, k BIGINT")
-    got = row_number_within(df, ["g"], ["k"], "n", block_bits=6).collect()
+    got = row_number_within(df, ["g"], ["k"], "n").collect()
     by_group: dict[int, list] = {}
     for r in got:
         by_group.setdefault(r["g"], []).append((r["k"], r["n"]))
@@ -47,7 +47,7 @@ def test_row_numbers_descending_and_prefix(spark):
     rows = [(1, "b", 5), (1, "a", 9), (1, "a", 3), (1, None, 4), (2, "a", 1)]
     df = spark.createDataFrame(rows, "g INT, s STRING, k BIGINT")
     got = {(r["g"], r["s"], r["k"]): r["n"]
-           for r in row_number_within(df, ["g"], ["s", "k"], "n", descending=[False, True], block_bits=1).collect()}
+           for r in row_number_within(df, ["g"], ["s", "k"], "n", descending=[False, True]).collect()}
     assert got == {(1, None, 4): 1, (1, "a", 9): 2, (1, "a", 3): 3, (1, "b", 5): 4, (2, "a", 1): 1}
 
 
