@@ -1,13 +1,9 @@
-"""Text helpers for headers, identifiers and labels, as Column expressions
-where they apply to data and as plain functions where they apply to names."""
+"""Text helpers for the names of columns and their labels."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def pretty_header(name: str) -> str:
     """``rate_plan_code`` -> ``Rate Plan Code``."""
@@ -19,18 +15,3 @@ def snake_case(name: str) -> str:
     s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
     s = re.sub(r"[^0-9A-Za-z]+", "_", s)
     return s.strip("_").lower()
-
-
-def camel_to_snake(c: Column) -> Column:
-    """``CamelCase`` -> ``camel_case`` on a text column."""
-    return F.regexp_replace(F.lower(F.regexp_replace(c, "([A-Z])", "_$1")), "^_", "")
-
-
-def snake_to_camel(c: Column) -> Column:
-    """``snake_case`` -> ``SnakeCase`` on a text column."""
-    return F.regexp_replace(F.initcap(F.regexp_replace(c, "_", " ")), " ", "")
-
-
-def concat_null_empty(*cols: Column) -> Column:
-    """Concatenation that treats null as empty text."""
-    return F.concat(*[F.coalesce(c, F.lit("")) for c in cols])

@@ -68,19 +68,30 @@ FROM device_change GROUP BY 1, 2
 
 # ------------------------------------------------------------ bulk_change_json_parse
 
+def is_json(text: F.Column) -> F.Column:
+    """Whether ``text`` is one JSON value and nothing else; repeated keys are allowed.
+
+    The parser stops after the first value, so the text is read inside an object
+    and inside an array: what may follow a value in one may not in the other.
+    """
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "bad"}
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v STRING, bad STRING", strict)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRING>", strict)
+    return F.coalesce(held["bad"].isNull() & (F.size(listed) == 1), F.lit(False))
+
+
 def parse_change_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
     """``(parsed, quarantine)``: typed fields of valid JSON bodies; ids of the rest with a reason."""
-    c = t.device_change.select("id", "bulk_change_id", "change_request",
-                               F.try_parse_json("change_request").alias("v"))
-    ok = c.where(F.col("v").isNotNull())
+    c = t.device_change.select("id", "bulk_change_id", "change_request", is_json(F.col("change_request")).alias("valid"))
+    ok = c.where("valid")
 
     def field(name: str) -> F.Column:
-        return F.try_variant_get("v", f"$.{name}", "string")
+        return F.get_json_object("change_request", f"$.{name}")
 
     effective = F.try_to_timestamp(field("effective"), F.lit("yyyy-MM-dd")).cast("date")
     parsed = ok.select("id", "bulk_change_id", field("change").alias("change"), field("iccid").alias("iccid"),
                        field("plan").alias("plan"), effective.alias("effective"))
-    bad = c.where(F.col("v").isNull()).select(
+    bad = c.where("NOT valid").select(
         "id", F.when(F.col("change_request").isNull(), "null_body").otherwise("invalid_json").alias("reason"),
         "change_request")
     return parsed, bad

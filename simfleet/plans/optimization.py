@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.units import DECIMAL_MB_INTEGRATION
 from ..functions.zones import render_local
 from ..operators.devices import device_of, devices, family_of
 from ..operators.joins import fixed_dim, top1
@@ -46,10 +47,10 @@ def best_queues(queues: DataFrame) -> DataFrame:
                        "total_overage_charge_amt", "session_id")
 
 
-def charge_lines(t: Tables) -> DataFrame:
+def charge_lines(t: Tables, *queue_columns: str) -> DataFrame:
     """Charge lines with their queue's instance and session; lines without a queue drop out."""
     q = t.optimization_queue.select(F.col("id").alias("queue_id"), "instance_id", "session_id",
-                                    "billing_period_end_date")
+                                    "billing_period_end_date", *queue_columns)
     return t.optimization_charge.join(q, "queue_id", "inner")
 
 
@@ -288,11 +289,13 @@ FROM optimization_queue GROUP BY session_id HAVING COUNT(*) FILTER (WHERE run_st
 # ------------------------------------------- optimization_export_device_assignments
 
 def device_assignments(t: Tables) -> DataFrame:
-    """Per charge line: assigned plan, charge and average cost per binary megabyte."""
-    lines = charge_lines(t)
+    """Per charge line: assigned plan, charge and average cost per megabyte, as its carrier counts them."""
+    carrier = fixed_dim(t.service_provider.select(F.col("id").alias("service_provider_id"), "integration_id"), "service_provider")
+    lines = charge_lines(t, "service_provider_id").join(carrier, "service_provider_id", "left")
     usage = F.col("data_usage")
+    megabyte = F.when(F.col("integration_id") == DECIMAL_MB_INTEGRATION, F.lit(1e6)).otherwise(F.lit(1048576.0))
     cost = F.when(usage.isNotNull() & (usage != 0) & F.col("charge_amount").isNotNull(),
-                  F.col("charge_amount").cast("double") / (usage.cast("double") / F.lit(1048576.0)))
+                  F.col("charge_amount").cast("double") / (usage.cast("double") / megabyte))
     return lines.select("id", "instance_id",
                         family_of(F.col("m2m_device_id"), F.col("mobility_device_id")).alias("family"),
                         device_of(F.col("m2m_device_id"), F.col("mobility_device_id")).alias("device_id"),
@@ -305,12 +308,14 @@ def run_optimization_export_device_assignments(spark: SparkSession, data_dir: st
 
 OPTIMIZATION_EXPORT_DEVICE_ASSIGNMENTS_SQL = f"""
 WITH {_LINES_SQL.strip()}
-SELECT id, instance_id,
+SELECT l.id, instance_id,
        CASE WHEN m2m_device_id IS NOT NULL THEN 'm2m' WHEN mobility_device_id IS NOT NULL THEN 'mobility' END AS family,
        COALESCE(m2m_device_id, mobility_device_id) AS device_id, rate_plan_code, charge_amount,
        CASE WHEN data_usage IS NULL OR data_usage = 0 OR charge_amount IS NULL THEN NULL
-            ELSE CAST(charge_amount AS DOUBLE) / (CAST(data_usage AS DOUBLE) / 1048576.0) END AS cost_per_mb
-FROM lines
+            ELSE CAST(charge_amount AS DOUBLE) / (CAST(data_usage AS DOUBLE)
+                 / CASE WHEN p.integration_id = 12 THEN 1000000.0 ELSE 1048576.0 END) END AS cost_per_mb
+FROM (SELECT lines.*, q.service_provider_id FROM lines JOIN optimization_queue q ON q.id = lines.queue_id) l
+LEFT JOIN service_provider p ON p.id = l.service_provider_id
 """
 
 
@@ -691,3 +696,35 @@ SELECT session_id, COUNT(*) AS lines, COUNT(DISTINCT trim(iccid)) AS sims,
        COUNT(*) FILTER (WHERE has_errors IS TRUE) AS error_lines
 FROM lines GROUP BY session_id
 """
+
+
+# ------------------------------------------------------------ customer_session_list
+
+def customer_sessions(t: Tables) -> DataFrame:
+    """Each customer's optimization sessions that have charge lines, with their billing period ends.
+
+    Customers of one name share a list. Sessions are ordered as numbers, then by
+    date with unknown dates last.
+    """
+    charged = t.optimization_queue.join(t.optimization_charge.select(F.col("queue_id").alias("id")), "id", "left_semi")
+    customers = t.tenant_customer.select(F.col("id").alias("customer_id"), "customer_name")
+    end = F.col("billing_period_end_date").cast("date")
+    session = F.struct("session_id", end.isNull().alias("open"), end.alias("end"))
+    return charged.join(customers, "customer_id").groupBy("customer_name").agg(F.transform(
+        F.array_sort(F.collect_set(session)),
+        lambda s: F.struct(s["session_id"].cast("string").alias("session_id"), s["end"].cast("string").alias("billing_period_end_date")),
+    ).alias("sessions"))
+
+
+def run_customer_session_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_sessions(Tables(spark, data_dir))
+
+
+CUSTOMER_SESSION_LIST_SQL = """
+WITH s AS (
+  SELECT DISTINCT c.customer_name, q.session_id, CAST(q.billing_period_end_date AS DATE) AS d
+  FROM optimization_charge o JOIN optimization_queue q ON q.id = o.queue_id JOIN tenant_customer c ON c.id = q.customer_id
+)
+SELECT customer_name, list(row(CAST(session_id AS VARCHAR), CAST(d AS VARCHAR)) ORDER BY session_id, d NULLS LAST) AS sessions
+FROM s GROUP BY customer_name
+"""

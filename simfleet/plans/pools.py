@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio, to_units
+from ..functions.periods import current_billing_period
 from ..functions.units import bytes_to_mb
 from ..operators.devices import devices
 from ..operators.joins import fixed_dim
@@ -194,3 +195,103 @@ SELECT pool_id, COUNT(*) AS devices, COUNT(*) FILTER (WHERE is_active) AS active
             END AS DECIMAL(18,2)) AS share_percent
 FROM d GROUP BY pool_id
 """
+
+
+# ---------------------------------------------------------- shared mobility allowances
+
+def shared_usage(t: Tables) -> DataFrame:
+    """The carriers' usage of shared mobility plans, blank group and pool ids as null."""
+    return t.mobility_device_usage_aggregate.withColumns({c: F.nullif(F.trim(c), F.lit("")) for c in ("data_group_id", "pool_id")})
+
+
+def devices_by(t: Tables, column: str) -> DataFrame:
+    """How many mobility devices share each value of ``column``."""
+    ids = t.mobility_device.select(F.nullif(F.trim(column), F.lit("")).alias(column)).where(F.col(column).isNotNull())
+    return ids.groupBy(column).agg(F.count("*").alias(f"{column}_devices"))
+
+
+def pool_groups_with_cycles(t: Tables, as_of: str = "2024-12-15 12:00:00") -> DataFrame:
+    """Use and remainder of each shared allowance, with its devices and the carrier's billing cycle."""
+    carrier = fixed_dim(t.service_provider.select(
+        F.col("id").alias("service_provider_id"), F.col("display_name").alias("service_provider_name"),
+        current_billing_period(F.col("bill_period_end_day"), F.col("bill_period_end_hour"), F.lit(as_of).cast("timestamp_ntz")).alias("cycle")),
+        "service_provider")
+    rows = shared_usage(t).where("pool_id IS NOT NULL OR data_group_id IS NOT NULL")
+    rows = (rows.join(carrier, "service_provider_id").join(t.mobility_device.select("billing_account_number"), "billing_account_number", "left_semi")
+            .join(devices_by(t, "pool_id"), "pool_id", "left").join(devices_by(t, "data_group_id"), "data_group_id", "left"))
+    used, limit = F.coalesce("data_usage", F.lit(0)), F.nullif("data_total", F.lit(0))
+    return rows.select(
+        "id", "foundation_account_number", "billing_account_number", "data_group_id", "pool_id", "data_usage",
+        F.col("data_total").alias("plan_limit_bytes"), (limit - used).alias("data_remaining"),
+        round_ratio(used.cast("decimal(38,0)") * 100, limit, 2).cast("decimal(18,2)").alias("data_usage_percentage"),
+        round_ratio((limit - used).cast("decimal(38,0)") * 100, limit, 2).cast("decimal(18,2)").alias("data_remaining_percentage"),
+        "service_provider_name", F.coalesce("pool_id_devices", F.lit(0)).alias("pool_device_count"),
+        F.coalesce("data_group_id_devices", F.lit(0)).alias("data_group_device_count"), "created_date", "is_active",
+        F.col("cycle.start_date").alias("billing_cycle_start_date"), F.col("cycle.end_date").alias("billing_cycle_end_date"))
+
+
+def run_pool_group_summary_with_billing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pool_groups_with_cycles(Tables(spark, data_dir))
+
+
+# DuckDB: n * 100 / d rounded half away from zero to 2 decimals, for integers n of any sign and d > 0.
+_SIGNED_PERCENT_SQL = ("CAST(sign({n}) * ((abs(CAST({n} AS HUGEINT)) * 20000 + {d}) // (2 * {d})) * 0.01 AS DECIMAL(18,2))")
+_SHARED_SQL = """
+a AS (SELECT * REPLACE (NULLIF(trim(data_group_id), '') AS data_group_id, NULLIF(trim(pool_id), '') AS pool_id) FROM mobility_device_usage_aggregate),
+m AS (SELECT * REPLACE (NULLIF(trim(data_group_id), '') AS data_group_id, NULLIF(trim(pool_id), '') AS pool_id) FROM mobility_device)"""
+
+POOL_GROUP_SUMMARY_WITH_BILLING_CYCLES_SQL = f"""
+WITH {_SHARED_SQL.strip()},
+day AS (SELECT TIMESTAMP '2024-12-15 12:00:00' AS as_of),
+ends AS (
+  SELECT p.id, k, CASE WHEN bill_period_end_day IS NOT NULL THEN
+         make_timestamp(year(first), month(first), least(bill_period_end_day, day(last_day(first))), COALESCE(bill_period_end_hour, 0), 0, 0) END AS e
+  FROM service_provider p, (SELECT k, CAST(date_trunc('month', as_of) AS DATE) + to_months(CAST(k AS INT)) AS first FROM day, range(-1, 2) r(k)) months
+),
+cycle AS (
+  SELECT now.id, CASE WHEN now.e >= as_of THEN before.e ELSE now.e END AS s, CASE WHEN now.e >= as_of THEN now.e ELSE after.e END AS e
+  FROM day, ends now JOIN ends before ON before.id = now.id AND before.k = -1 JOIN ends after ON after.id = now.id AND after.k = 1 WHERE now.k = 0
+),
+x AS (SELECT *, COALESCE(data_usage, 0) AS used, NULLIF(data_total, 0) AS lim FROM a WHERE pool_id IS NOT NULL OR data_group_id IS NOT NULL)
+SELECT x.id, foundation_account_number, billing_account_number, data_group_id, pool_id, data_usage, data_total AS plan_limit_bytes,
+       lim - used AS data_remaining, {_SIGNED_PERCENT_SQL.format(n="used", d="lim")} AS data_usage_percentage,
+       {_SIGNED_PERCENT_SQL.format(n="(lim - used)", d="lim")} AS data_remaining_percentage, p.display_name AS service_provider_name,
+       (SELECT COUNT(*) FROM m WHERE m.pool_id = x.pool_id) AS pool_device_count,
+       (SELECT COUNT(*) FROM m WHERE m.data_group_id = x.data_group_id) AS data_group_device_count, x.created_date, x.is_active,
+       cycle.s AS billing_cycle_start_date, cycle.e AS billing_cycle_end_date
+FROM x JOIN service_provider p ON p.id = x.service_provider_id JOIN cycle ON cycle.id = p.id
+WHERE billing_account_number IN (SELECT billing_account_number FROM mobility_device WHERE billing_account_number IS NOT NULL)
+"""
+
+
+def top_group_pools(t: Tables, n: int = 12) -> DataFrame:
+    """The ``n`` shared data groups or pools that have used most of their allowance (a top-k report)."""
+    rows = shared_usage(t).where("data_total <> 0")
+    known = [F.col(f"{c}_devices").isNotNull() for c in ("data_group_id", "pool_id")]
+    rows = (rows.join(devices_by(t, "data_group_id"), "data_group_id", "left").join(devices_by(t, "pool_id"), "pool_id", "left")
+            .where(known[0] | known[1]))
+    percent = round_ratio(F.coalesce("data_usage", F.lit(0)).cast("decimal(38,0)") * 100, F.col("data_total"), 2).cast("decimal(18,2)")
+    keys = ["foundation_account_number", "data_group_id", "pool_id"]
+    groups = rows.groupBy(*keys).agg(F.max(percent).alias("usage_percent"))
+    order = [F.desc("usage_percent"), *(F.asc_nulls_last(k) for k in keys)]
+    # The window sees only the n rows of the top-k.
+    top = groups.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return top.select("rank", F.coalesce("data_group_id", "pool_id").alias("name"), *keys, "usage_percent")
+
+
+def run_top_group_pools_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_group_pools(Tables(spark, data_dir))
+
+
+TOP_GROUP_POOLS_BY_USAGE_SQL = f"""
+WITH {_SHARED_SQL.strip()},
+g AS (
+  SELECT foundation_account_number, data_group_id, pool_id,
+         MAX({_SIGNED_PERCENT_SQL.format(n="COALESCE(data_usage, 0)", d="data_total")}) AS usage_percent
+  FROM a WHERE data_total <> 0 AND (data_group_id IN (SELECT data_group_id FROM m WHERE data_group_id IS NOT NULL)
+                                    OR pool_id IN (SELECT pool_id FROM m WHERE pool_id IS NOT NULL))
+  GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY usage_percent DESC, foundation_account_number NULLS LAST, data_group_id NULLS LAST, pool_id NULLS LAST) AS INT) AS rank,
+       COALESCE(data_group_id, pool_id) AS name, * FROM g ORDER BY rank LIMIT 12
+"""

@@ -307,15 +307,6 @@ def run_job_order_run(spark: SparkSession, data_dir: str, root: str | None = Non
 
 # ---------------------------------------------------------- multi_schema_union_merge
 
-def tag_schemas(frames: Mapping[str, DataFrame], tag_col: str = "schema_tag") -> DataFrame:
-    """Union of the same query run on several schemas, each row tagged with its schema."""
-    tagged = [df.withColumn(tag_col, F.lit(tag)) for tag, df in frames.items()]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def merge_schema_duplicates(df: DataFrame, id_col: str = "id", tag_col: str = "schema_tag") -> DataFrame:
     """Merge rows equal apart from id and tag: ids ascending and distinct tags ascending, joined by '-'."""
     rest = [c for c in df.columns if c not in (id_col, tag_col)]

@@ -10,6 +10,7 @@ target's largest key, and appends them to the target table.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from ..functions.text import snake_case
 from ..operators.numbering import row_number_within
+from ..session import staged
 
 AUDIT_COLUMNS = ("created_by", "created_date", "modified_by", "modified_date")
 
@@ -90,3 +92,29 @@ def split_upload(upload: DataFrame, targets: Mapping[str, tuple[Sequence[str], S
         part = upload.select(*columns)
         out[name] = part.dropDuplicates(list(keys)) if keys else part
     return out
+
+
+#: The customer sheet's columns, and the tables it feeds: their columns, and those that a table holds once.
+CUSTOMER_SHEET = ("agent_name", "customer_name", "rev_customer_id", "tenant_id", "customer_bill_period_end_day", "customer_bill_period_end_hour")
+CUSTOMER_SHEET_TARGETS = {
+    "revcustomer": (("customer_name", "rev_customer_id", "agent_name"), ()),
+    "revagent": (("agent_name",), ("agent_name",)),
+    "customers": (("tenant_id", "customer_name", "customer_bill_period_end_day", "customer_bill_period_end_hour"), ()),
+}
+
+
+def append_sheet(sheet: DataFrame, folder: str, template: Sequence[str] = CUSTOMER_SHEET,
+                 targets: Mapping[str, tuple[Sequence[str], Sequence[str]]] = CUSTOMER_SHEET_TARGETS) -> dict[str, DataFrame]:
+    """Split an uploaded sheet and append each part to its own table under ``folder``; returns the parts.
+
+    A sheet whose columns differ from ``template`` is refused with the names of the
+    missing and the extra columns, before any table changes. The sheet is read
+    once: all parts come from one stored copy.
+    """
+    missing, extra = [c for c in template if c not in sheet.columns], [c for c in sheet.columns if c not in template]
+    if missing or extra:
+        raise ValueError(f"the sheet differs from the template: missing columns {missing}, extra columns {extra}")
+    parts = split_upload(staged(sheet, "customer_sheet"), targets)
+    for name, part in parts.items():
+        part.write.mode("append").parquet(os.path.join(folder, name))
+    return parts

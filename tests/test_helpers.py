@@ -4,7 +4,7 @@ from simfleet.operators.lists import hierarchy, names_for_id_list
 from simfleet.operators.select import select_table
 from simfleet.plans import assurance
 from simfleet.sources.tables import Tables
-from simfleet.sources.uploads import split_upload
+from simfleet.sources.uploads import append_sheet, split_upload
 
 from .conftest import assert_same
 
@@ -61,3 +61,20 @@ def test_split_upload(spark):
     df = spark.createDataFrame([(1, "A", 10), (1, "A", 11), (2, "B", 12)], "cust INT, name STRING, dev INT")
     parts = split_upload(df, {"customers": (["cust", "name"], ["cust"]), "devices": (["dev", "cust"], [])})
     assert parts["customers"].count() == 2 and parts["devices"].count() == 3
+
+
+def test_sheet_feeds_three_tables_or_none(spark, tmp_path):
+    # Made-up customers.
+    rows = [("Ann", "Acme", "A1", 1, 31, 0), ("Ann", "Acme", "A1", 2, None, None), (None, "Bolt", "B1", None, None, None), (None, None, "B2", None, None, None)]
+    sheet = spark.createDataFrame(rows, "agent_name STRING, customer_name STRING, rev_customer_id STRING, tenant_id INT, "
+                                        "customer_bill_period_end_day INT, customer_bill_period_end_hour INT")
+    folder = str(tmp_path / "tables")
+    with pytest.raises(ValueError, match=r"missing columns \['agent_name'\], extra columns \['agent'\]"):
+        append_sheet(sheet.withColumnRenamed("agent_name", "agent"), folder)
+    assert not (tmp_path / "tables").exists()
+    for times in (1, 2):
+        append_sheet(sheet, folder)
+        written = {name: [tuple(r) for r in spark.read.parquet(f"{folder}/{name}").collect()] for name in ("revcustomer", "revagent", "customers")}
+        assert sorted(written["revagent"], key=str) == sorted([("Ann",), (None,)] * times, key=str)
+        assert sorted(written["revcustomer"], key=str) == sorted([(r[1], r[2], r[0]) for r in rows] * times, key=str)
+        assert sorted(written["customers"], key=str) == sorted([(r[3], r[1], r[4], r[5]) for r in rows] * times, key=str)
