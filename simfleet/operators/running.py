@@ -1,10 +1,8 @@
-"""First crossing of a threshold by a running sum, per group.
+"""First crossing of a threshold by a running sum, per group, from daily sums.
 
 A running sum over every row of a group is a sort of the whole group in one
-task. Here the group is first reduced to daily sums (a map-side aggregate),
-the crossing day is found from cumulative daily sums (at most 31 rows per
-group and month), and only the rows of that one day are ordered to find the
-exact crossing row.
+task. Daily sums (at most 31 per group and month) tell on which day the sum
+crosses the threshold; only the rows of that day are then ordered.
 """
 
 from __future__ import annotations
@@ -15,29 +13,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_crossing(rows: DataFrame, keys: Sequence[str], ts: str, row_id: str, value: str,
-                   threshold: int) -> DataFrame:
-    """Per ``keys`` whose total exceeds ``threshold``: ``crossed_at`` and ``total``.
+def crossing_days(daily: DataFrame, keys: Sequence[str], day: str, value: str, threshold: int) -> DataFrame:
+    """Per ``keys`` whose total exceeds ``threshold``: the crossing ``day``, ``before`` (the sum until then) and ``total``."""
+    value_sum = F.sum(F.col(value).cast("decimal(38,0)"))
+    so_far = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.withColumns({"_so_far": value_sum.over(so_far), "total": value_sum.over(Window.partitionBy(*keys))})
+    first = running.where(F.col("_so_far") > threshold).groupBy(*keys, "total").agg(
+        F.min(F.struct(F.col(day).alias("day"), (F.col("_so_far") - F.col(value)).alias("before"))).alias("_first"))
+    return first.select(*keys, F.col("_first.day").alias(day), F.col("_first.before").alias("before"), F.col("total").cast("bigint").alias("total"))
 
-    ``crossed_at`` is ``ts`` of the row at which the running sum of ``value``
-    (nulls as 0), ordered by ``ts`` then ``row_id``, first exceeds ``threshold``.
+
+def crossing_rows(rows: DataFrame, crossing: DataFrame, keys: Sequence[str], day: str, ts: str, row_id: str, value: str,
+                  threshold: int) -> DataFrame:
+    """``crossing`` with ``crossed_at``: ``ts`` of the row, in order of ``ts`` and ``row_id``, at which the sum passes ``threshold``.
+
+    ``rows`` holds at least all rows of the crossing days; null values count as 0.
     """
-    v = F.coalesce(F.col(value), F.lit(0)).cast("decimal(38,0)")
-    r = rows.select(*keys, ts, row_id, v.alias("_v"), F.to_date(ts).alias("_day"))
-    daily = r.groupBy(*keys, "_day").agg(F.sum("_v").alias("_d"))
-    # Only groups whose total exceeds the threshold can cross it; the ordered steps run on those alone.
-    totals = daily.groupBy(*keys).agg(F.sum("_d").alias("_total")).where(F.col("_total") > threshold)
-    daily = daily.join(totals.select(*keys), list(keys), "left_semi")
-    w = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    daily = daily.withColumn("_cum", F.sum("_d").over(w))
-    day = daily.where(F.col("_cum") > threshold).groupBy(*keys).agg(
-        F.min(F.struct(F.col("_day"), (F.col("_cum") - F.col("_d")).alias("_prior"))).alias("_c")) \
-        .select(*keys, F.col("_c._day").alias("_day"), F.col("_c._prior").alias("_prior"))
-    in_day = r.join(day, [*keys, "_day"], "inner")
-    wr = Window.partitionBy(*keys, "_day").orderBy(ts, row_id) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_day = in_day.withColumn("_run", F.col("_prior") + F.sum("_v").over(wr))
-    cross = in_day.where(F.col("_run") > threshold).groupBy(*keys).agg(
-        F.min(F.struct(F.col(ts), F.col(row_id))).alias("_x"))
-    return cross.join(totals, list(keys), "inner").select(
-        *keys, F.col(f"_x.{ts}").alias("crossed_at"), F.col("_total").cast("bigint").alias("total"))
+    order = Window.partitionBy(*keys).orderBy(ts, row_id).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = F.sum(F.coalesce(F.col(value), F.lit(0)).cast("decimal(38,0)")).over(order)
+    reached = rows.join(crossing, [*keys, day]).where("total IS NOT NULL").withColumn("_so_far", F.col("before") + added)
+    return reached.where(F.col("_so_far") > threshold).groupBy(*keys, "total").agg(F.min(ts).alias("crossed_at"))

@@ -12,12 +12,11 @@ from ..sources.tables import SCHEMAS
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream table ``name`` of ``data_dir``: ``<name>.parquet``, a file or a folder of files."""
+    """Stream table ``name`` of ``data_dir``: ``<name>.parquet`` and later deliveries ``<name>-*.parquet``, files or folders."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # A single file can only be watched by a pattern; this one matches no other name.
-    return reader.parquet(f"{data_dir}/{name}[.]parquet")
+    return reader.parquet(f"{data_dir}/{name}{{,-*}}.parquet")
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:

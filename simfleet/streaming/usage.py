@@ -1,5 +1,16 @@
 """Streaming usage jobs: daily per-device totals by event time, and monthly
 data-usage threshold alerts.
+
+Each batch adds to what is stored and reads little of it back:
+
+- ``landed``: the usage records themselves, a folder for each day. A batch looks
+  up only the ids of its own days there, to leave out re-delivered records.
+- ``sums``: what each batch adds to a device's day, a folder for each month.
+- ``alerts``: for each batch, the alerts of the device-months that it adds to. The
+  latest one of a device-month counts.
+
+Every row carries its batch, so a batch that is run again after a failure adds
+only copies, which readers leave out.
 """
 
 from __future__ import annotations
@@ -10,11 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.devices import with_device_key
-from ..operators.running import first_crossing
-from ..sinks.store import DEFAULT_BUCKETS, TableStore
+from ..operators.running import crossing_days, crossing_rows
+from ..session import work_dir
 from .sources import run_until_caught_up, stream_folder, stream_table
 
 DAY_KEYS = ["family", "device_id", "day"]
+MONTH_KEYS = ["family", "device_id", "month"]
+
+LANDED = "id BIGINT, family STRING, device_id BIGINT, usage_date TIMESTAMP_NTZ, data_usage BIGINT, batch BIGINT, day DATE"
+SUMS = "family STRING, device_id BIGINT, day DATE, data_usage_bytes BIGINT, records BIGINT, batch BIGINT, month DATE"
+ALERTS = "family STRING, device_id BIGINT, month DATE, crossed_at TIMESTAMP_NTZ, total_bytes BIGINT, batch BIGINT"
 
 
 def _usage_stream(spark: SparkSession, data_dir: str, source_folder: str | None, max_files: int | None) -> DataFrame:
@@ -23,93 +39,83 @@ def _usage_stream(spark: SparkSession, data_dir: str, source_folder: str | None,
     return stream_table(spark, data_dir, "device_usage", max_files)
 
 
-def _attributed(stream: DataFrame) -> DataFrame:
-    rows = with_device_key(stream, "m2m_device_id", "mobility_device_id")
-    return rows.where(F.col("family").isNotNull() & F.col("usage_date").isNotNull())
+def _stored(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(os.path.join(root, name))
 
 
-# ------------------------------------------------------------ usage_window_stream
+def _days(df: DataFrame, column: str) -> list:
+    """The different days or months of a batch, of which the calendar has few."""
+    return [r[0] for r in df.select(column).distinct().collect()]
 
-def land_usage(spark: SparkSession, store_root: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append a batch to the landed usage; returns its rows and all landed records of its months.
 
-    A replayed batch only adds whole-row copies, which readers remove.
-    """
-    rows = _attributed(batch).withColumns({"bill_year": F.year("usage_date"), "bill_month": F.month("usage_date")})
-    landed_path = os.path.join(store_root, "landed_usage")
-    rows.write.mode("append").partitionBy("bill_year", "bill_month").parquet(landed_path)
-    months = [(r["bill_year"], r["bill_month"]) for r in rows.select("bill_year", "bill_month").distinct().collect()]
-    cond = F.lit(False)
-    for y, m in months:
-        cond = cond | (F.col("bill_year") == y) & (F.col("bill_month") == m)
-    return rows, spark.read.schema(rows.schema).parquet(landed_path).where(cond)
+def land_usage(spark: SparkSession, root: str, batch: DataFrame, number: int) -> DataFrame:
+    """Store a batch's records that no earlier batch has brought, and return them."""
+    rows = with_device_key(batch, "m2m_device_id", "mobility_device_id").where("family IS NOT NULL AND usage_date IS NOT NULL")
+    rows = rows.withColumns({"day": F.to_date("usage_date"), "batch": F.lit(number).cast("bigint")}).dropDuplicates(["id"])
+    days = _days(rows, "day")
+    landed = _stored(spark, root, "landed", LANDED).where(F.col("day").isin(days))
+    new = rows.join(landed.where(F.col("batch") < number).select("id", "day"), ["id", "day"], "left_anti")
+    names = [f.name for f in landed.schema]
+    new.select(*names).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(os.path.join(root, "landed"))
+    return _stored(spark, root, "landed", LANDED).where(F.col("day").isin(days) & (F.col("batch") == number)).dropDuplicates(["id"])
 
 
-def daily_batch(spark: SparkSession, store_root: str, batch: DataFrame) -> None:
-    """Land a batch, then total the device-days that it touches from all their records.
+def add_daily_sums(spark: SparkSession, root: str, batch: DataFrame, number: int) -> DataFrame:
+    """Add a batch's new records to the daily sums, and return these records."""
+    new = land_usage(spark, root, batch, number)
+    sums = new.groupBy(*DAY_KEYS).agg(F.coalesce(F.sum("data_usage"), F.lit(0)).alias("data_usage_bytes"), F.count("*").alias("records"))
+    (sums.withColumns({"batch": F.lit(number).cast("bigint"), "month": F.trunc("day", "month")}).hint("rebalance", "month")
+     .write.mode("append").partitionBy("month").parquet(os.path.join(root, "sums")))
+    return new
 
-    So a record counts however late it comes, and in whatever order files arrive.
-    """
-    rows, landed = land_usage(spark, store_root, batch)
-    day = F.to_date("usage_date").alias("day")
-    touched = rows.select("family", "device_id", day).distinct()
-    daily = (landed.withColumn("day", F.to_date("usage_date")).join(touched, DAY_KEYS, "left_semi").distinct()
-             .groupBy(*DAY_KEYS).agg(F.sum(F.coalesce("data_usage", F.lit(0))).cast("bigint").alias("data_usage_bytes"),
-                                     F.count(F.lit(1)).alias("records")))
-    TableStore(spark, store_root, buckets=DEFAULT_BUCKETS).upsert("daily_usage", daily, DAY_KEYS)
-
-
-def run_usage_window_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                            source_folder: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream usage into totals per device and UTC day, re-deliveries removed."""
-    from ..session import work_dir
-    root = root or work_dir(spark, "usage_window_stream")
-    q = (_usage_stream(spark, data_dir, source_folder, max_files).writeStream
-         .foreachBatch(lambda df, _e: daily_batch(spark, root, df))
-         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-         .trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    return TableStore(spark, root, buckets=DEFAULT_BUCKETS).read("daily_usage")
 
+def daily_sums(spark: SparkSession, root: str, months: list | None = None) -> DataFrame:
+    """Bytes and records per device and day, of all months or the given ones."""
+    sums = _stored(spark, root, "sums", SUMS)
+    if months is not None:
+        sums = sums.where(F.col("month").isin(months))
+    return (sums.dropDuplicates([*DAY_KEYS, "batch"]).groupBy(*DAY_KEYS, "month")
+            .agg(F.sum("data_usage_bytes").alias("data_usage_bytes"), F.sum("records").alias("records")))
 
-# ------------------------------------------------------- usage_rule_alerts_stream
 
-ALERT_KEYS = ["family", "device_id", "bill_year", "bill_month"]
+def add_alerts(spark: SparkSession, root: str, batch: DataFrame, number: int, threshold: int) -> None:
+    """Store the alerts of the device-months that a batch adds to.
 
+    Stored sums tell the day on which a device passes the threshold; only the
+    records of those days are read again, for the exact moment.
+    """
+    new = add_daily_sums(spark, root, batch, number).withColumn("month", F.trunc("day", "month"))
+    touched = new.select(*MONTH_KEYS).distinct()
+    daily = daily_sums(spark, root, _days(touched, "month")).join(touched, MONTH_KEYS, "left_semi")
+    crossing = crossing_days(daily, MONTH_KEYS, "day", "data_usage_bytes", threshold)
+    rows = _stored(spark, root, "landed", LANDED).where(F.col("day").isin(_days(crossing, "day"))).dropDuplicates(["id"])
+    alerts = crossing_rows(rows.withColumn("month", F.trunc("day", "month")), crossing, MONTH_KEYS, "day", "usage_date", "id", "data_usage", threshold)
+    alerts.select(*MONTH_KEYS, "crossed_at", F.col("total").alias("total_bytes"), F.lit(number).cast("bigint").alias("batch")) \
+        .write.mode("append").parquet(os.path.join(root, "alerts"))
 
-def alerts_for(landed: DataFrame, touched: DataFrame, threshold: int) -> DataFrame:
-    """Exact alerts of the touched device-months from all landed records of those months."""
-    rows = landed.join(touched, ALERT_KEYS, "left_semi").dropDuplicates(["id"])
-    out = first_crossing(rows, ALERT_KEYS, "usage_date", "id", "data_usage", threshold)
-    return out.withColumnRenamed("total", "total_bytes")
 
+def _run(spark: SparkSession, root: str, stream: DataFrame, each_batch) -> None:
+    """Run ``each_batch`` over the stream until all files are taken; a restart goes on from the checkpoint."""
+    for name, schema in (("landed", LANDED), ("sums", SUMS), ("alerts", ALERTS)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(os.path.join(root, name))
+    run_until_caught_up(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_checkpoint"))
+                        .trigger(availableNow=True).start())
 
-def alert_batch(spark: SparkSession, store_root: str, batch: DataFrame, threshold: int) -> None:
-    """Land a batch, then recompute and upsert the alerts of the device-months it touched.
 
-    Landing is an append partitioned by month, and a replayed batch only adds
-    whole-row copies that the id de-duplication removes, so a re-run after a
-    failure is harmless. Recomputing touched months from all their landed
-    records keeps the crossing exact when records arrive late or out of order.
-    """
-    rows, landed = land_usage(spark, store_root, batch)
-    touched = rows.select(*ALERT_KEYS).distinct()
-    TableStore(spark, store_root, buckets=DEFAULT_BUCKETS).upsert("alerts", alerts_for(landed, touched, threshold), ALERT_KEYS)
+def run_usage_window_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                            source_folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream usage into totals per device and UTC day, re-deliveries removed."""
+    root = root or work_dir(spark, "usage_window_stream")
+    _run(spark, root, _usage_stream(spark, data_dir, source_folder, max_files), lambda df, n: add_daily_sums(spark, root, df, n))
+    return daily_sums(spark, root).select(*DAY_KEYS, "data_usage_bytes", "records")
 
 
 def run_usage_rule_alerts_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                                  threshold: int = 1 << 30, source_folder: str | None = None,
                                  max_files: int | None = 1) -> DataFrame:
     """One alert per device and month whose running usage exceeds ``threshold`` bytes."""
-    from ..session import work_dir
     root = root or work_dir(spark, "usage_rule_alerts_stream")
-    stream = _usage_stream(spark, data_dir, source_folder, max_files)
-    q = (stream.writeStream.foreachBatch(lambda df, _e: alert_batch(spark, root, df, threshold))
-         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-         .trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    alerts = TableStore(spark, root, buckets=DEFAULT_BUCKETS).read("alerts")
-    if alerts is None:
-        return spark.createDataFrame([], "family STRING, device_id BIGINT, bill_year INT, bill_month INT, "
-                                         "crossed_at TIMESTAMP_NTZ, total_bytes BIGINT")
-    return alerts.select(*ALERT_KEYS, "crossed_at", "total_bytes")
+    _run(spark, root, _usage_stream(spark, data_dir, source_folder, max_files), lambda df, n: add_alerts(spark, root, df, n, threshold))
+    latest = _stored(spark, root, "alerts", ALERTS).groupBy(*MONTH_KEYS).agg(F.max(F.struct("batch", "crossed_at", "total_bytes")).alias("alert"))
+    return latest.select("family", "device_id", F.year("month").alias("bill_year"), F.month("month").alias("bill_month"),
+                         "alert.crossed_at", "alert.total_bytes")

@@ -195,3 +195,32 @@ def test_usage_stream_reads_folders_in_any_order_without_loss(spark, small_dir,
     split = sus.run_usage_window_stream(spark, str(tmp_path / "data"), root=str(tmp_path / "a"), max_files=2)
     whole = sus.run_usage_window_stream(spark, small_dir, root=str(tmp_path / "b"))
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_alerts_with_late_and_repeated_records_and_a_batch_run_twice(spark, tmp_path):
+    import datetime as dt
+
+    def batch(*rows):
+        return spark.createDataFrame([(i, 1, None, n, dt.datetime(2024, 5, d, h)) for i, d, h, n in rows],
+                                     "id BIGINT, m2m_device_id BIGINT, mobility_device_id BIGINT, data_usage BIGINT, usage_date TIMESTAMP_NTZ")
+
+    batches = [batch((1, 10, 1, 60), (2, 20, 1, 30)), batch((3, 20, 2, 30), (1, 10, 1, 60), (4, 21, 0, None)), batch((5, 9, 5, 35), (2, 20, 1, 30), (6, 10, 0, 4))]
+    root, found = str(tmp_path), []
+    for name, schema in (("landed", sus.LANDED), ("sums", sus.SUMS), ("alerts", sus.ALERTS)):
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}")
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # as after a failure
+            sus.add_alerts(spark, root, rows, number, 95)
+        alerts = spark.read.schema(sus.ALERTS).parquet(f"{root}/alerts").where(f"batch = {number}").distinct().collect()
+        found.append([(a["crossed_at"].day, a["crossed_at"].hour, a["total_bytes"]) for a in alerts])
+    assert found == [[], [(20, 2, 120)], [(10, 1, 159)]]
+    assert sorted(map(tuple, sus.daily_sums(spark, root).select("data_usage_bytes", "records").collect())) == [(0, 1), (35, 1), (60, 2), (64, 2)]
+
+
+def test_stream_reads_only_its_own_table(spark, small_dir, tmp_path):
+    from simfleet.streaming.sources import run_until_caught_up, stream_table
+    seen = []
+    query = stream_table(spark, small_dir, "mobility_device").writeStream.foreachBatch(lambda df, _: seen.append(df.count())) \
+        .option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start()
+    run_until_caught_up(query)
+    assert sum(seen) == spark.read.parquet(os.path.join(small_dir, "mobility_device.parquet")).count()
