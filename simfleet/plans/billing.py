@@ -223,3 +223,72 @@ SELECT customer_id, CAST(year(m) AS INT) AS bill_year, CAST(month(m) AS INT) AS
        CAST(SUM(base) + COALESCE(SUM(over), 0) AS DECIMAL(38,4)) AS total_amount
 FROM y GROUP BY 1, 2, 3
 """
+
+
+# ------------------------------------------------------------------ customer_margin
+
+def carrier_costs(t: Tables) -> DataFrame:
+    """Each active device with its customer and what its carrier charges for this cycle (null without a known plan)."""
+    dev = devices(t.m2m_device, t.mobility_device, ["service_provider_id", "customer_id", "carrier_rate_plan", "carrier_cycle_usage", "is_active"]).where("is_active")
+    carrier = fixed_dim(t.service_provider.select(F.col("id").alias("service_provider_id"), "integration_id"), "service_provider")
+    plans = t.carrier_rate_plan.groupBy("service_provider_id", F.col("rate_plan_code").alias("carrier_rate_plan")).agg(
+        F.min(F.struct("id", "plan_mb", "base_rate", "overage_rate_cost")).alias("plan"))
+    rows = dev.join(carrier, "service_provider_id", "left").join(F.broadcast(plans), ["service_provider_id", "carrier_rate_plan"], "left")
+    none = F.lit(0).cast("decimal(20,4)")
+    usage = bytes_to_mb(F.col("carrier_cycle_usage"), F.col("integration_id")).cast("decimal(20,3)")
+    excess = F.when(F.col("plan.plan_mb") == 0, none).otherwise(F.greatest(usage - F.col("plan.plan_mb").cast("decimal(20,10)"), none))
+    rate, base = (F.coalesce(F.col(f"plan.{c}"), F.lit(0)).cast("decimal(20,10)") for c in ("overage_rate_cost", "base_rate"))
+    # Carriers' prices have ten decimals: both factors are narrowed so that their product keeps 14 of them.
+    cost = F.round(base + excess.cast("decimal(17,7)") * rate.cast("decimal(17,7)"), 4).cast(MONEY)
+    return rows.select("family", "device_id", "customer_id", F.when(F.col("plan").isNotNull(), cost).alias("carrier_cost"))
+
+
+def customer_margin(t: Tables) -> DataFrame:
+    """What customers pay for their devices' services less what the carriers charge for these devices."""
+    of = F.array(F.struct(F.lit(M2M).alias("family"), F.col("m2m_device_id").alias("device_id")),
+                 F.struct(F.lit(MOBILITY).alias("family"), F.col("mobility_device_id").alias("device_id")))
+    billed = (t.rev_service.select(F.explode(of).alias("device"), "products").where("device.device_id IS NOT NULL")
+              .select("device.*", F.explode(billed_lines(F.col("products"))).alias("line"))
+              .groupBy("family", "device_id").agg(F.sum(F.col("line.rate") * F.col("line.quantity")).cast(MONEY).alias("billed")))
+    rows = carrier_costs(t).join(billed, ["family", "device_id"], "left")
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(MONEY)
+
+    return rows.groupBy("customer_id").agg(
+        F.count("*").alias("devices"), F.count_if(F.col("carrier_cost").isNull()).alias("unpriced_devices"), total("billed").alias("billed_amount"),
+        total("carrier_cost").alias("carrier_cost")).withColumn("margin", (F.col("billed_amount") - F.col("carrier_cost")).cast(MONEY))
+
+
+def run_customer_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_margin(Tables(spark, data_dir))
+
+
+CUSTOMER_MARGIN_SQL = f"""
+WITH {_LINES_SQL.strip()},
+d AS (
+  SELECT 'm2m' AS family, id, service_provider_id, customer_id, carrier_rate_plan, carrier_cycle_usage FROM m2m_device WHERE is_active
+  UNION ALL SELECT 'mobility', id, service_provider_id, customer_id, carrier_rate_plan, carrier_cycle_usage FROM mobility_device WHERE is_active
+),
+b AS (
+  SELECT family, device_id, SUM(l.rate * l.quantity) AS billed FROM lines JOIN (
+    SELECT id AS service_id, 'm2m' AS family, m2m_device_id AS device_id FROM rev_service
+    UNION ALL SELECT id, 'mobility', mobility_device_id FROM rev_service) USING (service_id) GROUP BY 1, 2
+),
+p AS (SELECT DISTINCT ON (service_provider_id, rate_plan_code) * FROM carrier_rate_plan ORDER BY service_provider_id, rate_plan_code, id),
+x AS (
+  SELECT d.*, p.id AS plan_id, b.billed, p.plan_mb, p.base_rate, p.overage_rate_cost,
+         {MB_SQL.format(i='s.integration_id', b='carrier_cycle_usage')} AS mb
+  FROM d LEFT JOIN service_provider s ON s.id = d.service_provider_id
+  LEFT JOIN p ON p.service_provider_id = d.service_provider_id AND p.rate_plan_code = d.carrier_rate_plan
+  LEFT JOIN b ON b.family = d.family AND b.device_id = d.id
+),
+y AS (
+  SELECT *, CASE WHEN plan_id IS NOT NULL THEN CAST(round(CAST(COALESCE(base_rate, 0) AS DECIMAL(20,10)) + CASE WHEN plan_mb = 0 THEN 0 ELSE
+    CAST(greatest(mb - plan_mb, 0) AS DECIMAL(17,7)) * CAST(COALESCE(overage_rate_cost, 0) AS DECIMAL(17,7)) END, 4) AS DECIMAL(38,4)) END AS cost FROM x
+)
+SELECT customer_id, COUNT(*) AS devices, COUNT(*) FILTER (WHERE plan_id IS NULL) AS unpriced_devices,
+       CAST(COALESCE(SUM(billed), 0) AS DECIMAL(38,4)) AS billed_amount, CAST(COALESCE(SUM(cost), 0) AS DECIMAL(38,4)) AS carrier_cost,
+       CAST(COALESCE(SUM(billed), 0) - COALESCE(SUM(cost), 0) AS DECIMAL(38,4)) AS margin
+FROM y GROUP BY 1
+"""

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.units import DECIMAL_MB_INTEGRATION
+from ..functions.numeric import charge, round_ratio, to_units
+from ..functions.units import DECIMAL_MB_INTEGRATION, bytes_to_mb
 from ..functions.zones import render_local
 from ..operators.devices import device_of, devices, family_of
 from ..operators.joins import fixed_dim, top1
 from ..operators.numbering import row_number_within
 from ..sources.tables import Tables
+from .usage import MB_SQL
 
 MONEY = "decimal(38,4)"
 
@@ -728,3 +730,62 @@ WITH s AS (
 SELECT customer_name, list(row(CAST(session_id AS VARCHAR), CAST(d AS VARCHAR)) ORDER BY session_id, d NULLS LAST) AS sessions
 FROM s GROUP BY customer_name
 """
+
+
+# -------------------------------------------------------------- optimization_savings
+
+def optimization_savings(t: Tables) -> DataFrame:
+    """Each session's lines of the cheapest queues, priced with their new and with their previous plans."""
+    queues = best_queues(t.optimization_queue).select("queue_id").join(
+        t.optimization_queue.select(F.col("id").alias("queue_id"), "session_id", "service_provider_id"), "queue_id")
+    carrier = fixed_dim(t.service_provider.select(F.col("id").alias("service_provider_id"), "integration_id"), "service_provider")
+    lines = t.optimization_charge.select("queue_id", "rate_plan_id", "previous_rate_plan_id", "data_usage").join(queues, "queue_id") \
+        .join(carrier, "service_provider_id", "left").withColumn("mb", bytes_to_mb(F.col("data_usage"), F.col("integration_id")))
+    none = F.lit(0).cast("decimal(20,4)")
+    for column, price in (("rate_plan_id", "new"), ("previous_rate_plan_id", "previous")):
+        plan = fixed_dim(t.rate_plan.select(F.col("id").alias(column), "plan_mb", "base_rate", "overage_rate_cost"), "rate_plan")
+        excess = F.greatest(F.col("mb").cast("decimal(20,3)") - F.col("plan_mb").cast("decimal(20,10)"), none)
+        cost = charge(F.coalesce("base_rate", none), excess, F.coalesce("overage_rate_cost", none))
+        lines = lines.join(plan, column, "left").withColumn(price, F.when(F.col("plan_mb").isNotNull(), cost)).drop("plan_mb", "base_rate", "overage_rate_cost")
+    priced = F.col("new").isNotNull() & F.col("previous").isNotNull()
+
+    def total(price: str) -> Column:
+        return F.coalesce(F.sum(F.when(priced, F.col(price))), F.lit(0)).cast("decimal(38,4)").alias(f"{price}_amount")
+
+    sums = lines.groupBy("session_id").agg(F.count("*").alias("lines"), F.count_if(~priced).alias("unpriced_lines"), total("previous"), total("new"))
+    saving = (F.col("previous_amount") - F.col("new_amount")).cast("decimal(38,4)")
+    percent = round_ratio(to_units(saving, 4) * 100, to_units(F.col("previous_amount"), 4), 2).cast("decimal(18,2)")
+    return sums.withColumns({"saving": saving, "saving_percent": percent})
+
+
+def run_optimization_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return optimization_savings(Tables(spark, data_dir))
+
+
+_PRICE_SQL = ("CAST(round(CAST(COALESCE({p}.base_rate, 0) AS DECIMAL(20,4)) + CAST(greatest(mb - {p}.plan_mb, 0) AS DECIMAL(20,10))"
+              " * CAST(COALESCE({p}.overage_rate_cost, 0) AS DECIMAL(14,4)), 4) AS DECIMAL(38,4))")
+
+OPTIMIZATION_SAVINGS_SQL = f"""
+WITH best AS (
+  SELECT DISTINCT ON (comm_plan_group_id) id, session_id, service_provider_id FROM optimization_queue WHERE total_cost IS NOT NULL
+  ORDER BY comm_plan_group_id, total_cost, id
+),
+l AS (
+  SELECT b.session_id, o.rate_plan_id, o.previous_rate_plan_id, {MB_SQL.format(i='s.integration_id', b='o.data_usage')} AS mb
+  FROM optimization_charge o JOIN best b ON b.id = o.queue_id LEFT JOIN service_provider s ON s.id = b.service_provider_id
+),
+x AS (
+  SELECT session_id, n.id IS NOT NULL AND p.id IS NOT NULL AS priced, {_PRICE_SQL.format(p='n')} AS new, {_PRICE_SQL.format(p='p')} AS previous
+  FROM l LEFT JOIN rate_plan n ON n.id = l.rate_plan_id LEFT JOIN rate_plan p ON p.id = l.previous_rate_plan_id
+),
+s AS (
+  SELECT session_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE NOT priced) AS unpriced_lines,
+         CAST(COALESCE(SUM(previous) FILTER (WHERE priced), 0) AS DECIMAL(38,4)) AS previous_amount,
+         CAST(COALESCE(SUM(new) FILTER (WHERE priced), 0) AS DECIMAL(38,4)) AS new_amount
+  FROM x GROUP BY 1
+),
+u AS (SELECT *, CAST((previous_amount - new_amount) * 10000 AS HUGEINT) AS n, CAST(previous_amount * 10000 AS HUGEINT) AS d FROM s)
+SELECT session_id, lines, unpriced_lines, previous_amount, new_amount, CAST(previous_amount - new_amount AS DECIMAL(38,4)) AS saving,
+       CASE WHEN d <> 0 THEN CAST(CAST(CASE WHEN n < 0 THEN -1 ELSE 1 END * ((abs(n) * 20000 + d) // (2 * d)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END AS saving_percent
+FROM u
+"""

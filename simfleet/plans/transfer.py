@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.filters import condition, past_mark
+from ..functions.marks import id_and_time, parse_mark
 from ..functions.periods import parse_ts, ts_ntz
 from ..operators.devices import devices, device_of, family_of
 from ..operators.numbering import row_number_within
@@ -71,10 +72,13 @@ def incremental_copy(spark: SparkSession, source: DataFrame, table: str, store:
     """Upsert rows past the mark into ``table`` by id; advance the mark after the commit.
 
     The mark comes from the saved job state when present, else from the
-    arguments. Returns the target and the job state after the run.
+    arguments. A state saved as text may hold a number, a time or a list of both.
+    Returns the target and the job state after the run.
     """
     saved = state.load(job).get("mark")
-    if saved:
+    if isinstance(saved, str):
+        mark_id, mark_time = id_and_time(parse_mark(saved))
+    elif saved:
         mark_id, mark_time = saved.get("id"), saved.get("time")
     t = parse_ts(mark_time) if isinstance(mark_time, str) else mark_time
     pred = past_mark([(F.col("id"), None if mark_id is None else F.lit(mark_id)),

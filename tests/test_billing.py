@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simfleet.operators import hierarchy
-from simfleet.plans import billing
+from simfleet.plans import billing, optimization
 from simfleet.sources.tables import SCHEMAS, Tables
 
 from .conftest import assert_same
@@ -15,6 +15,8 @@ CASES = [
     (billing.run_billing_product_lines, billing.BILLING_PRODUCT_LINES_SQL),
     (billing.run_customer_directory, billing.CUSTOMER_DIRECTORY_SQL),
     (billing.run_customer_monthly_charges, billing.CUSTOMER_MONTHLY_CHARGES_SQL),
+    (billing.run_customer_margin, billing.CUSTOMER_MARGIN_SQL),
+    (optimization.run_optimization_savings, optimization.OPTIMIZATION_SAVINGS_SQL),
 ]
 
 

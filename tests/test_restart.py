@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from simfleet.functions.marks import parse_mark
 from simfleet.plans.transfer import incremental_copy
 from simfleet.sinks.store import JobState, TableStore, read_text, write_text
 from simfleet.sources.change_feed import parse_lines
@@ -21,6 +24,23 @@ def test_mark_stays_after_an_edit_to_an_old_row(spark, tmp_path):
         assert after["mark"] == {"id": 10, "time": "2024-01-09 00:00:00"}
 
 
+@pytest.mark.parametrize("mark, copied", [("7", {8, 9, 10}), ("2024-01-08 00:00:00", {9, 10}), ("2024-01-08T02:00:00+02:00", {9, 10}),
+                                          ('[9, "2024-01-08"]', {9, 10}), ("[null, 20240109]", set()), ("[9]", {10})])
+def test_copy_resumes_from_each_kind_of_mark(spark, tmp_path, mark, copied):
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 1, i), None) for i in range(1, 11)], "id BIGINT, created_date TIMESTAMP_NTZ, modified_date TIMESTAMP_NTZ")
+    store, state = TableStore(spark, str(tmp_path)), JobState(spark, str(tmp_path))
+    store.write("t", rows.limit(0))
+    state.save("j", {"mark": mark})
+    target, _ = incremental_copy(spark, rows, "t", store, state, "j", "or")
+    assert {r["id"] for r in target.collect()} == copied
+
+
+def test_marks_that_say_nothing():
+    assert parse_mark(None) is None and parse_mark(" ") is None and parse_mark("[]") == []
+    with pytest.raises(ValueError, match="yesterday"):
+        parse_mark("yesterday")
+
+
 def test_text_is_written_whole_and_only_once(spark, tmp_path):
     path = str(tmp_path / "f")
     assert write_text(spark, path, "one", overwrite=False)
