@@ -99,14 +99,19 @@ def separate(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 30)
     return w
 
 
+def draw(labelled: DataFrame, numbers: dict[str, int], per_language: int) -> DataFrame:
+    """About ``per_language`` texts of each language, of which ``numbers`` tells the rows. A repeated text comes once."""
+    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, per_language / n))) for k, n in numbers.items()])
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
+
+
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Machines | None:
     """Learn from about ``per_language`` texts of each language in ``labelled`` (text, lang); None without any."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     numbers = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not numbers:
         return None
-    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, per_language / n))) for k, n in numbers.items()])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = draw(labelled, numbers, per_language)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -35,6 +35,8 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|cookies?|consent|disqus|footer|gdpr|header|login|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|notices|pager|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|"
     r"sponsor\w*|subscribe|toolbar|topbar|widget)(?=$|[\s_-])", re.I)
+#: Names that tell a state of the page, not what an element is: has-sidebar, no-footer, comments-open.
+STATE_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)-\S+|\S+-(?:open|closed))(?!\S)", re.I)
 #: Elements that hold the article where a page has them.
 ARTICLE_TAGS = {"article", "main"}
 #: Elements and names of an article's own text.
@@ -140,12 +142,17 @@ class Page:
         _, above, aside, article = self.open[-1]
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes.strip() else {}
         names = f"{found.get('class', '')} {found.get('id', '')}".strip()
+        holds = tag in ARTICLE_TAGS or found.get("role") == "main"
+        # The article is never known by its names, nor is a header within it something else.
+        named = "" if holds or tag in ("html", "body") else STATE_NAMES.sub("", names)
+        if article:
+            named = re.sub("header", "", named, flags=re.I)
         hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "").lower()
-        aside = (aside or hidden or tag in ASIDE_TAGS and not (tag == "header" and article) or found.get("role", "").lower() in ASIDE_ROLES
-                 or tag not in ("html", "body") and bool(names) and bool(ASIDE_NAMES.search(names)))
+        aside = (aside and tag != "main" or hidden or tag in ASIDE_TAGS and not (tag == "header" and article)
+                 or found.get("role", "").lower() in ASIDE_ROLES or bool(named) and bool(ASIDE_NAMES.search(named)))
         label = f"{tag}.{'.'.join(sorted(names.lower().split()))}" if names else tag
         self.children.setdefault(above, []).append(label)
-        self.open.append((tag, f"{above}/{label}", aside, article or tag in ARTICLE_TAGS or found.get("role") == "main"))
+        self.open.append((tag, f"{above}/{label}", aside, article or holds))
 
     def row(self) -> tuple[list[dict], list[dict]]:
         parents = {parent for _, parent, _, _ in self.blocks}

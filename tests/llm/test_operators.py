@@ -302,3 +302,24 @@ def test_empty_tables(spark, tokenizer, tmp_path):
     for found in (packing.pack_documents(none, tokenizer), mixing.mix(none), mixing.take_mix(none), near_duplicates.near_duplicates(none), licences.scan_licences(none),
                   quality.with_statistics(none), language.identify(none, None), toxicity.score(none, toxicity.Model({}, 0.0))):
         assert found.count() == 0
+
+
+@pytest.mark.parametrize("source", [
+    '<article><header class="entry-header"><h1>Title</h1></header><p>Text</p></article>',
+    '<article><div class="post-header"><h1>Title</h1></div><p>Text</p></article>',
+    '<div class="content has-sidebar"><h1>Title</h1><p>Text</p></div>',
+    '<main class="no-sidebar"><h1>Title</h1><p>Text</p></main>',
+    '<article class="post comments-open"><h1>Title</h1><p>Text</p></article>',
+    '<div class="header-layout"><main><h1>Title</h1><p>Text</p></main></div>',
+    '<div class="site-header">Site</div><div id="post"><h1>Title</h1><p>Text</p></div><div class="comments">First!</div>',
+])
+def test_names_do_not_hide_the_article(source):
+    assert [text for _, _, text, _ in page_text.Page(source).blocks] == ["Title", "Text"]
+
+
+def test_language_sample_holds_a_repeated_text_once(spark):
+    texts = [prose(i, 20) for i in range(40)]
+    rows = frame(spark, texts).select("text", "lang")
+    many = rows.crossJoin(spark.range(500)).drop("id")
+    drawn = language.draw(many, {"en": 20_000}, 10_000).collect()
+    assert 5 < len(drawn) == len({r["text"] for r in drawn}) < 40
