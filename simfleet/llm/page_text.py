@@ -211,7 +211,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     as copies of one page do, it keeps all that. Other columns are ignored.
     """
     blocks = staged(page_blocks(pages), "page-blocks")
-    low = unimportant_nodes(blocks)
+    # Written first, so that Spark knows its size: while it is small, no host's pages have to meet in one task.
+    low = staged(unimportant_nodes(blocks), "style-trees")
     joined = blocks.join(low, "host", "left")
     important = F.filter("blocks", lambda b: b["prose"] | ~(F.array_contains("nodes", b["node"]) | F.array_contains("nodes", b["parent"])))
     kept = F.when(F.col("nodes").isNull() | (F.size(important) == 0), F.col("blocks")).otherwise(important)
