@@ -6,6 +6,8 @@ its status is ``ACTIVE`` and it is marked active.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ..functions.units import bytes_to_mb
 from ..operators.devices import MOBILITY, M2M, devices, distinct_usage, norm_status, with_device_key
 from ..operators.hierarchy import group_totals
 from ..operators.joins import fixed_dim
+from ..session import staged, work_dir
 from ..sources.tables import Tables
 from .usage import MB_SQL
 
@@ -25,6 +28,12 @@ def billed_lines(products: Column) -> Column:
     return F.filter(products, lambda line: (line["status"] == "ACTIVE") & line["is_active"])
 
 
+def served_devices() -> Column:
+    """A service's device of each family; ``device_id`` is null where it has none."""
+    return F.array(F.struct(F.lit(M2M).alias("family"), F.col("m2m_device_id").alias("device_id")),
+                   F.struct(F.lit(MOBILITY).alias("family"), F.col("mobility_device_id").alias("device_id")))
+
+
 # ------------------------------------------------------------ account_group_billing
 
 def account_group_billing(t: Tables) -> DataFrame:
@@ -74,9 +83,7 @@ def billing_product_lines(t: Tables) -> DataFrame:
     family counts for both.
     """
     dev = devices(t.m2m_device, t.mobility_device, ["service_provider_id", "iccid", "msisdn", "sim_status", "customer_id"])
-    of = F.array(F.struct(F.lit(M2M).alias("family"), F.col("m2m_device_id").alias("device_id")),
-                 F.struct(F.lit(MOBILITY).alias("family"), F.col("mobility_device_id").alias("device_id")))
-    services = (t.rev_service.withColumn("device", F.explode(of)).where("device.device_id IS NOT NULL")
+    services = (t.rev_service.withColumn("device", F.explode(served_devices())).where("device.device_id IS NOT NULL")
                 .select("device.*", F.col("id").alias("service_id"), "activated_date", "disconnected_date",
                         F.explode_outer(billed_lines(F.col("products"))).alias("line")))
     carrier = fixed_dim(t.service_provider.select(F.col("id").alias("service_provider_id"), "integration_id"), "service_provider")
@@ -245,9 +252,7 @@ def carrier_costs(t: Tables) -> DataFrame:
 
 def customer_margin(t: Tables) -> DataFrame:
     """What customers pay for their devices' services less what the carriers charge for these devices."""
-    of = F.array(F.struct(F.lit(M2M).alias("family"), F.col("m2m_device_id").alias("device_id")),
-                 F.struct(F.lit(MOBILITY).alias("family"), F.col("mobility_device_id").alias("device_id")))
-    billed = (t.rev_service.select(F.explode(of).alias("device"), "products").where("device.device_id IS NOT NULL")
+    billed = (t.rev_service.select(F.explode(served_devices()).alias("device"), "products").where("device.device_id IS NOT NULL")
               .select("device.*", F.explode(billed_lines(F.col("products"))).alias("line"))
               .groupBy("family", "device_id").agg(F.sum(F.col("line.rate") * F.col("line.quantity")).cast(MONEY).alias("billed")))
     rows = carrier_costs(t).join(billed, ["family", "device_id"], "left")
@@ -292,3 +297,62 @@ SELECT customer_id, COUNT(*) AS devices, COUNT(*) FILTER (WHERE plan_id IS NULL)
        CAST(COALESCE(SUM(billed), 0) - COALESCE(SUM(cost), 0) AS DECIMAL(38,4)) AS margin
 FROM y GROUP BY 1
 """
+
+
+# ------------------------------------------------------ billing_correction_requests
+
+def billing_correction_requests(t: Tables) -> DataFrame:
+    """What would make billing agree with the carriers: product lines to stop, to move to another account or to start.
+
+    A line of a device that isn't live is stopped, one billed to another account than
+    the device's is moved, and a live device without any line gets one.
+    """
+    dev = devices(t.m2m_device, t.mobility_device, ["sim_status", "customer_id", "customer_rate_plan_id"]).withColumn(
+        "live", F.coalesce(norm_status(F.col("sim_status")).isin("activated", "restored"), F.lit(False)))
+    account = t.tenant_customer.select(F.col("id").alias("customer_id"), F.col("rev_customer_id").alias("account"))
+    plan = fixed_dim(t.rate_plan.select(F.col("id").alias("customer_rate_plan_id"), "base_rate"), "rate_plan")
+    billed = t.rev_customer.select(F.col("id").alias("billed_id"), F.col("rev_customer_id").alias("billed_account"))
+    lines = (t.rev_service.select(F.explode(served_devices()).alias("device"), F.col("id").alias("service_id"), F.col("rev_customer_id").alias("billed_id"),
+                                  F.explode(billed_lines(F.col("products"))).alias("line"))
+             .where("device.device_id IS NOT NULL").select("device.*", "service_id", "billed_id", "line").join(billed, "billed_id", "left"))
+    rows = dev.join(account, "customer_id", "left").join(plan, "customer_rate_plan_id", "left").join(lines, ["family", "device_id"], "left")
+    has_line, has_account = F.col("service_id").isNotNull(), F.col("account").isNotNull()
+    action = (F.when(has_line & ~F.col("live"), "stop")
+              .when(has_line & has_account & ~F.col("account").eqNullSafe(F.col("billed_account")), "move")
+              .when(~has_line & has_account & F.col("live"), "start"))
+    amount = F.when(has_line, (F.col("line.rate") * F.col("line.quantity")).cast(MONEY)).otherwise(F.col("base_rate").cast(MONEY))
+    return rows.withColumn("action", action).where("action IS NOT NULL").select(
+        "action", "family", "device_id", "service_id", F.col("line.id").alias("service_product_id"), F.col("billed_account").alias("from_account"),
+        F.when(F.col("action") != "stop", F.col("account")).alias("to_account"), amount.alias("monthly_amount"))
+
+
+def run_billing_correction_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All requests. Those to stop a line that has no id can't be sent; they are also written to ``failed`` with the reason."""
+    requests = staged(billing_correction_requests(Tables(spark, data_dir)), "billing_correction_requests")
+    out_dir = out_dir or work_dir(spark, "billing_correction_requests")
+    (requests.where("action = 'stop' AND service_product_id IS NULL").withColumn("reason", F.lit("the product line has no id"))
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "failed")))
+    return requests
+
+
+BILLING_CORRECTION_REQUESTS_SQL = f"""
+WITH {_LINES_SQL.strip()},
+d AS (
+  SELECT x.*, COALESCE(lower(trim(sim_status)) IN ('activated', 'restored'), false) AS live, c.rev_customer_id AS account FROM (
+    SELECT 'm2m' AS family, id, sim_status, customer_id, customer_rate_plan_id FROM m2m_device
+    UNION ALL SELECT 'mobility', id, sim_status, customer_id, customer_rate_plan_id FROM mobility_device) x
+  LEFT JOIN tenant_customer c ON c.id = x.customer_id
+),
+b AS (
+  SELECT d.*, s.id AS service_id, lines.l, r.rev_customer_id AS billed
+  FROM d JOIN rev_service s ON d.id = CASE d.family WHEN 'm2m' THEN s.m2m_device_id ELSE s.mobility_device_id END
+  JOIN lines ON lines.service_id = s.id LEFT JOIN rev_customer r ON r.id = s.rev_customer_id
+)
+SELECT CASE WHEN live THEN 'move' ELSE 'stop' END AS action, family, id AS device_id, service_id, l.id AS service_product_id,
+       billed AS from_account, CASE WHEN live THEN account END AS to_account, CAST(l.rate * l.quantity AS DECIMAL(38,4)) AS monthly_amount
+FROM b WHERE NOT live OR (account IS NOT NULL AND account IS DISTINCT FROM billed)
+UNION ALL
+SELECT 'start', family, d.id, NULL, NULL, NULL, account, CAST(p.base_rate AS DECIMAL(38,4))
+FROM d LEFT JOIN rate_plan p ON p.id = d.customer_rate_plan_id
+WHERE live AND account IS NOT NULL AND NOT EXISTS (FROM b WHERE b.family = d.family AND b.id = d.id)
+"""

@@ -1,6 +1,6 @@
 """Bulk change requests: per-request progress, stacked counts, typed parsing of
-the JSON request bodies, request building from an ICCID list, and the unified
-change-request table of both device families.
+the JSON request bodies, request building from an ICCID list, the unified
+change-request table of both device families, and changes applied to the devices.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.devices import devices
-from ..operators.joins import top1
+from ..operators.joins import fixed_dim, top1
+from ..session import work_dir
 from ..sources.tables import Tables
 
 
@@ -99,7 +100,6 @@ def parse_change_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 def run_bulk_change_json_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the bodies, write the quarantine table, return the parsed rows."""
-    from ..session import work_dir
     parsed, bad = parse_change_requests(Tables(spark, data_dir))
     out_dir = out_dir or work_dir(spark, "bulk_change_json_parse")
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
@@ -186,3 +186,77 @@ def unified_change_requests(t: Tables) -> DataFrame:
 
 def run_unify_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return unified_change_requests(Tables(spark, data_dir))
+
+
+# ----------------------------------------------------------------- bulk_change_apply
+
+# The sim_status that a change of each type sets.
+SETS_STATUS = {"Activate": "Activated", "Deactivate": "Deactivated"}
+ARCHIVE, NEW_PLAN = "Archive", "Change Rate Plan"
+
+
+def processed_changes(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """``(applying, rejected)``: successfully processed lines; apart, the plan changes that name no plan."""
+    body = F.col("change_request")
+    named = is_json(body) & F.expr("schema_of_variant(from_json(change_request, 'plan VARIANT').plan) = 'STRING'")
+    lines = t.device_change.where("processed_date IS NOT NULL AND has_errors IS NOT TRUE").select(
+        "id", F.col("change_family").alias("family"), F.trim("iccid").alias("iccid"), "change_type", "processed_date", "change_request",
+        F.when((F.col("change_type") == NEW_PLAN) & named, F.get_json_object(body, "$.plan")).alias("plan"))
+    rejected = (F.col("change_type") == NEW_PLAN) & F.col("plan").isNull()
+    return lines.where(~rejected), lines.where(rejected).drop("plan")
+
+
+def apply_changes(t: Tables, lines: DataFrame) -> DataFrame:
+    """Every device as ``lines`` leave it, applied in order of processing.
+
+    Of the lines that set a column only the last one shows, so they are reduced to
+    the last of each kind for a SIM number, and no device's lines are replayed.
+    """
+    def last(sets: F.Column, value: F.Column) -> F.Column:
+        return F.max(F.when(sets, F.struct("processed_date", "id", value.alias("value"))))
+
+    kind = F.col("change_type")
+    status = F.coalesce(*(F.when(kind == k, F.lit(v)) for k, v in SETS_STATUS.items()))
+    changes = lines.where("iccid IS NOT NULL").groupBy("family", F.col("iccid").alias("sim")).agg(
+        last(status.isNotNull(), status).alias("status"), last(kind == NEW_PLAN, F.col("plan")).alias("plan"),
+        F.bool_or(kind == ARCHIVE).alias("archived"), F.count("*").alias("applied"), last(F.lit(True), F.col("id")).alias("last"))
+    plan = fixed_dim(t.rate_plan.select(F.col("id").alias("customer_rate_plan_id"), "rate_plan_code"), "rate_plan")
+    dev = (devices(t.m2m_device, t.mobility_device, ["iccid", "sim_status", "customer_rate_plan_id", "is_active"])
+           .withColumn("sim", F.trim("iccid")).join(plan, "customer_rate_plan_id", "left"))
+    return dev.join(changes, ["family", "sim"], "left").select(
+        "family", "device_id", F.coalesce("status.value", "sim_status").alias("sim_status"),
+        F.coalesce("plan.value", "rate_plan_code").alias("customer_rate_plan_code"),
+        F.when(F.col("archived"), F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
+        F.coalesce("applied", F.lit(0)).cast("bigint").alias("applied_lines"), F.col("last.id").alias("last_change_id"))
+
+
+def run_bulk_change_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all processed changes; rejected lines are written to ``rejected``."""
+    t = Tables(spark, data_dir)
+    applying, rejected = processed_changes(t)
+    out_dir = out_dir or work_dir(spark, "bulk_change_apply")
+    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    return apply_changes(t, applying)
+
+
+BULK_CHANGE_APPLY_SQL = """
+WITH c AS (
+  SELECT id, change_family, trim(iccid) AS sim, change_type, processed_date,
+         CASE WHEN change_type = 'Change Rate Plan' AND json_valid(change_request) AND json_type(change_request, '$.plan') = 'VARCHAR'
+              THEN json_extract_string(change_request, '$.plan') END AS plan
+  FROM device_change WHERE processed_date IS NOT NULL AND has_errors IS NOT TRUE
+),
+a AS (
+  SELECT change_family, sim, COUNT(*) AS n, arg_max(id, (processed_date, id)) AS last_id, bool_or(change_type = 'Archive') AS archived,
+         arg_max(change_type || 'd', (processed_date, id)) FILTER (WHERE change_type IN ('Activate', 'Deactivate')) AS status,
+         arg_max(plan, (processed_date, id)) FILTER (WHERE plan IS NOT NULL) AS plan
+  FROM c WHERE change_type <> 'Change Rate Plan' OR plan IS NOT NULL GROUP BY 1, 2
+),
+d AS (
+  SELECT 'm2m' AS family, id, trim(iccid) AS sim, sim_status, customer_rate_plan_id, is_active FROM m2m_device
+  UNION ALL SELECT 'mobility', id, trim(iccid), sim_status, customer_rate_plan_id, is_active FROM mobility_device
+)
+SELECT d.family, d.id AS device_id, COALESCE(a.status, d.sim_status) AS sim_status, COALESCE(a.plan, r.rate_plan_code) AS customer_rate_plan_code,
+       d.is_active AND a.archived IS NOT TRUE AS is_active, COALESCE(a.n, 0) AS applied_lines, a.last_id AS last_change_id
+FROM d LEFT JOIN a ON a.change_family = d.family AND a.sim = d.sim LEFT JOIN rate_plan r ON r.id = d.customer_rate_plan_id
+"""
