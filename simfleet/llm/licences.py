@@ -2,7 +2,7 @@
 
 A text is brought to a plain form in which sentence ends and line ends are
 marked, and searched for known licence sentences that begin and end at such
-marks. The identifiers found, in text order, are matched
+marks; what follows a comma, dash or bracket may be the text's own. The identifiers found, in text order, are matched
 against rules; the rules that need most sentences come first and use theirs up,
 so a whole licence text isn't also reported as its parts.
 """
@@ -15,9 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from simfleet.llm.shared import read_table
 
-#: Known sentences by identifier.
+#: Creative Commons licences: what the work's user has to keep to, and the words for each version.
+CC_TERMS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+CC_VERSIONS = {"3.0": "3.0 Unported", "4.0": "4.0 International"}
+
+#: Known sentences by identifier. Those that begin with "Licensed under" stand for all that UNDER matches.
 SENTENCES = {
-    "mit-name": ("Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License.", "The MIT License (MIT)", "MIT License",
+    "mit-name": ("Licensed under the MIT License.", "Licensed under MIT.", "The MIT License (MIT)", "MIT License",
                  "SPDX-License-Identifier: MIT"),
     "mit-grant": ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the '
                   "Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
@@ -31,7 +36,7 @@ SENTENCES = {
                     "written permission.",),
     "bsd-name": ("Licensed under the BSD License.", "BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"),
     "bsd2-name": ("BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
-    "apache-name": ("Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License");', "Apache License Version 2.0, January 2004",
+    "apache-name": ("Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License 2.0.", "Licensed under the Apache 2.0 License.", 'Licensed under the Apache License, Version 2.0 (the "License");', "Apache License Version 2.0, January 2004",
                     'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License");', "SPDX-License-Identifier: Apache-2.0"),
     "apache-use": ("you may not use this file except in compliance with the License.",),
     "apache-copy": ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "You may obtain a copy of the License at"),
@@ -65,12 +70,17 @@ SENTENCES = {
             "notice appear in all copies.", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright "
             "notice and this permission notice appear in all copies.", "ISC License", "Licensed under the ISC License.", "SPDX-License-Identifier: ISC"),
     "unlicense": ("This is free and unencumbered software released into the public domain.", "Licensed under the Unlicense.", "SPDX-License-Identifier: Unlicense"),
-    "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "cc0": ("Licensed under CC0 1.0.", "This work is dedicated to the public domain under a CC0 license."),
+    "zlib": ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following "
+             "restrictions:", "zlib License", "Licensed under the zlib License.", "SPDX-License-Identifier: Zlib"),
+    "epl2": ("Eclipse Public License - v 2.0", "Licensed under the Eclipse Public License, version 2.0.", "This program and the accompanying materials are made available under the terms of the "
+             "Eclipse Public License 2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+             "https://www.eclipse.org/legal/epl-2.0/", "SPDX-License-Identifier: EPL-2.0"),
+    "boost": ("Boost Software License - Version 1.0 - August 17th, 2003", "Licensed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0"),
+    "bsd0": ("BSD Zero Clause License", "Licensed under the BSD Zero Clause License.", "SPDX-License-Identifier: 0BSD"),
+    "cc0": ("Licensed under CC0 1.0.", "This work is dedicated to the public domain under a CC0 license.", "SPDX-License-Identifier: CC0-1.0"),
     "reserved": ("All rights reserved.",),
-}
+} | {f"cc-{terms}-{version}": (f"Licensed under CC {terms} {version}.", f"Licensed under a Creative Commons {words} {named} License.", f"SPDX-License-Identifier: CC-{terms}-{version}")
+     for terms, words in CC_TERMS.items() for version, named in CC_VERSIONS.items()}
 #: Licences by the sentences that must follow one another, the most demanding first.
 RULES = (
     ("BSD-3-Clause", ("bsd-name", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
@@ -105,40 +115,54 @@ RULES = (
     ("MPL-2.0", ("mpl2",)),
     ("ISC", ("isc",)),
     ("Unlicense", ("unlicense",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa",)),
-    ("CC-BY-4.0", ("cc-by",)),
+    ("Zlib", ("zlib",)),
+    ("EPL-2.0", ("epl2",)),
+    ("BSL-1.0", ("boost",)),
+    ("0BSD", ("bsd0",)),
+    *((f"CC-{terms}-{version}", (f"cc-{terms}-{version}",)) for terms in CC_TERMS for version in CC_VERSIONS),
     ("CC0-1.0", ("cc0",)),
     ("all-rights-reserved", ("reserved",)),
 )
 #: Every known sentence has one of these, so a text without them needs no closer look.
-SIGNS = r"(?i)licen[cs]e|copyright|rights\W+reserved|redistributi|any\W+later\W+version|public\W+domain|prior\W+written"
+SIGNS = r"(?i)licen[cs]e|copyright|rights\W+reserved|redistribut|any\W+later\W+version|public\W+domain|prior\W+written"
 #: Ends that only sentences with such an end of their own go across, and those that any sentence may go across.
 FULL_STOP, BREAK = r"(?<=[.!?])\s+|\n\s*\n", r"(?<=[:;])\s+|\n"
+#: Where a text may go on after a known sentence: "licensed under the MIT License - see LICENSE".
+GOES_ON = r"(?<=,)\s+|\s+(?=\()|\s+[-\u2013\u2014]+\s+"
+#: Ways to say that something is licensed, in the plain form.
+UNDER = (r"\b(?:(?:it|this|(?:this|the) (?:project|software|program|package|library|repository|file|work|(?:source )?code)) is )?"
+         r"(?:licensed|released|distributed) under (?:the terms of )?")
 #: What joins the licences of one SPDX tag.
 SPDX_JOIN = r"\s(?:OR|AND|WITH)\s(?<=SPDX-License-Identifier:[^\n]{1,200})"
 
 #: Who may not be named, in the marked form: each licensor puts its own name there.
-HOLDER = r"(neither (?:B )?the (?:B )?name (?:B )?of )(?:(?!nor )[a-z0-9FB]+ ){1,30}(?=nor )"
+HOLDER = r"(neither (?:B )?the (?:B )?name (?:B )?of )(?:(?!nor )[a-z0-9FBC]+ ){1,30}(?=nor )"
 
 
 def plain(sentence: str) -> str:
     """Lower case, with one space for anything but letters and digits; a version's plus sign in words."""
-    return re.sub(r"[^a-z0-9]+", " ", re.sub(r"(?<=\d)\+", " or later", sentence.lower())).strip()
+    words = re.sub(r"[^a-z0-9]+", " ", re.sub(r"(?<=\d)\+", " or later", sentence.lower())).strip()
+    return re.sub(UNDER, "licensed under ", words)
 
 
 def marked(text: Column) -> Column:
-    """The plain form with F for each full stop and B for each break; all other letters are small."""
+    """The plain form with F for each full stop, B for each break and C where a sentence may go on; all other letters are small."""
     text = F.lower(F.regexp_replace(text, SPDX_JOIN, "\nSPDX-License-Identifier: "))
-    for pattern, mark in ((r"(?<=\d)\+", " or later"), (FULL_STOP, " F "), (BREAK, " B "), ("[^a-z0-9FB]+", " "), (HOLDER, "$1the copyright holder ")):
+    for pattern, mark in ((r"(?<=\d)\+", " or later"), (FULL_STOP, " F "), (BREAK, " B "), (GOES_ON, " C "), ("[^a-z0-9FBC]+", " "),
+                          (HOLDER, "$1the copyright holder "), (wrapped(UNDER), "licensed under ")):
         text = F.regexp_replace(text, pattern, mark)
     return F.concat(F.lit("B "), F.trim(text), F.lit(" B"))
 
 
+def wrapped(words: str) -> str:
+    """A pattern of plain words that also matches them with breaks between."""
+    return words.replace(" ", "(?: [BC])*+ ")
+
+
 def sentence_pattern(sentence: str) -> str:
     """Matches the marked form of a sentence, wherever its lines are broken."""
-    parts = [plain(part).replace(" ", "(?: B)*+ ") for part in re.split(FULL_STOP, sentence)]
-    return "(?: [FB])*+ ".join(p for p in parts if p)
+    parts = [wrapped(plain(part)) for part in re.split(FULL_STOP, sentence)]
+    return "(?: [FBC])*+ ".join(p for p in parts if p)
 
 
 def sentence_ids(text: Column) -> Column:
@@ -147,8 +171,8 @@ def sentence_ids(text: Column) -> Column:
     ids = F.create_map(*[F.lit(x) for p, (k, _) in known.items() for x in (p, k)])
     # Where one sentence begins with another, the longer one is tried first.
     patterns = "|".join(sentence_pattern(known[p][1]) for p in sorted(known, key=len, reverse=True))
-    found = F.regexp_extract_all(marked(text), F.lit(f"[FB] ({patterns})(?= [FB])"), F.lit(1))
-    return F.transform(found, lambda s: F.try_element_at(ids, F.regexp_replace(s, " [FB]", "")))
+    found = F.regexp_extract_all(marked(text), F.lit(f"[FB] ({patterns})(?= [FBC])"), F.lit(1))
+    return F.transform(found, lambda s: F.try_element_at(ids, F.regexp_replace(s, " [FBC]", "")))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -138,11 +138,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, se
 
 
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
-    taken = mix(docs, **settings).where("copies > 0").select(
-        F.col("doc_id").alias("taken_id"), F.col("source").alias("of"), F.col("size").alias("words"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (word_count("text") == F.col("words")) & F.col("source").eqNullSafe(F.col("of"))
-    return (docs.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns]))
+    """The mix itself: the rows of ``docs``, each as often as the mix takes it.
+
+    ``docs`` is as in ``mix``; its columns stay as they are, whatever their names.
+    Rows with one doc_id, source and size are taken equally often.
+    """
+    taken = mix(docs, **settings).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), F.col("source").cast("string").alias("of"),
+                       word_count("text").alias("words"))
+    same = rows["id"].eqNullSafe(taken["doc_id"]) & (rows["words"] == taken["size"]) & rows["of"].eqNullSafe(taken["source"])
+    return rows.join(taken, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def run_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

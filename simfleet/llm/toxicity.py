@@ -32,6 +32,18 @@ IDENTITY_TERMS = {
     "genders": ("women", "men", "females", "males", "girls", "boys"),
     "age": ("old", "young", "elderly", "teenage"),
     "ability": ("blind", "deaf", "disabled", "autistic"),
+    "religions, German": ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten", "katholiken", "protestanten"),
+    "origins, German": ("türken", "araber", "afrikaner", "asiaten", "europäer", "amerikaner", "chinesen", "inder", "mexikaner"),
+    "genders, German": ("frauen", "männer", "mädchen", "jungen"),
+    "orientations, German": ("schwule", "lesben", "bisexuelle", "heterosexuelle", "homosexuelle"),
+    "religions, French": ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées", "catholiques", "protestants"),
+    "origins, French": ("turcs", "arabes", "africains", "asiatiques", "européens", "américains", "chinois", "indiens", "mexicains"),
+    "genders, French": ("femmes", "hommes", "filles", "garçons"),
+    "orientations, French": ("gays", "lesbiennes", "bisexuels", "hétérosexuels", "homosexuels"),
+    "religions, Spanish": ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos", "católicos", "protestantes"),
+    "origins, Spanish": ("turcos", "árabes", "africanos", "asiáticos", "europeos", "americanos", "chinos", "indios", "mexicanos"),
+    "genders, Spanish": ("mujeres", "hombres", "chicas", "chicos"),
+    "orientations, Spanish": ("lesbianas", "bisexuales", "heterosexuales", "homosexuales"),
 }
 TERMS = {term for kind in IDENTITY_TERMS.values() for term in kind}
 #: Labelled documents to learn from, and words to weigh, at most.
@@ -94,8 +106,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, penalty: float = 10.0) -> Mod
     gain = 2 * (part(x, bad * share) + part(y, good * share) + part(bad - x, bad * (1 - share)) + part(good - y, good * (1 - share)))
     telling = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
                .where(F.col("all") < good + bad).withColumn("gain", gain).where(F.col("gain") >= LEAST_G).orderBy(F.desc("gain"), "word").limit(WORDS))
-    terms = [t for kind in IDENTITY_TERMS.values() for t in kind]
-    words = terms + [r["word"] for r in telling.collect() if r["word"] not in terms]
+    words = sorted(TERMS) + [r["word"] for r in telling.collect() if r["word"] not in TERMS]
     known = rows.select("toxic", F.array_intersect("words", F.array(*map(F.lit, words))).alias("words")).groupBy("toxic", "words").count().collect()
     place = {w: i for i, w in enumerate(words)}
     present = np.zeros((len(known), len(words) + 1))

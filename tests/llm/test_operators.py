@@ -226,6 +226,39 @@ def test_documents_without_an_id_of_their_own_stay(spark):
     assert sorted(r["text"] for r in mixing.take_mix(docs.where("doc_id IS NULL OR doc_id > 7")).collect()) == sorted([*texts[2:], texts[4]])
 
 
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    texts = [prose(i, 40) for i in range(40)]
+    labels = [(i, int(i % 4 == 0), int(i % 3 > 0)) for i in range(40)]
+    spark.createDataFrame(labels, "doc_id BIGINT, toxic INT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
+    names = ["row", "key", "_key", "_toxicity", "score", "words", "of", "copies", "copy", "taken_id", "id", "size", "kept", "col"]
+    docs = spark.createDataFrame([(i, t, "en", "s", *[f"{n}{i}" for n in names]) for i, t in enumerate([*texts, None, ""])],
+                                 "doc_id BIGINT, text STRING, lang STRING, source STRING, " + ", ".join(f"`{n}` STRING" for n in names))
+    known = {r["doc_id"]: r for r in docs.collect()}
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert rows and all(r == known[r["doc_id"]] for r in rows)
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
+
+
+def test_licences_named_in_passing(spark):
+    texts = ["This project is licensed under the MIT license - see the LICENSE file for details.", "The software is released under the terms of the\nApache License 2.0, which follows.",
+             "It is distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)", "zlib License\n\nx", "SPDX-License-Identifier: 0BSD",
+             "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "(c) Example, all rights reserved", "Unlike the MIT License, ours is strict."]
+    found = [r["licences"] for r in licences.scan_licences(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [["MIT"], ["Apache-2.0"], ["BSL-1.0"], ["Zlib"], ["0BSD"], ["EPL-2.0"], ["CC-BY-SA-3.0"], [], []]
+
+
+@pytest.mark.parametrize("of,other,insult", [("juden", "christen", "du idiot"), ("musulmans", "juifs", "espèce d'idiot"), ("mujeres", "hombres", "eres idiota")])
+def test_neutral_mentions_in_other_languages(spark, of, other, insult):
+    # Made-up labels, as above.
+    rows = [(f"{prose(i, 12)} {of if i % 2 else other} {insult if i % 2 else ''}", i % 2) for i in range(200)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text STRING, toxic INT"))
+    assert abs(model.weights[of] - model.weights[other]) < 0.5 < model.weights[insult.split()[-1].split("'")[-1]]
+
+
 def test_licences_by_sentence_rules(spark):
     mit = " ".join(s for k in ("mit-grant", "mit-notice") for s in licences.SENTENCES[k])
     texts = ["Intro.\nReleased under the MIT License.\nMore.", mit.replace(" of ", "\nof "), "No license here", None, "", "All rights reserved. Licensed under CC BY-NC 4.0."]
