@@ -4,6 +4,10 @@ Each stage takes (spark, docs, data_dir), works on all documents that the stage
 before has kept, and returns those that it keeps, with the columns of
 ``documents``; the last returns the packed sequences. Labels to learn from are
 read from ``data_dir``.
+
+Null texts, like those with fewer than 20 words, go in the first stage. Null ids
+and sources are kept as they are, further columns may have any name, and a table
+without rows gives one without rows.
 """
 
 from __future__ import annotations
@@ -20,21 +24,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents with a toxicity of 0.7 or more."""
+    """Drop documents with a toxicity of 0.7 or more. Unlabelled documents are scored like the others."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model, "_toxicity").where("_toxicity < 0.7").drop("_toxicity")
+    return toxicity.score(docs.select(F.struct("*").alias("row"), "text"), model).where("score < 0.7").select("row.*")
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, on shingles of five words.
 
     Documents are told apart by id and text together, so different texts with one
-    id, or without any, are all kept.
+    id, or without any, are all kept. Of repeated rows one stays.
     """
-    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
-    kept = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).dropDuplicates(["_key"]).join(kept, "_key").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text").alias("key"), "text")
+    found = near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("key")).distinct()
+    return rows.drop("text").dropDuplicates(["key"]).join(kept, "key").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
