@@ -7,6 +7,7 @@ import pytest
 
 from simfleet.plans import change_feed as cf
 from simfleet.plans import inventory as inv
+from simfleet.sinks.store import TableStore
 from simfleet.streaming import change_feed as scf
 from simfleet.streaming import inventory as sinv
 from simfleet.streaming import status as sst
@@ -73,6 +74,19 @@ def test_latest_status_stream(spark, odd_dir, tmp_path):
     assert_same(out, sst.LATEST_STATUS_STREAM_SQL, odd_dir)
 
 
+def test_latest_status_adds_once_in_a_run(spark, odd_dir, tmp_path):
+    files = split_table(odd_dir, "device_status_history", str(tmp_path / "h"), ["id"], 4)
+    live, root = tmp_path / "live", str(tmp_path / "s")
+    live.mkdir()
+    for part in (files[:3], files[3:]):
+        for f in part:
+            shutil.copy(f, live)
+        out = sst.run_latest_status_stream(spark, odd_dir, root=root, source_folder=str(live))
+    assert_same(out, sst.LATEST_STATUS_STREAM_SQL, odd_dir)
+    changes = spark.read.schema(sst.CHANGES).parquet(f"{root}/changes")
+    assert changes.select("batch").distinct().count() == 2
+
+
 USAGE_DAILY_SQL = """
 WITH u AS (
   SELECT DISTINCT id, CASE WHEN m2m_device_id IS NOT NULL THEN 'm2m' ELSE 'mobility' END AS family,
