@@ -238,3 +238,10 @@ def test_stream_reads_only_its_own_table(spark, small_dir, tmp_path):
         .option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start()
     run_until_caught_up(query)
     assert sum(seen) == spark.read.parquet(os.path.join(small_dir, "mobility_device.parquet")).count()
+
+
+def test_alerts_are_looked_for_once_in_a_run(spark, small_dir, tmp_path):
+    split_table(small_dir, "device_usage", str(tmp_path / "u"), ["created_date", "id"], 3)
+    root = str(tmp_path / "s")
+    sus.run_usage_rule_alerts_stream(spark, small_dir, root=root, source_folder=str(tmp_path / "u"))
+    assert spark.read.schema(sus.LANDED).parquet(f"{root}/landed").select("batch").distinct().count() == 1
