@@ -2,8 +2,8 @@
 
 Changes of four tables arrive as one stream of events: device rows (both
 families), customer rows, rate-plan rows and status-history rows. Each event
-is reduced to the key it touches (a device, a customer or a plan); a
-micro-batch maps customers and plans to their devices through the current
+is reduced to the key it touches (a device, a customer or a plan) and gathered;
+once in a run, a batch of all new events maps customers and plans to their devices through the current
 device tables, rebuilds the inventory rows of all affected devices against
 fresh snapshots of devices, carriers, customers, plans and status history (as a
 trigger sees the tables at the time it fires), and merges them by device into
@@ -22,7 +22,7 @@ from ..operators.devices import devices, history_device_key
 from ..plans.inventory import INVENTORY_DEVICE_COLUMNS, inventory_rows
 from ..sinks.store import DEFAULT_BUCKETS, TableStore
 from ..sources.tables import Tables
-from .sources import run_until_caught_up, stream_table
+from .sources import gathered, run_until_caught_up, stream_table
 
 KEYS = ["family", "device_id"]
 EVENT_COLUMNS = ["kind", "family", "device_id", "ref_id"]
@@ -77,9 +77,9 @@ def run_derived_inventory_stream(spark: SparkSession, data_dir: str, root: str |
     from ..session import work_dir
     root = root or work_dir(spark, "derived_inventory_stream")
     store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
-    q = (change_events(spark, data_dir, max_files).writeStream
+    q = (gathered(change_events(spark, data_dir, max_files), root).writeStream
          .foreachBatch(lambda df, _e: apply_batch(store, data_dir, df))
-         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+         .option("checkpointLocation", os.path.join(root, "_applied"))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
     return store.read("sim_inventory")

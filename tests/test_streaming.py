@@ -245,3 +245,13 @@ def test_alerts_are_looked_for_once_in_a_run(spark, small_dir, tmp_path):
     root = str(tmp_path / "s")
     sus.run_usage_rule_alerts_stream(spark, small_dir, root=root, source_folder=str(tmp_path / "u"))
     assert spark.read.schema(sus.LANDED).parquet(f"{root}/landed").select("batch").distinct().count() == 1
+
+
+def test_inventory_is_merged_once_in_a_run(spark, small_dir, tmp_path):
+    data, root = tmp_path / "data", str(tmp_path / "s")
+    shutil.copytree(small_dir, data, copy_function=shutil.copyfile)
+    data.chmod(0o755)
+    (data / "m2m_device.parquet").unlink()
+    split_table(small_dir, "m2m_device", str(data / "m2m_device.parquet"), ["id"], 3)
+    assert_same(sinv.run_derived_inventory_stream(spark, str(data), root=root), inv.SIM_INVENTORY_BUILD_SQL, small_dir)
+    assert TableStore(spark, root).current_version("sim_inventory") == 1
