@@ -1,5 +1,5 @@
 """Streaming incremental copy: new or changed source rows, as they arrive in
-files, are merged into a target table keyed by id.
+files, are gathered and merged once in a run into a target table keyed by id.
 
 The stream's checkpoint plays the role of the high-water mark: it records
 which files were copied, and a restart resumes after them. Within and across
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sinks.store import DEFAULT_BUCKETS, TableStore
-from .sources import run_until_caught_up, stream_table
+from .sources import gathered, run_until_caught_up, stream_table
 
 
 def _changed_at() -> F.Column:
@@ -45,8 +45,8 @@ def run_incremental_copy_stream(spark: SparkSession, data_dir: str, root: str |
     root = root or work_dir(spark, "incremental_copy_stream")
     store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
     source = stream_table(spark, data_dir, table, max_files)
-    q = (source.writeStream.foreachBatch(lambda df, _e: copy_batch(store, table, df))
-         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+    q = (gathered(source, root).writeStream.foreachBatch(lambda df, _e: copy_batch(store, table, df))
+         .option("checkpointLocation", os.path.join(root, "_applied"))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
     return store.read(table, source.schema)

@@ -255,3 +255,11 @@ def test_inventory_is_merged_once_in_a_run(spark, small_dir, tmp_path):
     split_table(small_dir, "m2m_device", str(data / "m2m_device.parquet"), ["id"], 3)
     assert_same(sinv.run_derived_inventory_stream(spark, str(data), root=root), inv.SIM_INVENTORY_BUILD_SQL, small_dir)
     assert TableStore(spark, root).current_version("sim_inventory") == 1
+
+
+def test_copy_is_merged_once_in_a_run(spark, small_dir, tmp_path):
+    from simfleet.streaming import copy as scopy
+    root = str(tmp_path / "s")
+    split_table(small_dir, "m2m_device", str(tmp_path / "data" / "m2m_device.parquet"), ["id"], 3)
+    assert_same(scopy.run_incremental_copy_stream(spark, str(tmp_path / "data"), root=root), scopy.INCREMENTAL_COPY_STREAM_SQL, small_dir)
+    assert TableStore(spark, root).current_version("m2m_device") == 1
