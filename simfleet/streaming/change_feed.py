@@ -1,9 +1,9 @@
 """Streaming change-feed apply.
 
-Each micro-batch is parsed and summarized (see ``simfleet.operators.changes``)
-and merged into the stored per-key summaries with ``max``, rewriting only the
-key buckets the batch touches; the copy per index is written from the merged
-state when a run has caught up. Because the merge is idempotent and order
+Lines are gathered as they arrive. Once in a run, all new ones are parsed and
+summarized (see ``simfleet.operators.changes``) and merged into the stored
+per-key summaries with ``max``, rewriting only the key buckets they touch; the
+copy per index is then written from the merged state. Because the merge is idempotent and order
 independent, a batch re-run after a failure, a re-delivered object, or any
 split of the objects into micro-batches leaves the same result, and the
 checkpoint lets a stopped query resume where it left off.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.changes import merge
 from ..plans.change_feed import COPY_COLUMNS, COPY_SCHEMA, KEYS, feed_state, final_copy
 from ..sinks.store import DEFAULT_BUCKETS, TableStore
-from .sources import run_until_caught_up, stream_folder, stream_table
+from .sources import gathered, run_until_caught_up, stream_folder, stream_table
 
 
 def apply_batch(store: TableStore, batch: DataFrame) -> None:
@@ -36,9 +36,9 @@ def write_copy(store: TableStore) -> None:
 def start(spark: SparkSession, lines: DataFrame, root: str):
     """Start the apply query over a stream of ``cdc_lines`` rows; state and checkpoint live under ``root``."""
     store = TableStore(spark, root, buckets=DEFAULT_BUCKETS)
-    return (lines.writeStream
+    return (gathered(lines, root).writeStream
             .foreachBatch(lambda df, _epoch: apply_batch(store, df))
-            .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+            .option("checkpointLocation", os.path.join(root, "_applied"))
             .trigger(availableNow=True)
             .start())
 

@@ -263,3 +263,10 @@ def test_copy_is_merged_once_in_a_run(spark, small_dir, tmp_path):
     split_table(small_dir, "m2m_device", str(tmp_path / "data" / "m2m_device.parquet"), ["id"], 3)
     assert_same(scopy.run_incremental_copy_stream(spark, str(tmp_path / "data"), root=root), scopy.INCREMENTAL_COPY_STREAM_SQL, small_dir)
     assert TableStore(spark, root).current_version("m2m_device") == 1
+
+
+def test_change_feed_is_merged_once_in_a_run(spark, odd_dir, tmp_path):
+    split_table(odd_dir, "cdc_lines", str(tmp_path / "c"), ["object_key", "line_no"], 3)
+    root = str(tmp_path / "s")
+    scf.run_change_feed_stream_apply(spark, odd_dir, root=root, source_folder=str(tmp_path / "c"))
+    assert TableStore(spark, root).current_version("feed_state") == 1
