@@ -26,6 +26,7 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.ui
 #: The bits of four bytes that a value of so many bytes uses.
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
 
+IDS_SCHEMA = "doc_id BIGINT, n_tokens BIGINT, ids BINARY"
 PACKED_SCHEMA = "doc_id BIGINT, n_tokens BIGINT, controls BINARY, data BINARY"
 FILE_SCHEMA = "doc_id BIGINT, shard INT, start_in_shard BIGINT, n_tokens BIGINT, controls BINARY, data BINARY"
 
@@ -63,6 +64,19 @@ def _unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [unpack(c.as_py(), d.as_py(), n.as_py()) for c, d, n in zip(batch.column("controls"), batch.column("data"), batch.column("n_tokens"))]
 
 
+def _plain(doc_ids: pa.Array, ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Documents with their ids side by side, two bytes each where that is enough, else four."""
+    ids = ids.astype("<u2" if ids.max(initial=0) <= 0xFFFF else "<u4")
+    return pa.RecordBatch.from_arrays(
+        [doc_ids, pa.array(np.diff(at), pa.int64()), pa.array([ids[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())],
+        names=["doc_id", "n_tokens", "ids"])
+
+
+def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The ids of each document of a batch that ``_plain`` has made; an end mark is always there."""
+    return [np.frombuffer(ids, dtype=f"<u{len(ids) // n}") for ids, n in zip(batch.column("ids").to_pylist(), batch.column("n_tokens").to_pylist())]
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1) -> None:
     """Write all texts of ``docs`` (doc_id, text) as token files under ``folder``.
 
@@ -75,15 +89,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, at = encoder(tokenizer).encode(batch.column("text"), end_id)
-            yield _packed(batch.column("doc_id"), [ids[a:b] for a, b in zip(at, at[1:])])
+            yield _plain(batch.column("doc_id"), ids, at)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    ids, ids_folder = staged_in(texts.mapInArrow(tokenize, PACKED_SCHEMA), "token-ids")
+    ids, ids_folder = staged_in(texts.mapInArrow(tokenize, IDS_SCHEMA), "token-ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            found = np.bincount(np.concatenate([np.zeros(0, np.uint32), *_unpacked(batch)]), minlength=len(counts))
+            found = np.bincount(np.concatenate([np.zeros(0, np.uint16), *_ids(batch)]), minlength=len(counts))
             found[: len(counts)] += counts
             counts = found
         used = np.flatnonzero(counts)
@@ -99,7 +113,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _packed(batch.column("doc_id"), [ranks[v] for v in _unpacked(batch)])
+            yield _packed(batch.column("doc_id"), [ranks[v] for v in _ids(batch)])
 
     # Ranges are drawn from the rows, so these are written out first: finding the ranges must not code them again.
     coded, coded_folder = staged_in(ids.mapInArrow(rank, PACKED_SCHEMA), "token-ranks")

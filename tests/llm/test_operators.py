@@ -356,3 +356,12 @@ def test_language_sample_holds_a_repeated_text_once(spark):
     many = rows.crossJoin(spark.range(500)).drop("id")
     drawn = language.draw(many, {"en": 20_000}, 10_000).collect()
     assert 5 < len(drawn) == len({r["text"] for r in drawn}) < 40
+
+
+def test_ids_between_steps_keep_their_width():
+    import pyarrow as pa
+    from simfleet.llm.token_files import _ids, _plain
+    for highest in (0xFFFF, 0x10000):
+        ids = np.array([1, highest, 1], dtype=np.uint32)
+        found = _ids(_plain(pa.array([7, 8]), ids, np.array([0, 2, 3])))
+        assert [v.tolist() for v in found] == [[1, highest], [1]]
