@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from simfleet.llm.shared import read_table, staged, tokenizer_file
-from simfleet.llm.tokens import encoder
+from simfleet.llm.tokens import bounded, encoder
 
 #: Pieces of one length that are numbered together.
 NUMBERED_TOGETHER = 50_000
@@ -162,7 +162,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int = 1) -
     """(doc_id, piece, start, length, ids_crc32): each document's ids, cut only where they exceed ``size``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             ids, at = encoder(tokenizer).encode(batch.column("text"), end_id)
             ids, rows = ids.astype("<u4"), []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), at.tolist(), at[1:].tolist()):

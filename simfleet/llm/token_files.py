@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from simfleet.llm.shared import read_table, remove_folder, staged_in, tokenizer_file
-from simfleet.llm.tokens import encoder
+from simfleet.llm.tokens import bounded, encoder
 from simfleet.session import work_dir
 
 #: The lengths in bytes of the four values that each control byte speaks for.
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     spark = docs.sparkSession
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             ids, at = encoder(tokenizer).encode(batch.column("text"), end_id)
             yield _plain(batch.column("doc_id"), ids, at)
 
@@ -96,7 +96,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
-        for batch in batches:
+        for batch in bounded(batches, "ids"):
             found = np.bincount(np.concatenate([np.zeros(0, np.uint16), *_ids(batch)]), minlength=len(counts))
             found[: len(counts)] += counts
             counts = found
@@ -112,7 +112,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ranks[np.array(ranked, dtype=np.int64)] = np.arange(len(ranked))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "ids"):
             yield _packed(batch.column("doc_id"), [ranks[v] for v in _ids(batch)])
 
     # Ranges are drawn from the rows, so these are written out first: finding the ranges must not code them again.
@@ -147,14 +147,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ids = np.array(ranked or [0], dtype="<u4")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1000):  # ids take more room than their coding
-                part = batch.slice(k, 1000)
-                found = [ids[v].tobytes() for v in _unpacked(part)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("shard"), part.column("start_in_shard"), part.column("n_tokens"),
-                     pa.array(found, pa.binary())],
-                    names=["doc_id", "shard", "start_in_shard", "n_tokens", "ids"])
+        for batch in bounded(batches, "data"):
+            found = [ids[v].tobytes() for v in _unpacked(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("shard"), batch.column("start_in_shard"), batch.column("n_tokens"),
+                 pa.array(found, pa.binary())],
+                names=["doc_id", "shard", "start_in_shard", "n_tokens", "ids"])
 
     rows = spark.read.schema(FILE_SCHEMA).parquet(os.path.join(folder, "shards"))
     # One row for each file; files follow one another by shard.

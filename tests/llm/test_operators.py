@@ -365,3 +365,37 @@ def test_ids_between_steps_keep_their_width():
         ids = np.array([1, highest, 1], dtype=np.uint32)
         found = _ids(_plain(pa.array([7, 8]), ids, np.array([0, 2, 3])))
         assert [v.tolist() for v in found] == [[1, highest], [1]]
+
+
+def test_values_are_worked_on_in_bounded_batches(monkeypatch):
+    import pyarrow as pa
+    from simfleet.llm import tokens
+    monkeypatch.setattr(tokens, "BYTES_TOGETHER", 100)
+    texts = ["a" * 40, None, "b" * 60, "c" * 500, "", "d" * 99, "ee"]
+    found = [b.column("text").to_pylist() for b in tokens.bounded([pa.RecordBatch.from_pydict({"text": texts})], "text")]
+    assert [t for part in found for t in part] == texts
+    assert all(len(part) == 1 or sum(len(t or "") for t in part) <= 100 for part in found) and len(found) == 4
+
+
+def test_encoding_takes_bounded_room(tokenizer):
+    import tracemalloc
+
+    import pyarrow as pa
+    from simfleet.llm.tokens import bounded, encoder
+    texts = pa.array([prose(i, 2_000) for i in range(50)] * 60)
+    encoder(tokenizer).encode(texts.slice(0, 50), 1)
+    tracemalloc.start()
+    for part in bounded([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+        encoder(tokenizer).encode(part.column("text"), 1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100e6
+
+
+def test_words_are_encoded_as_the_tokenizer_does(tokenizer):
+    from simfleet.llm.tokens import TextEncoder
+    ours, plain = TextEncoder(tokenizer), Tokenizer.from_file(tokenizer)
+    rng, parts = random.Random(3), [*"abzéßÉñσΣяİǅªŉ0₂.,'&$%\"…€漢̧́가", "'s", "'ll", "the", "über"]
+    words = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 6))) for _ in range(5_000)]
+    for word in words:
+        assert np.frombuffer(ours.word(word), np.uint32).tolist() == plain.encode(word, add_special_tokens=False).ids, word
