@@ -29,6 +29,7 @@ from ..functions.units import bytes_to_mb
 from ..operators.devices import devices
 from ..operators.joins import fixed_dim, top1
 from ..operators.numbering import row_number_within
+from ..session import staged
 from ..sources.tables import Tables
 
 POOL = ["customer_rate_pool_id", "service_provider_id"]
@@ -154,6 +155,8 @@ def optimize_pools(t: Tables) -> DataFrame:
     pools = pools.checkpoint()
     start = pool_totals(pools, state).select(*POOL, F.col("cost").alias("start_cost"))
     final, rounds = optimize_mix(pools, state)
+    # Read back from files, whose size Spark knows; it takes a checkpoint for a huge table.
+    pools, final = staged(pools, "pool_usage"), staged(final, "pool_mix")
     end = pool_totals(pools, final).select(*POOL, F.col("cost").alias("pool_cost"))
     placed = place_devices(members, final).select("family", "device_id", "plan_id")
     # Every pooled device appears; pools whose carrier has no pooling plan get no plan and no cost.

@@ -47,7 +47,9 @@ def run_multi_schema_edit(spark: SparkSession, data_dir: str, folder: str | None
     """Deactivate active customers that several tenants share, and return every customer's state."""
     folder = folder or os.path.join(work_dir(spark, "multi_schema_edit"), "customers")
     customers = Tables(spark, data_dir).tenant_customer
-    customers.withColumn("schema_tag", F.concat(F.lit("tenant_"), "tenant_id")).write.partitionBy("schema_tag").parquet(folder)
+    # Without rows there would be no partition, and so no file that holds the columns.
+    by_schema = [] if customers.isEmpty() else ["schema_tag"]
+    customers.withColumn("schema_tag", F.concat(F.lit("tenant_"), "tenant_id")).write.partitionBy(*by_schema).parquet(folder)
     edited = edit_merged_rows(spark, folder, MERGED_BY, F.col("is_active"), {"is_active": F.lit(False)})
     return (spark.read.parquet(folder).select("schema_tag", "id", "is_active")
             .join(edited.withColumn("changed", F.lit(True)), ["schema_tag", "id"], "left")

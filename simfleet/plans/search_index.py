@@ -26,6 +26,7 @@ from .search import SEARCH_PHRASE_SQL, search_copy
 PIECE = 3
 BLOCK_ROWS = 100_000
 FOLDERS = 64
+PIECES_SCHEMA = "piece STRING, block BIGINT, places ARRAY<INT>, folder INT"
 
 
 def pieces_of(text: Column) -> Column:
@@ -44,7 +45,9 @@ def build_index(copy: DataFrame, folder: str, block_rows: int = BLOCK_ROWS) -> N
     spark = copy.sparkSession
     placed = row_number_within(copy, [], ["customer_name", "family", "id"], "at")
     placed = placed.withColumns({"block": F.floor((F.col("at") - 1) / block_rows), "place": ((F.col("at") - 1) % block_rows).cast("int")})
-    placed.drop("at").hint("rebalance", "block").write.partitionBy("block").parquet(os.path.join(folder, "rows"))
+    # Without rows there would be no partition, and so no file that holds the columns.
+    by_block = [] if placed.isEmpty() else ["block"]
+    placed.drop("at").hint("rebalance", "block").write.partitionBy(*by_block).parquet(os.path.join(folder, "rows"))
     rows = spark.read.parquet(os.path.join(folder, "rows"))
     listed = (rows.select("block", "place", F.explode(pieces_of(F.col("search_text"))).alias("piece"))
               .groupBy("piece", "block").agg(F.sort_array(F.collect_list("place")).alias("places")))
@@ -60,7 +63,7 @@ def find_phrase(spark: SparkSession, folder: str, phrase: str) -> DataFrame:
     if pieces:
         wanted = spark.createDataFrame([(p,) for p in pieces], "piece STRING").select(F.pmod(F.xxhash64("piece"), F.lit(FOLDERS)).cast("int"))
         folders = sorted({r[0] for r in wanted.collect()})
-        listed = spark.read.parquet(os.path.join(folder, "pieces")).where(F.col("folder").isin(folders) & F.col("piece").isin(pieces))
+        listed = spark.read.schema(PIECES_SCHEMA).parquet(os.path.join(folder, "pieces")).where(F.col("folder").isin(folders) & F.col("piece").isin(pieces))
         # Places listed under every piece; one block has at most as many as it has rows.
         common = F.aggregate(F.slice("all", 2, len(pieces)), F.col("all")[0], lambda found, more: F.array_intersect(found, more))
         found = (listed.groupBy("block").agg(F.collect_list("places").alias("all")).where(F.size("all") == len(pieces))
